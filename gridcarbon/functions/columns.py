@@ -17,8 +17,6 @@ TRIM_CHARS = " \u00a0"
 # empty string give different keys.
 NULL_KEY_PART = "_null_"
 
-# Timestamp layout inside surrogate keys: always six fractional digits.
-KEY_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def col(c: str | Column) -> Column:
@@ -49,24 +47,20 @@ def utc_date(c: str | Column) -> Column:
     return F.to_date(col(c))
 
 
-def _key_part(c: str | Column, dtype: str | None) -> Column:
-    c = col(c)
-    if dtype in ("timestamp_ntz", "timestamp"):
-        text = F.date_format(c, KEY_TIMESTAMP_FORMAT)
-    elif dtype == "date":
-        text = F.date_format(c, "yyyy-MM-dd")
-    else:
-        text = c.cast("string")
-    return F.coalesce(text, F.lit(NULL_KEY_PART))
+def _key_part(c: str | Column) -> Column:
+    # A naive timestamp cast to text is 'yyyy-MM-dd HH:mm:ss[.ffffff]' with
+    # no time zone involved (formatting functions would go through the
+    # session zone and shift stamps that fall in a daylight-saving gap).
+    return F.coalesce(col(c).cast("string"), F.lit(NULL_KEY_PART))
 
 
-def surrogate_key(*parts: tuple[str | Column, str | None]) -> Column:
-    """Stable non-NULL key: MD5 of the parts joined by ``-``.
+def surrogate_key(*parts: str | Column) -> Column:
+    """Stable non-NULL key: MD5 of the parts as text, joined by ``-``.
 
-    Each part is ``(column, type)``; timestamps are rendered with a fixed
-    layout so that the key does not depend on session settings.
+    NULL parts become a placeholder so that they still count; timestamps
+    must be naive (TIMESTAMP_NTZ) so the key does not depend on settings.
     """
-    return F.md5(F.concat_ws("-", *[_key_part(c, t) for c, t in parts]))
+    return F.md5(F.concat_ws("-", *[_key_part(c) for c in parts]))
 
 
 def complete_or_null(aggregate: Column, witness: str | Column) -> Column:

@@ -454,7 +454,9 @@ def missing_facility_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     load = latest_load(_staged_load(spark, data_dir)).where(
         F.col("facility_id").isNotNull() & F.col("hour_utc").isNotNull()
     ).select("facility_id", "hour_utc")
-    on_hour = F.date_trunc("hour", F.col("hour_utc")).cast("timestamp_ntz") == F.col("hour_utc")
+    ts = F.col("hour_utc")
+    whole_hour = F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    on_hour = whole_hour == ts
     spans = load.where(on_hour).groupBy("facility_id").agg(
         F.min("hour_utc").alias("first_hour"), F.max("hour_utc").alias("last_hour"))
     spine = spans.select(

@@ -116,7 +116,7 @@ def scd2_apply(history: DataFrame | None, snapshot: DataFrame, as_of, key: str =
 
 
 def _finish(df: DataFrame, key: str, src_cols: list[str]) -> DataFrame:
-    scd_id = surrogate_key((key, "string"), ("valid_from", "timestamp_ntz"))
+    scd_id = surrogate_key(key, "valid_from")
     return df.select(scd_id.alias("scd_id"), *src_cols, "valid_from", "valid_to")
 
 

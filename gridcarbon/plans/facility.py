@@ -52,7 +52,7 @@ def facility_hourly(latest_load: DataFrame, dimension: DataFrame, grid: DataFram
     with_region = latest_load.join(dim, on=F.col("facility_id") == F.col("d_facility_id"), how="left")
     joined = attach_grid_hour(with_region, grid, region="d_region")
     return joined.select(
-        surrogate_key(("facility_id", "string"), ("hour_utc", "timestamp_ntz")).alias("facility_hour_id"),
+        surrogate_key("facility_id", "hour_utc").alias("facility_hour_id"),
         "facility_id",
         F.col("d_region").alias("region"),
         "hour_utc",

@@ -84,7 +84,7 @@ def grid_intensity(totals: DataFrame, with_key: bool = True) -> DataFrame:
         "fuel_count", "ingested_at",
     ]
     if with_key:
-        key = surrogate_key(("region", "string"), ("hour_utc", "timestamp_ntz"))
+        key = surrogate_key("region", "hour_utc")
         cols = [key.alias("grid_hour_id")] + cols
     return totals.select(*cols)
 

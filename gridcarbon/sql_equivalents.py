@@ -56,7 +56,7 @@ grid_totals AS (
 ),
 grid_hourly AS (
   SELECT md5(concat_ws('-', coalesce(region, '_null_'),
-                       coalesce(strftime(hour_utc, '%Y-%m-%d %H:%M:%S.%f'), '_null_'))) AS grid_hour_id,
+                       coalesce(CAST(hour_utc AS VARCHAR), '_null_'))) AS grid_hour_id,
          region, hour_utc, generation_mwh, estimated_co2_kg, carbon_free_generation_mwh,
          CASE WHEN generation_mwh <> 0 THEN estimated_co2_kg / generation_mwh END
               AS production_co2_kg_per_mwh,
@@ -92,7 +92,7 @@ facility_dim AS (
 ),
 facility_hourly AS (
   SELECT md5(concat_ws('-', coalesce(l.facility_id, '_null_'),
-                       coalesce(strftime(l.hour_utc, '%Y-%m-%d %H:%M:%S.%f'), '_null_'))) AS facility_hour_id,
+                       coalesce(CAST(l.hour_utc AS VARCHAR), '_null_'))) AS facility_hour_id,
          l.facility_id, d.region, l.hour_utc, l.load_mwh,
          g.production_co2_kg_per_mwh, g.carbon_free_share,
          l.load_mwh * g.production_co2_kg_per_mwh AS estimated_production_proxy_co2_kg
