@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridcarbon.functions.columns import floats_close, ntz, utc_date
 from gridcarbon.operators import quality as Q
-from gridcarbon.operators.history import upsert_newer, versions_in_force
+from gridcarbon.operators.history import history_from_snapshots, upsert_newer, versions_in_force
 from gridcarbon.operators.lookup import as_of_join
 from gridcarbon.operators.revisions import restrict_to_keys
 from gridcarbon.plans import checks as C
@@ -102,8 +102,8 @@ def _facility_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = TableStore.fresh(spark, "facility-history")
-    return R.snapshot_history(store, T.facility_snapshots(spark, data_dir))
+    """History rebuilt in one pass from the archive of every run's snapshot."""
+    return history_from_snapshots(R.stage_snapshots(T.facility_snapshots(spark, data_dir)))
 
 
 def _windows(spark: SparkSession, data_dir: str, hours: int = 3) -> DataFrame:
@@ -131,8 +131,9 @@ def upsert_facility_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_facility_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 facility history built run by run from the snapshots."""
-    return _history(spark, data_dir)
+    """Type-2 facility history maintained run by run: one stored version per run."""
+    store = TableStore.fresh(spark, "facility-history")
+    return R.snapshot_history(store, T.facility_snapshots(spark, data_dir))
 
 
 def current_facility_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,14 +468,18 @@ def missing_facility_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quality_suite(spark: SparkSession, data_dir: str, fuels: int = EXPECTED_FUELS) -> DataFrame:
-    """Failure count of every check in the default suite."""
-    raw_gen = _landed_generation(spark, data_dir)
-    raw_load = land_load(T.facility_load(spark, data_dir))
+    """Failure count of every check in the default suite.
+
+    Inputs that many checks share (landed feeds, grid, history, facility
+    hours) are written once to the shared folder, so each check is one
+    scan and one aggregate of a stored table rather than a recomputation.
+    """
+    raw_gen = write_once(spark, _landed_generation(spark, data_dir), "raw-generation")
+    raw_load = write_once(spark, land_load(T.facility_load(spark, data_dir)), "raw-facility-load")
     staged_gen = stage_generation(raw_gen)
     staged_load = stage_load(raw_load)
     grid = write_once(spark, grid_hourly_from_landed(raw_gen, T.emission_factors(spark, data_dir)), "grid")
-    history = _history(spark, data_dir)
-    dimension = R.current_dimension(history)
+    history = write_once(spark, _history(spark, data_dir), "facility-history")
     hourly = write_once(spark, facility_hourly(latest_load(staged_load),
                                                facility_regions(T.facilities(spark, data_dir)), grid),
                         "facility-hourly")
@@ -490,7 +495,7 @@ def run_quality_suite(spark: SparkSession, data_dir: str, fuels: int = EXPECTED_
         "latest_load": latest_load(staged_load),
         "grid": grid,
         "history": history,
-        "dimension": dimension,
+        "dimension": R.current_dimension(history),
         "facility_hourly": hourly,
         "facility_daily": facility_daily(hourly),
         "cleaner_windows": cleaner_windows(grid),

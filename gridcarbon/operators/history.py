@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcarbon.functions.columns import surrogate_key
@@ -131,3 +131,59 @@ def versions_in_force(history: DataFrame, instant) -> DataFrame:
     return history.where(
         (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
     )
+
+
+def history_from_snapshots(snapshots: DataFrame, run_col: str = "snapshot_at", key: str = "facility_id",
+                           updated_at: str = "updated_at") -> DataFrame:
+    """Rebuild the type-2 history from an archive of every run's snapshot.
+
+    Gives the same versions as folding the runs one by one with
+    ``scd2_apply``, in one pass: window functions over each key's
+    observations in run order, one shuffle on the key. ``snapshots`` holds
+    the staged source rows of every run with the run time in ``run_col``,
+    one row per key and run.
+
+    Per key, consecutive runs in which it is present form a segment. A
+    segment opens a version at the later of its first ``updated_at`` and
+    the end of the previous segment; inside a segment a row opens a new
+    version exactly when its ``updated_at`` exceeds every start so far. A
+    version ends where the next one starts, or at the first run that misses
+    the key; it stays open if the key is in the last run.
+    """
+    src_cols = [c for c in snapshots.columns if c != run_col]
+    # The run calendar holds one row per run, so it is small by nature.
+    runs = snapshots.select(run_col).where(F.col(run_col).isNotNull()).distinct()
+    numbered = runs.select(
+        run_col, F.row_number().over(Window.orderBy(run_col)).alias("run_no")
+    )
+    next_run = numbered.select(
+        (F.col("run_no") - 1).alias("prev_no"), F.col(run_col).alias("next_run_at")
+    )
+    obs = snapshots.join(F.broadcast(numbered), on=run_col, how="inner")
+    by_key = Window.partitionBy(key).orderBy("run_no")
+    obs = obs.withColumn("prev_no", F.lag("run_no").over(by_key))
+    obs = obs.withColumn(
+        "seg_start", F.col("prev_no").isNull() | (F.col("prev_no") != F.col("run_no") - 1)
+    ).withColumn("segment", F.sum(F.col("seg_start").cast("int")).over(
+        by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # End of the previous segment: the first run after its last row.
+    obs = obs.join(F.broadcast(next_run.withColumnRenamed("next_run_at", "reopen_at")),
+                   on="prev_no", how="left")
+    start_at = F.when(
+        F.col("seg_start"), F.greatest(F.col(updated_at), F.when(F.col("prev_no").isNotNull(), F.col("reopen_at")))
+    ).otherwise(F.col(updated_at))
+    by_seg = Window.partitionBy(key, "segment").orderBy("run_no")
+    obs = obs.withColumn("start_at", start_at).withColumn(
+        "max_before", F.max("start_at").over(by_seg.rowsBetween(Window.unboundedPreceding, -1))
+    ).withColumn("seg_last_no", F.max("run_no").over(
+        by_seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    opens = obs.where(F.col("seg_start") | F.coalesce(F.col("start_at") > F.col("max_before"), F.lit(False)))
+    seg_end = next_run.select(F.col("prev_no").alias("seg_last_no"), F.col("next_run_at").alias("seg_end_at"))
+    opens = opens.join(F.broadcast(seg_end), on="seg_last_no", how="left")
+    versions = opens.withColumn(
+        "valid_to",
+        F.coalesce(F.lead("start_at").over(Window.partitionBy(key, "segment").orderBy("run_no")),
+                   F.col("seg_end_at")),
+    )
+    out = versions.select(*src_cols, F.col("start_at").alias("valid_from"), "valid_to")
+    return _finish(out, key, src_cols)

@@ -21,9 +21,10 @@ EMPTY_TARGET_MARK = "1900-01-01 00:00:00"
 def top_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep one row per ``keys``: the first in ``order``.
 
-    Written as ``row_number() == 1`` so Catalyst plans a WindowGroupLimit:
-    every map task drops losing rows before the shuffle, which matters when a
-    hot key carries many revisions.
+    One shuffle on ``keys`` and a sort inside each partition. Catalyst can
+    add a map-side top-1 (WindowGroupLimit) before the shuffle; the
+    recommended session settings switch it off because revisions of a key
+    rarely share a map partition (see ``gridcarbon.session``).
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     rn = "__rank"

@@ -38,8 +38,13 @@ def _grid_side(grid: DataFrame) -> DataFrame:
 
 
 def attach_grid_hour(df: DataFrame, grid: DataFrame, region: str = "region") -> DataFrame:
-    """Left join on region and the exact hour stamp (no nearest-time match)."""
-    g = bounded_broadcast(_grid_side(grid))
+    """Left join on region and the exact hour stamp (no nearest-time match).
+
+    The grid is itself computed, so no size is known up front: the join is
+    planned as a shuffle join and AQE turns it into a broadcast only when
+    the measured grid side is below the broadcast threshold.
+    """
+    g = _grid_side(grid)
     cond = (F.col(region) == F.col("g_region")) & (F.col("hour_utc") == F.col("g_hour_utc"))
     return df.join(g, on=cond, how="left")
 

@@ -73,6 +73,12 @@ def stage_snapshot(rows: DataFrame) -> DataFrame:
     return stage_facilities(rows.dropDuplicates(["facility_id"]))
 
 
+def stage_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The archive of all runs, staged, one row per facility and run."""
+    deduped = snapshots.dropDuplicates(["facility_id", "snapshot_at"])
+    return stage_facilities(deduped, keep=("snapshot_at",))
+
+
 def snapshot_history(store: TableStore, snapshots: DataFrame, table: str = "facility_history") -> DataFrame:
     """Fold every snapshot run, in ``snapshot_at`` order, into the history.
 

@@ -60,9 +60,13 @@ def stage_load(landed: DataFrame) -> DataFrame:
     )
 
 
-def stage_facilities(raw: DataFrame) -> DataFrame:
-    """Name and owner trimmed; region trimmed and upper-cased."""
+def stage_facilities(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Name and owner trimmed; region trimmed and upper-cased.
+
+    Columns in ``keep`` are carried in front unchanged.
+    """
     return raw.select(
+        *keep,
         "facility_id",
         clean_text("facility_name").alias("facility_name"),
         normalise_region("region").alias("region"),

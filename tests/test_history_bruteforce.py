@@ -156,3 +156,15 @@ def test_approximate_profiles_within_bounds(spark, odd, sf001):
             if keys < 100:
                 assert got[region].approx_keys == keys
             assert abs(got[region].approx_keys - keys) <= 0.05 * keys
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_one_pass_rebuild_equals_run_by_run_history(spark, data_root, folder):
+    from gridcarbon.operators.history import history_from_snapshots
+    from gridcarbon.plans.refresh import stage_snapshots
+    from gridcarbon.sources import tables as T
+
+    base = f"{data_root}/{folder}"
+    rebuilt = history_from_snapshots(stage_snapshots(T.facility_snapshots(spark, base)))
+    folded = jobs.snapshot_facility_history(spark, base)
+    assert sorted(map(tuple, rebuilt.collect()), key=str) == sorted(map(tuple, folded.collect()), key=str)
