@@ -9,7 +9,8 @@ whole load on the first malformed line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 DATE_FORMAT = "yyyy-MM-dd"
@@ -36,17 +37,23 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**_options()).csv(path)
 
 
+# Stand-in for a quoted empty field while reading: Spark would otherwise
+# read it as the NULL marker (also empty). Mapped back to '' after parsing.
+_EMPTY_MARK = "\u001e"
+
+
 def read_csv_strict(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV with a fixed schema; malformed lines or a wrong header fail.
 
     ``enforceSchema=false`` makes Spark compare the header with the schema,
     so a file without its header (whose first data line would be taken as
-    one) is rejected too.
+    one) is rejected too. An empty unquoted field is NULL; a quoted empty
+    field is the empty string.
     """
     opts = _options()
     opts.pop("quoteAll")
-    opts["emptyValue"] = ""
-    return (
+    opts["emptyValue"] = _EMPTY_MARK
+    df = (
         spark.read.schema(schema)
         .options(**opts)
         .option("mode", "FAILFAST")
@@ -54,3 +61,8 @@ def read_csv_strict(spark: SparkSession, path: str, schema: StructType) -> DataF
         .option("multiLine", "false")
         .csv(path)
     )
+    return df.select(*[
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields
+    ])

@@ -48,9 +48,22 @@ LOAD_KEY = ["facility_id", "hour_utc"]
 FRESHNESS_MAX_AGE_HOURS = 48
 
 
-def read_feed(spark: SparkSession, folder: str, file_pattern: str, schema) -> DataFrame:
-    """Stream the files of one feed landing in ``folder`` with a fixed schema."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", file_pattern).parquet(folder)
+# File name patterns of the two feeds inside the landing folder.
+GENERATION_FILES = "generation*.parquet"
+LOAD_FILES = "facility_load*.parquet"
+
+
+def read_feed(spark: SparkSession, folder: str, file_pattern: str, schema,
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of one feed landing in ``folder`` with a fixed schema.
+
+    New files matching ``file_pattern`` are picked up as they land; the
+    checkpoint remembers which files were processed.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
@@ -108,19 +121,21 @@ def _new_store(spark: SparkSession, label: str, state_dir: str | None) -> TableS
 
 # ---------------------------------------------------------------- jobs
 
-def stream_ingest_generation(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_ingest_generation(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Land the generation stream into the raw table, dropping repeated ids."""
     store = _new_store(spark, "stream-ingest", state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         land_new_ids(store, "raw_generation", batch, GENERATION_TIE_BREAK, f"batch {batch_id}")
 
-    run_until_caught_up(read_feed(spark, data_dir, "generation.parquet", GENERATION), handle,
+    run_until_caught_up(read_feed(spark, data_dir, GENERATION_FILES, GENERATION, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"ingest_{os.path.basename(store.root)}")
     return store.read_parts("raw_generation", GENERATION)
 
 
-def stream_grid_hourly(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_grid_hourly(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the grid fact current from the generation stream."""
     store = _new_store(spark, "stream-grid", state_dir)
     factors = T.emission_factors(spark, data_dir)
@@ -130,12 +145,13 @@ def stream_grid_hourly(spark: SparkSession, data_dir: str, state_dir: str | None
         new_rows = land_new_ids(store, "raw_generation", batch, GENERATION_TIE_BREAK, tag)
         _update_grid(store, factors, new_rows, tag)
 
-    run_until_caught_up(read_feed(spark, data_dir, "generation.parquet", GENERATION), handle,
+    run_until_caught_up(read_feed(spark, data_dir, GENERATION_FILES, GENERATION, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"grid_{os.path.basename(store.root)}")
     return store.read("grid_hourly").drop("grid_hour_id")
 
 
-def stream_latest_load(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_latest_load(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the latest meter reading per facility and hour current."""
     store = _new_store(spark, "stream-load", state_dir)
 
@@ -144,7 +160,7 @@ def stream_latest_load(spark: SparkSession, data_dir: str, state_dir: str | None
         new_rows = land_new_ids(store, "raw_facility_load", batch, LOAD_TIE_BREAK, tag)
         _update_latest_load(store, new_rows, tag)
 
-    run_until_caught_up(read_feed(spark, data_dir, "facility_load.parquet", FACILITY_LOAD), handle,
+    run_until_caught_up(read_feed(spark, data_dir, LOAD_FILES, FACILITY_LOAD, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"load_{os.path.basename(store.root)}")
     return store.read("latest_load")
 
@@ -155,17 +171,18 @@ _UNIFIED = [
 ]
 
 
-def _unified_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    gen = read_feed(spark, data_dir, "generation.parquet", GENERATION).select(
+def _unified_feeds(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    gen = read_feed(spark, data_dir, GENERATION_FILES, GENERATION, max_files_per_trigger).select(
         F.lit("generation").alias("kind"), "reading_id", F.col("region").alias("entity"), "hour_utc",
         "fuel_type", F.col("generation_mwh").alias("value"), "ingested_at")
-    load = read_feed(spark, data_dir, "facility_load.parquet", FACILITY_LOAD).select(
+    load = read_feed(spark, data_dir, LOAD_FILES, FACILITY_LOAD, max_files_per_trigger).select(
         F.lit("load").alias("kind"), "reading_id", F.col("facility_id").alias("entity"), "hour_utc",
         F.lit(None).cast("string").alias("fuel_type"), F.col("load_kwh").alias("value"), "ingested_at")
     return gen.unionByName(load)
 
 
-def stream_facility_daily(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def stream_facility_daily(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep daily facility emissions current from the meter and generation feeds.
 
     A micro-batch recomputes exactly the facility-days it can change: those
@@ -212,13 +229,14 @@ def stream_facility_daily(spark: SparkSession, data_dir: str, state_dir: str | N
                      daily if target is None else replace_keys(target, daily, ["facility_id", "date_utc"]),
                      note=tag)
 
-    run_until_caught_up(_unified_feeds(spark, data_dir), handle,
+    run_until_caught_up(_unified_feeds(spark, data_dir, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"daily_{os.path.basename(store.root)}")
     return store.read("facility_daily")
 
 
 def stream_freshness_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                            max_age_hours: int = FRESHNESS_MAX_AGE_HOURS) -> DataFrame:
+                            max_age_hours: int = FRESHNESS_MAX_AGE_HOURS,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Newest arrival per region and staleness against the stream's own
     newest arrival (never the wall clock)."""
     store = _new_store(spark, "stream-freshness", state_dir)
@@ -234,7 +252,7 @@ def stream_freshness_alerts(spark: SparkSession, data_dir: str, state_dir: str |
         merged = merged.groupBy("region").agg(F.max("newest_ingested_at").alias("newest_ingested_at"))
         store.commit("region_newest", merged, note=tag)
 
-    run_until_caught_up(read_feed(spark, data_dir, "generation.parquet", GENERATION), handle,
+    run_until_caught_up(read_feed(spark, data_dir, GENERATION_FILES, GENERATION, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"fresh_{os.path.basename(store.root)}")
     newest = store.read("region_newest")
     # One scalar: the newest arrival of the whole stream so far.
