@@ -14,6 +14,7 @@ unset, does the store pick a fresh temporary folder itself.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import os
 import tempfile
 import uuid
@@ -75,6 +76,7 @@ class TableStore:
         self.root = root
         self.log_path = os.path.join(root, "_commits")
         self._cache: list | None = None
+        self._schemas: dict[str, StructType] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> TableStore:
@@ -83,23 +85,73 @@ class TableStore:
         store._cache = []
         return store
 
-    def _log(self) -> DataFrame | None:
+    def _hadoop_fs(self):
+        """The Hadoop file system of the store's root, through the JVM
+        gateway of a classic session; None where there is none."""
+        sc = self.spark.sparkContext
+        jvm = getattr(sc, "_jvm", None)
+        if jvm is None:
+            return None
+        conf = sc._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(self.log_path)
+        return jvm, path.getFileSystem(conf), path
+
+    def _log(self) -> list:
+        """All commit-log records, read once from storage."""
+        handle = self._hadoop_fs()
+        if handle is not None:
+            jvm, fs, root = handle
+            if not fs.exists(root):
+                return []
+            rows = []
+            for status in fs.listStatus(root):
+                if not status.getPath().getName().endswith(".json"):
+                    continue
+                stream = fs.open(status.getPath())
+                try:
+                    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                    line = reader.readLine()
+                    while line is not None:
+                        if line.strip():
+                            record = json.loads(line)
+                            rows.append(Row(**{k: record.get(k) for k in COMMIT_SCHEMA.names}))
+                        line = reader.readLine()
+                finally:
+                    stream.close()
+            return rows
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self.log_path)
+            return self.spark.read.schema(COMMIT_SCHEMA).json(self.log_path).collect()
         except Exception as exc:  # the log does not exist before the first write
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
+                return []
             raise
 
     def _record(self, table: str, version: int, state: str, path: str | None = None,
                 mark: str | None = None, note: str | None = None,
                 high_water: str | None = None) -> None:
-        row = [(table, version, state, path, mark, note, high_water,
-                _dt.datetime.now(_dt.timezone.utc).isoformat())]
-        (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").json(self.log_path))
-        if self._cache is not None:
-            self._cache.append(Row(**dict(zip(COMMIT_SCHEMA.names, row[0]))))
+        """Append one record. Each record is its own small file, written in
+        full under a hidden name and then renamed, so readers never see a
+        partial record."""
+        values = (table, version, state, path, mark, note, high_water,
+                  _dt.datetime.now(_dt.timezone.utc).isoformat())
+        record = dict(zip(COMMIT_SCHEMA.names, values))
+        if self._cache is None:
+            self._cache = self._log()
+        handle = self._hadoop_fs()
+        if handle is not None:
+            jvm, fs, root = handle
+            name = f"{len(self._cache):08d}-{uuid.uuid4().hex[:8]}"
+            tmp = jvm.org.apache.hadoop.fs.Path(root, f".{name}.tmp")
+            out = fs.create(tmp, True)
+            try:
+                out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
+            finally:
+                out.close()
+            fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(root, f"{name}.json"))
+        else:
+            (self.spark.createDataFrame([values], COMMIT_SCHEMA).coalesce(1)
+             .write.mode("append").json(self.log_path))
+        self._cache.append(Row(**record))
 
     def entries(self, table: str) -> list:
         """Commit-log rows of one table; one per write attempt, so few.
@@ -109,8 +161,7 @@ class TableStore:
         since this object is the only writer while the job runs.
         """
         if self._cache is None:
-            log = self._log()
-            self._cache = [] if log is None else log.collect()
+            self._cache = self._log()
         rows = [e for e in self._cache if e.table_name == table]
         return sorted(rows, key=lambda e: (e.version, e.state))
 
@@ -132,6 +183,7 @@ class TableStore:
         version = self.committed_version(table)
         if version is None:
             return None
+        schema = schema or self._schemas.get(table)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -179,6 +231,7 @@ class TableStore:
             value = observation.get.get("m")
             high_water = value.isoformat(sep=" ") if value is not None else ""
         self._record(table, version, "committed", path, mark, note, high_water)
+        self._schemas[table] = df.schema
         return self.spark.read.schema(df.schema).parquet(path)
 
     def record_unchanged(self, table: str, note: str) -> None:
