@@ -174,14 +174,17 @@ def export_facility_daily_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- revisions
 
 def latest_generation_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest revision per region, hour and fuel after normalising spelling."""
     return latest_generation(_staged_generation(spark, data_dir))
 
 
 def latest_load_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest meter reading per facility and hour, in MWh."""
     return latest_load(_staged_load(spark, data_dir))
 
 
 def changed_grid_hours(spark: SparkSession, data_dir: str, mark: str = FIRST_BUILD_CUTOFF) -> DataFrame:
+    """Region-hours with an arrival at or after ``mark``, and their newest arrival."""
     return changed_hours(_staged_generation(spark, data_dir), mark)
 
 
@@ -193,46 +196,56 @@ def build_grid_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_facility_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility hourly fact, written with column descriptions."""
     hourly = describe(_facility_hourly(spark, data_dir), FACILITY_HOURLY_DESCRIPTIONS)
     return write_once(spark, hourly, "facility-hourly")
 
 
 def build_facility_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily facility mart, written as a table."""
     return write_once(spark, _facility_daily(spark, data_dir), "facility-daily")
 
 
 def build_cleaner_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleanest complete three-hour window per region and day, written as a table."""
     return write_once(spark, _windows(spark, data_dir), "cleaner-windows")
 
 
 def cleaner_windows_four_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleanest complete four-hour window per region and day for a 4 MWh job."""
     return _windows(spark, data_dir, hours=4)
 
 
 def region_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily regional totals and generation-weighted intensity, written as a table."""
     return write_once(spark, region_daily(_grid(spark, data_dir)), "region-daily")
 
 
 def grid_hourly_as_known_at(spark: SparkSession, data_dir: str, instant: str = AS_KNOWN_AT) -> DataFrame:
+    """Grid fact from only the readings that had arrived by ``instant``."""
     gen = land_generation(arrived_by(T.generation(spark, data_dir), instant))
     return grid_hourly_from_landed(gen, T.emission_factors(spark, data_dir), with_key=False)
 
 
 def grid_hourly_dated_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid fact with the factor version in force at each hour."""
     return grid_hourly_dated(_landed_generation(spark, data_dir), T.factor_versions(spark, data_dir))
 
 
 def facility_hourly_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility hours attributed to the owner and region in force at each hour."""
     return facility_hourly_as_of(
         latest_load(_staged_load(spark, data_dir)), _history(spark, data_dir), _grid(spark, data_dir)
     )
 
 
 def owner_daily_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily emissions per owner and region, guarded on complete grid matches."""
     return owner_daily(facility_hourly_as_of_job(spark, data_dir))
 
 
 def region_change_attribution_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meter hours whose current region differs from the region in force then."""
     history = _history(spark, data_dir)
     load = latest_load(_staged_load(spark, data_dir)).where(
         F.col("facility_id").isNotNull() & F.col("hour_utc").isNotNull()
@@ -248,6 +261,7 @@ def region_change_attribution_diff(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def facility_window_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility-days with their region's best window and intensity gap to 18:00."""
     daily = _facility_daily(spark, data_dir)
     windows = _windows(spark, data_dir).select(
         F.col("region").alias("w_region"), F.col("date_utc").alias("w_date_utc"),
@@ -264,10 +278,11 @@ def facility_window_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_correction_impact(spark: SparkSession, data_dir: str, cutoff: str = FIRST_BUILD_CUTOFF) -> DataFrame:
+    """Grid hours whose generation or CO2 changed through arrivals after ``cutoff``."""
     factors = T.emission_factors(spark, data_dir)
-    raw = T.generation(spark, data_dir)
-    before = grid_hourly_from_landed(land_generation(arrived_by(raw, cutoff)), factors, with_key=False)
-    after = grid_hourly_from_landed(land_generation(raw), factors, with_key=False)
+    landed = _landed_once(spark, data_dir)
+    before = grid_hourly_from_landed(arrived_by(landed, cutoff), factors, with_key=False)
+    after = grid_hourly_from_landed(landed, factors, with_key=False)
     b = before.select(F.col("region").alias("b_region"), F.col("hour_utc").alias("b_hour_utc"),
                       F.col("generation_mwh").alias("generation_before"),
                       F.col("estimated_co2_kg").alias("co2_before"))
@@ -284,6 +299,7 @@ def late_correction_impact(spark: SparkSession, data_dir: str, cutoff: str = FIR
 
 
 def revision_profile_by_region_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings, distinct keys, superseded and late readings per region and day."""
     staged = _staged_generation(spark, data_dir)
     late = (F.col("ingested_at") - F.col("hour_utc")) > F.expr("INTERVAL 24 HOURS")
     # Distinct (hour, fuel) pairs per region-day, NULL members included: a
@@ -302,30 +318,42 @@ def revision_profile_by_region_day(spark: SparkSession, data_dir: str) -> DataFr
 
 # ---------------------------------------------------------------- stateful refreshes
 
+def _landed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed generation feed, written once so several runs can read it.
+
+    Landing commutes with an arrival cutoff: the earliest copy of an id
+    that arrived by a cutoff is its earliest copy overall whenever that one
+    arrived by the cutoff too. So a job that needs the feed as known at
+    several cutoffs lands it once and filters the landed rows.
+    """
+    return write_once(spark, _landed_generation(spark, data_dir), "landed-generation")
+
+
 def refresh_grid_hourly_incremental(spark: SparkSession, data_dir: str,
                                     cutoff: str = FIRST_BUILD_CUTOFF) -> DataFrame:
     """First build from arrivals up to ``cutoff``, then one incremental run."""
     store = TableStore.fresh(spark, "grid-hourly")
-    raw = T.generation(spark, data_dir)
+    landed = _landed_once(spark, data_dir)
     factors = T.emission_factors(spark, data_dir)
-    R.refresh_grid_incremental(store, land_generation(arrived_by(raw, cutoff)), factors)
-    return R.refresh_grid_incremental(store, land_generation(raw), factors)
+    R.refresh_grid_incremental(store, arrived_by(landed, cutoff), factors)
+    return R.refresh_grid_incremental(store, landed, factors)
 
 
 def backfill_grid_dates(spark: SparkSession, data_dir: str, first_date: str = BACKFILL_FIRST,
                         last_date: str = BACKFILL_LAST, cutoff: str = FIRST_BUILD_CUTOFF) -> DataFrame:
+    """Grid fact with a date range rebuilt whole from all revisions, others kept."""
     store = TableStore.fresh(spark, "grid-hourly")
-    raw = T.generation(spark, data_dir)
+    landed = _landed_once(spark, data_dir)
     factors = T.emission_factors(spark, data_dir)
-    target = store.commit("grid_hourly", grid_hourly_from_landed(
-        land_generation(arrived_by(raw, cutoff)), factors, with_key=False))
-    out = store.commit("grid_hourly", R.backfill_dates(target, land_generation(raw), factors,
-                                                       first_date, last_date).select(*GRID_VALUE_COLUMNS))
-    return out
+    target = store.commit("grid_hourly", grid_hourly_from_landed(arrived_by(landed, cutoff), factors,
+                                                                 with_key=False))
+    rebuilt = R.backfill_dates(target, landed, factors, first_date, last_date)
+    return store.commit("grid_hourly", rebuilt.select(*GRID_VALUE_COLUMNS))
 
 
 def replay_incremental_by_arrival_day(spark: SparkSession, data_dir: str, first_day: str = REPLAY_FIRST,
                                       last_day: str = REPLAY_LAST) -> DataFrame:
+    """Incremental refresh run once per arrival day; the final target."""
     store = TableStore.fresh(spark, "grid-replay")
     out = R.replay_by_arrival_day(store, land_generation(T.generation(spark, data_dir)),
                                   T.emission_factors(spark, data_dir), first_day, last_day)
@@ -333,6 +361,7 @@ def replay_incremental_by_arrival_day(spark: SparkSession, data_dir: str, first_
 
 
 def compare_incremental_to_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys where the incremental grid fact and a full rebuild differ."""
     actual = refresh_grid_hourly_incremental(spark, data_dir)
     expected = _grid(spark, data_dir)
     floats = ["generation_mwh", "estimated_co2_kg", "carbon_free_generation_mwh",
@@ -343,11 +372,13 @@ def compare_incremental_to_full(spark: SparkSession, data_dir: str) -> DataFrame
 # ---------------------------------------------------------------- checks
 
 def check_staged_generation_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL cells of staged generation, one row per reading and column."""
     return Q.not_null_cells(_staged_generation(spark, data_dir), "reading_id",
                             ["region", "hour_utc", "fuel_type", "generation_mwh", "ingested_at"])
 
 
 def check_duplicate_reading_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading ids delivered more than once, per landed feed."""
     gen = Q.repeated_values(T.generation(spark, data_dir).select("reading_id"), ["reading_id"])
     load = Q.repeated_values(T.facility_load(spark, data_dir).select("reading_id"), ["reading_id"])
     return (
@@ -357,6 +388,7 @@ def check_duplicate_reading_ids(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def check_negative_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with negative generation or load (NULL passes)."""
     gen = Q.negative_values(_landed_generation(spark, data_dir), "generation_mwh").select(
         F.lit("generation").alias("table_name"), "reading_id", F.col("generation_mwh").alias("value"))
     load = Q.negative_values(_staged_load(spark, data_dir), "load_mwh").select(
@@ -365,6 +397,7 @@ def check_negative_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_latest_keys_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated keys in latest generation, latest load and the grid fact."""
     parts = [
         ("latest_generation", latest_generation_revisions(spark, data_dir), ["region", "hour_utc", "fuel_type"]),
         ("latest_load", latest_load_revisions(spark, data_dir), ["facility_id", "hour_utc"]),
@@ -379,69 +412,84 @@ def check_latest_keys_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unknown_fuels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged readings whose fuel has no emission factor row."""
     return C.unknown_fuels(_staged_generation(spark, data_dir), T.emission_factors(spark, data_dir))
 
 
 def check_orphan_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Meter readings whose facility id names no facility."""
     load = land_load(T.facility_load(spark, data_dir))
     return Q.orphans(load, "facility_id", T.facilities(spark, data_dir), "facility_id").select(
         "reading_id", "facility_id")
 
 
 def check_facility_regions_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities whose region reports no generation."""
     return C.accepted_regions(stage_facilities(T.facilities(spark, data_dir)), _staged_generation(spark, data_dir))
 
 
 def check_carbon_free_share_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid hours with a carbon-free share outside [0, 1]."""
     return Q.outside_range(_grid(spark, data_dir), "carbon_free_share", 0.0, 1.0).select(
         "region", "hour_utc", "carbon_free_share")
 
 
 def check_factor_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL fields, repeated fuel names and negative factors in the lookup."""
     return C.factor_table_problems(T.emission_factors(spark, data_dir))
 
 
 def feed_freshness(spark: SparkSession, data_dir: str, as_of: str = FRESHNESS_AS_OF,
                    max_age_hours: int = FRESHNESS_MAX_AGE_HOURS) -> DataFrame:
+    """Newest arrival per region as of ``as_of`` and whether it is stale."""
     return Q.freshness(_staged_generation(spark, data_dir), "region", "ingested_at", ntz(as_of),
                        max_age_hours * 3600)
 
 
 def check_facility_days_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility-days without 24 observed hours all matched to the grid."""
     return C.facility_days_incomplete(_facility_daily(spark, data_dir))
 
 
 def check_generation_mix(spark: SparkSession, data_dir: str, fuels: int = EXPECTED_FUELS) -> DataFrame:
+    """Grid hours without ``fuels`` fuels or with non-positive generation."""
     return C.generation_mix_incomplete(_grid(spark, data_dir), fuels)
 
 
 def check_grid_days_complete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region-days of the grid fact without exactly 24 distinct hours."""
     return C.grid_days_incomplete(_grid(spark, data_dir))
 
 
 def check_daily_reconciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility-days whose CO2 differs from the sum of their hours."""
     hourly = write_once(spark, _facility_hourly(spark, data_dir), "facility-hourly")
     return C.daily_not_reconciled(facility_daily(hourly), hourly)
 
 
 def check_grid_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility hours without a region or a grid intensity."""
     return C.grid_coverage_gaps(_facility_hourly(spark, data_dir))
 
 
 def check_one_current_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities whose number of open history versions is not one."""
     return C.open_versions_not_one(_history(spark, data_dir))
 
 
 def check_history_no_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of versions of one facility with overlapping validity."""
     return C.overlapping_versions(_history(spark, data_dir))
 
 
 def check_region_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region-days that are incomplete, non-positive or do not reconcile."""
     return C.region_daily_violations(region_daily(_grid(spark, data_dir)))
 
 
 def missing_region_days(spark: SparkSession, data_dir: str, start: str = CALENDAR_START,
                         end: str = CALENDAR_END) -> DataFrame:
+    """Region-days in the calendar with no grid hour at all."""
     return Q.calendar_gaps(_grid(spark, data_dir), "region", "hour_utc", start, end)
 
 
@@ -506,27 +554,33 @@ def run_quality_suite(spark: SparkSession, data_dir: str, fuels: int = EXPECTED_
 # ---------------------------------------------------------------- reports
 
 def emissions_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily facility emissions with names, rounded, by date and name."""
     return P.emissions_report(_facility_daily(spark, data_dir), T.facilities(spark, data_dir))
 
 
 def facility_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily facility MWh, CO2 and intensity, rounded, by date and facility."""
     return P.facility_report(_facility_daily(spark, data_dir))
 
 
 def window_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best window start and difference to 18:00 per region and day, rounded."""
     return P.window_report(_windows(spark, data_dir))
 
 
 def facility_owner_timeline(spark: SparkSession, data_dir: str, facility_id: str = TIMELINE_FACILITY) -> DataFrame:
+    """Versions of one facility's owner and region in validity order."""
     return P.version_timeline(_history(spark, data_dir), "facility_id", facility_id)
 
 
 def facility_state_as_of(spark: SparkSession, data_dir: str, instant: str = STATE_INSTANT) -> DataFrame:
+    """Each facility's version in force at ``instant``."""
     return versions_in_force(_history(spark, data_dir), instant).select(
         "facility_id", "facility_name", "region", "owner_name", "updated_at", "valid_from")
 
 
 def preview_grid_hours(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:
+    """First ``n`` grid fact rows in region and hour order."""
     return P.preview(_grid(spark, data_dir), ["region", "hour_utc"], n,
                      ["region", "hour_utc", "generation_mwh", "production_co2_kg_per_mwh",
                       "carbon_free_share", "fuel_count"])
@@ -534,12 +588,14 @@ def preview_grid_hours(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS
 
 def grid_hour_lookup(spark: SparkSession, data_dir: str, region: str = HOT_REGION,
                      date: str = LOOKUP_DATE) -> DataFrame:
+    """Grid fact rows of one region for one UTC day."""
     grid = _grid(spark, data_dir, with_key=False)
     day = F.lit(date).cast("date")
     return grid.where((F.col("region") == F.lit(region)) & (utc_date("hour_utc") == day))
 
 
 def row_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the raw tables and the main outputs."""
     grid = write_once(spark, _grid(spark, data_dir), "grid")
     hourly = write_once(spark, facility_hourly(
         latest_load(_staged_load(spark, data_dir)), facility_regions(T.facilities(spark, data_dir)), grid),
@@ -556,11 +612,13 @@ def row_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, exact distinct reading ids and newest arrival of both feeds."""
     return P.table_profile(T.generation(spark, data_dir), "generation").unionByName(
         P.table_profile(T.facility_load(spark, data_dir), "facility_load"))
 
 
 def approx_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``table_profile`` with HyperLogLog++ distinct counts (1% error)."""
     return P.table_profile(T.generation(spark, data_dir), "generation", approximate=True).unionByName(
         P.table_profile(T.facility_load(spark, data_dir), "facility_load", approximate=True))
 

@@ -25,6 +25,7 @@ def not_null_cells(df: DataFrame, id_col: str, columns: Sequence[str]) -> DataFr
 
 
 def not_null(df: DataFrame, c: str) -> DataFrame:
+    """Rows whose ``c`` is NULL."""
     return df.where(F.col(c).isNull())
 
 

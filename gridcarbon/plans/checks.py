@@ -18,18 +18,21 @@ DAILY_RECONCILE_TOLERANCE = 1e-6
 
 
 def facility_days_incomplete(daily: DataFrame, hours: int = 24) -> DataFrame:
+    """Daily rows without ``hours`` observed hours all matched to the grid."""
     return daily.where(
         (F.col("observed_hours") != hours) | (F.col("matched_grid_hours") != F.col("observed_hours"))
     )
 
 
 def generation_mix_incomplete(grid: DataFrame, fuels: int = 6) -> DataFrame:
+    """Grid rows without ``fuels`` fuels or with non-positive generation."""
     return grid.where((F.col("fuel_count") != fuels) | (F.col("generation_mwh") <= 0)).select(
         "region", "hour_utc", "fuel_count", "generation_mwh"
     )
 
 
 def grid_days_incomplete(grid: DataFrame, hours: int = 24) -> DataFrame:
+    """Region-days without exactly ``hours`` distinct hour stamps."""
     per_day = grid.groupBy("region", utc_date("hour_utc").alias("date_utc")).agg(
         F.count_distinct("hour_utc").alias("distinct_hours")
     )
@@ -38,6 +41,7 @@ def grid_days_incomplete(grid: DataFrame, hours: int = 24) -> DataFrame:
 
 def daily_not_reconciled(daily: DataFrame, hourly: DataFrame,
                          tol: float = DAILY_RECONCILE_TOLERANCE) -> DataFrame:
+    """Daily rows whose CO2 differs from the sum of their hourly CO2 by > ``tol``."""
     sums = hourly.groupBy(
         F.col("facility_id").alias("h_facility_id"), utc_date("hour_utc").alias("h_date_utc")
     ).agg(F.sum("estimated_production_proxy_co2_kg").alias("h_co2"))
@@ -52,12 +56,14 @@ def daily_not_reconciled(daily: DataFrame, hourly: DataFrame,
 
 
 def grid_coverage_gaps(hourly: DataFrame) -> DataFrame:
+    """Hourly rows without a region or a grid intensity."""
     return hourly.where(
         F.col("region").isNull() | F.col("production_co2_kg_per_mwh").isNull()
     ).select("facility_id", "hour_utc", "region", "production_co2_kg_per_mwh")
 
 
 def open_versions_not_one(history: DataFrame, key: str = "facility_id") -> DataFrame:
+    """Keys whose number of open versions is not exactly one."""
     return (
         history.groupBy(key)
         .agg(F.count_if(F.col("valid_to").isNull()).alias("open_versions"))
@@ -104,6 +110,7 @@ def overlapping_versions(history: DataFrame, key: str = "facility_id") -> DataFr
 
 def region_daily_violations(daily: DataFrame, hours: int = 24,
                             tol: float = DAILY_RECONCILE_TOLERANCE) -> DataFrame:
+    """Daily regional rows that are incomplete, non-positive or inconsistent."""
     mismatch = F.abs(
         F.col("estimated_co2_kg") - F.col("generation_weighted_co2_kg_per_mwh") * F.col("generation_mwh")
     ) > tol
@@ -143,15 +150,18 @@ def accepted_regions(staged_facilities: DataFrame, staged_generation: DataFrame)
 
 
 def unknown_fuels(staged_generation: DataFrame, factors: DataFrame) -> DataFrame:
+    """Readings whose non-NULL fuel has no row in the factor lookup."""
     fuels = bounded_broadcast(factors.select("fuel_type").where(F.col("fuel_type").isNotNull()))
     return Q.orphans(staged_generation, "fuel_type", fuels, "fuel_type").select("reading_id", "fuel_type")
 
 
 def nn(c: str) -> Column:
+    """Violation test of a not-null check."""
     return F.col(c).isNull()
 
 
 def neg(c: str) -> Column:
+    """Violation test of a non-negative check (NULL passes)."""
     return F.col(c) < 0
 
 

@@ -26,6 +26,7 @@ def emissions_report(daily: DataFrame, facilities: DataFrame) -> DataFrame:
 
 
 def facility_report(daily: DataFrame) -> DataFrame:
+    """Daily MWh, CO2 and intensity rounded to two places, by date and facility."""
     return daily.select(
         "facility_id", "date_utc",
         round_half_away("load_mwh").alias("mwh"),
@@ -35,6 +36,7 @@ def facility_report(daily: DataFrame) -> DataFrame:
 
 
 def window_report(windows: DataFrame) -> DataFrame:
+    """Best start and difference to the 18:00 window, rounded, by date and region."""
     return windows.select(
         "region", "date_utc", "best_start_hour_utc",
         round_half_away("illustrative_co2_difference_kg").alias("difference_vs_18utc_kg"),
