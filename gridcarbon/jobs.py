@@ -655,7 +655,7 @@ def approx_keys_by_region(spark: SparkSession, data_dir: str, exact_below: int =
 # ---------------------------------------------------------------- whole refresh
 
 def refresh_all_outputs(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                        block_on_failure: bool = False) -> DataFrame:
+                        block_on_failure: bool = False, full_refresh: bool = False) -> DataFrame:
     """Refresh everything into one state folder and report what was published.
 
     Lands both feeds, folds the facility snapshots into history, updates the
@@ -664,7 +664,9 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str, state_dir: str | Non
     restarted on the same ``state_dir`` resumes: landing is idempotent,
     history skips runs already applied and the grid step reuses its mark.
     With ``block_on_failure`` the marts are not published when a check on
-    their inputs fails. Returns (table_name, row_count) per published table
+    their inputs fails. ``full_refresh`` rebuilds the grid fact from all
+    readings instead of incrementally (picking up backdated arrivals and
+    factor changes) but keeps the history, which cannot be rebuilt. Returns (table_name, row_count) per published table
     and the failure count of each check.
     """
     store = TableStore(spark, state_dir) if state_dir else TableStore.fresh(spark, "refresh")
@@ -672,7 +674,11 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str, state_dir: str | Non
     raw_gen = R.ingest_generation(store, T.generation(spark, data_dir))
     raw_load = R.ingest_load(store, T.facility_load(spark, data_dir))
     history = R.snapshot_history(store, T.facility_snapshots(spark, data_dir))
-    grid = R.refresh_grid_incremental(store, raw_gen, factors)
+    if full_refresh:
+        grid = store.commit("grid_hourly", describe(grid_hourly_from_landed(raw_gen, factors), GRID_DESCRIPTIONS),
+                            note="full refresh", high_water_of="ingested_at")
+    else:
+        grid = R.refresh_grid_incremental(store, raw_gen, factors)
     staged_load = stage_load(raw_load)
     hourly = store.commit("facility_hourly", facility_hourly(
         latest_load(staged_load), facility_regions(T.facilities(spark, data_dir)), grid))

@@ -57,7 +57,8 @@ def scd2_apply(history: DataFrame | None, snapshot: DataFrame, as_of, key: str =
     * a key seen for the first time opens a version at its ``updated_at``;
     * a strictly newer ``updated_at`` closes the open version at that time
       and opens a new one at it; equal, older or NULL stamps change nothing;
-    * an open key missing from the snapshot closes at ``as_of``;
+    * an open key missing from the snapshot closes at ``as_of`` (unless
+      ``invalidate_deleted`` is false, for partial snapshots);
     * a key that returns opens at the later of its ``updated_at`` and the end
       of its last version, so intervals never overlap.
 
@@ -90,7 +91,7 @@ def scd2_apply(history: DataFrame | None, snapshot: DataFrame, as_of, key: str =
     newer = F.coalesce(F.col("s_" + updated_at) > F.col("o_valid_from"), F.lit(False))
     old_end = (
         F.when(has_o & has_s & newer, F.col("s_" + updated_at))
-        .when(has_o & ~has_s, as_of_col)
+        .when(has_o & ~has_s & F.lit(invalidate_deleted), as_of_col)
         .otherwise(F.col("o_valid_to"))
     )
     old_row = F.when(

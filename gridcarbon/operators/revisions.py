@@ -21,10 +21,10 @@ EMPTY_TARGET_MARK = "1900-01-01 00:00:00"
 def top_one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Keep one row per ``keys``: the first in ``order``.
 
-    One shuffle on ``keys`` and a sort inside each partition. Catalyst can
-    add a map-side top-1 (WindowGroupLimit) before the shuffle; the
-    recommended session settings switch it off because revisions of a key
-    rarely share a map partition (see ``gridcarbon.session``).
+    Written as ``row_number() = 1`` so that Catalyst plans a WindowGroupLimit
+    on both sides of the shuffle on ``keys``: each map task keeps only its
+    best row per key, so a hot key (an id resent many times, a key with a
+    flood of revisions) sends at most one row per task, never all its rows.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     rn = "__rank"

@@ -62,13 +62,18 @@ def grid_coverage_gaps(hourly: DataFrame) -> DataFrame:
     ).select("facility_id", "hour_utc", "region", "production_co2_kg_per_mwh")
 
 
-def open_versions_not_one(history: DataFrame, key: str = "facility_id") -> DataFrame:
-    """Keys whose number of open versions is not exactly one."""
-    return (
-        history.groupBy(key)
-        .agg(F.count_if(F.col("valid_to").isNull()).alias("open_versions"))
-        .where(F.col("open_versions") != 1)
-    )
+def open_versions_not_one(history: DataFrame, key: str = "facility_id",
+                          allow_deleted: bool = False) -> DataFrame:
+    """Keys whose number of open versions is not exactly one.
+
+    A key that left the source has no open version; it is reported unless
+    ``allow_deleted`` is set, in which case only keys with several open
+    versions are.
+    """
+    counts = history.groupBy(key).agg(F.count_if(F.col("valid_to").isNull()).alias("open_versions"))
+    if allow_deleted:
+        return counts.where(F.col("open_versions") > 1)
+    return counts.where(F.col("open_versions") != 1)
 
 
 def overlapping_versions(history: DataFrame, key: str = "facility_id") -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on. Timestamps are naive UTC, so the session
 # zone is pinned to UTC; AQE re-plans joins and shuffle partition counts
-# from measured sizes and splits skewed join partitions. The map-side
-# top-1 limit of ``row_number() = 1`` filters is switched off: revisions of
-# one key arrive days apart and land in different files, so the extra sort
-# before each shuffle removed almost nothing and cost a third of the time.
+# from measured sizes and splits skewed join partitions. Spark's default
+# map-side top-1 for ``row_number() = 1`` filters stays on: it costs a sort
+# before each dedupe shuffle, but a reading id resent a million times or a
+# key with a flood of revisions then sends one row per map task, not all.
 RECOMMENDED_CONF = {
-    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

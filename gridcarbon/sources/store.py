@@ -272,6 +272,20 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str = "view",
+                descriptions: dict[str, str] | None = None) -> DataFrame:
+    """Publish a relation for ad hoc SQL: as a temporary view (recomputed on
+    read) or as a table written once to the shared folder and registered
+    under ``name``. Column descriptions travel as field metadata."""
+    df = describe(df, descriptions or {})
+    if kind == "table":
+        df = write_once(spark, df, name.replace("_", "-"))
+    elif kind != "view":
+        raise ValueError(f"kind must be 'view' or 'table', not {kind!r}")
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def write_once(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh folder in the shared dir and read it back.
 

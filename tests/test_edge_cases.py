@@ -230,3 +230,27 @@ def test_results_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_partial_snapshot_keeps_absent_keys_open_and_deleted_keys_can_be_allowed(spark):
+    from gridcarbon.plans.checks import open_versions_not_one
+
+    s1 = spark.createDataFrame([("F1", "n", "PJM", "A", h(0)), ("F2", "m", "PJM", "B", h(0))], SNAP)
+    s2 = spark.createDataFrame([("F2", "m", "PJM", "B", h(0))], SNAP)
+    hist = scd2_apply(None, s1, F.lit(h(1)).cast("timestamp_ntz"))
+    partial = scd2_apply(hist, s2, F.lit(h(2)).cast("timestamp_ntz"), invalidate_deleted=False)
+    assert partial.where(F.col("valid_to").isNull()).count() == 2
+    full = scd2_apply(hist, s2, F.lit(h(2)).cast("timestamp_ntz"))
+    assert {r.facility_id for r in open_versions_not_one(full).collect()} == {"F1"}
+    assert open_versions_not_one(full, allow_deleted=True).count() == 0
+
+
+def test_materialize_publishes_a_view_and_a_table(spark):
+    from gridcarbon.sources.store import materialize
+
+    df = spark.createDataFrame([("PJM", 1.0)], "region string, mwh double")
+    materialize(spark, df, "demo_view", "view", {"mwh": "Energy, MWh"})
+    assert spark.sql("SELECT sum(mwh) AS s FROM demo_view").first().s == 1.0
+    table = materialize(spark, df, "demo_table", "table", {"mwh": "Energy, MWh"})
+    assert table.schema["mwh"].metadata["comment"] == "Energy, MWh"
+    assert spark.sql("SELECT count(*) AS n FROM demo_table").first().n == 1

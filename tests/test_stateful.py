@@ -134,3 +134,26 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, sf001):
     known = jobs.grid_hourly_as_known_at(spark, sf001)
     assert "PushedFilters: [IsNotNull(ingested_at), LessThanOrEqual(ingested_at" in \
         known._jdf.queryExecution().executedPlan().toString()
+
+
+def test_refresh_all_outputs_restarts_and_full_refresh_agrees(spark, sf0001, scratch):
+    state = os.path.join(scratch, "refresh")
+    first = {(r.table_name, r.check_name): r.row_count
+             for r in jobs.refresh_all_outputs(spark, sf0001, state_dir=state).collect()}
+    # A second run on the same state folder lands nothing new and gives the same tables.
+    again = {(r.table_name, r.check_name): r.row_count
+             for r in jobs.refresh_all_outputs(spark, sf0001, state_dir=state).collect()}
+    assert first == again
+    store = TableStore(spark, state)
+    incremental = sorted(map(tuple, store.read("grid_hourly").collect()), key=str)
+    jobs.refresh_all_outputs(spark, sf0001, state_dir=state, full_refresh=True)
+    full = sorted(map(tuple, TableStore(spark, state).read("grid_hourly").collect()), key=str)
+    assert incremental == full
+    assert first[("raw_generation", None)] == T.generation(spark, sf0001).select("reading_id").distinct().count()
+
+
+def test_top_one_steps_reduce_before_the_shuffle(spark, sf001):
+    """A hot key (an id resent many times, a key with many revisions) must be
+    cut to one row per map task before it is shuffled."""
+    plan = jobs.latest_generation_revisions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") == 4 and "Partial" in plan
