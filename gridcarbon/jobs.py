@@ -25,7 +25,7 @@ from gridcarbon.plans.facility import (
     FACILITY_HOURLY_DESCRIPTIONS,
     facility_daily,
     facility_hourly,
-    facility_hourly_as_of,
+    attribute_facility_hours,
     owner_daily,
 )
 from gridcarbon.plans.grid import (
@@ -232,16 +232,16 @@ def grid_hourly_dated_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_hourly_dated(_landed_generation(spark, data_dir), T.factor_versions(spark, data_dir))
 
 
-def facility_hourly_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def facility_hourly_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facility hours attributed to the owner and region in force at each hour."""
-    return facility_hourly_as_of(
+    return attribute_facility_hours(
         latest_load(_staged_load(spark, data_dir)), _history(spark, data_dir), _grid(spark, data_dir)
     )
 
 
 def owner_daily_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily emissions per owner and region, guarded on complete grid matches."""
-    return owner_daily(facility_hourly_as_of_job(spark, data_dir))
+    return owner_daily(facility_hourly_as_of(spark, data_dir))
 
 
 def region_change_attribution_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,11 @@ def not_accepted(df: DataFrame, c: str, accepted: DataFrame, field: str) -> Data
     return orphans(df, c, accepted.select(field).distinct(), field)
 
 
+def accepted_values(df: DataFrame, c: str, values: Sequence) -> DataFrame:
+    """Rows whose non-NULL ``c`` is not in the fixed list ``values``."""
+    return df.where(F.col(c).isNotNull() & ~F.col(c).isin(list(values)))
+
+
 def outside_range(df: DataFrame, c: str, lo: float | None, hi: float | None,
                   inclusive: bool = True) -> DataFrame:
     """Rows whose non-NULL ``c`` lies outside the bounds."""

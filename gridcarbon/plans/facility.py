@@ -92,7 +92,7 @@ def facility_daily(hourly: DataFrame) -> DataFrame:
     )
 
 
-def facility_hourly_as_of(latest_load: DataFrame, history: DataFrame, grid: DataFrame) -> DataFrame:
+def attribute_facility_hours(latest_load: DataFrame, history: DataFrame, grid: DataFrame) -> DataFrame:
     """Each reading attributed to the facility version in force at its hour.
 
     The version join is an equi-join on facility_id with the validity

@@ -168,3 +168,68 @@ def test_one_pass_rebuild_equals_run_by_run_history(spark, data_root, folder):
     rebuilt = history_from_snapshots(stage_snapshots(T.facility_snapshots(spark, base)))
     folded = jobs.snapshot_facility_history(spark, base)
     assert sorted(map(tuple, rebuilt.collect()), key=str) == sorted(map(tuple, folded.collect()), key=str)
+
+
+def test_attribution_jobs_equal_python_recomputation(spark, odd):
+    history = [r.asDict() for r in jobs.snapshot_facility_history(spark, odd).collect()]
+    grid = {(r.region, r.hour_utc): r.production_co2_kg_per_mwh
+            for r in jobs.build_grid_hourly(spark, odd).collect()}
+    load = [r for r in jobs.latest_load_revisions(spark, odd).collect()]
+    by_fid: dict = {}
+    for v in history:
+        by_fid.setdefault(v["facility_id"], []).append(v)
+
+    def version_at(fid, t):
+        for v in by_fid.get(fid, []):
+            if t is not None and v["valid_from"] is not None and v["valid_from"] <= t and \
+                    (v["valid_to"] is None or t < v["valid_to"]):
+                return v
+        return None
+
+    expected = {}
+    for r in load:
+        v = version_at(r.facility_id, r.hour_utc)
+        region = v["region"] if v else None
+        owner = v["owner_name"] if v else None
+        inten = grid.get((region, r.hour_utc)) if region is not None and r.hour_utc is not None else None
+        co2 = r.load_mwh * inten if r.load_mwh is not None and inten is not None else None
+        expected[(r.facility_id, r.hour_utc)] = (region, owner, r.load_mwh, inten, co2)
+    got = {(r.facility_id, r.hour_utc): (r.region, r.owner_name, r.load_mwh, r.production_co2_kg_per_mwh,
+                                         r.estimated_production_proxy_co2_kg)
+           for r in jobs.facility_hourly_as_of(spark, odd).collect()}
+    assert got == expected
+
+    groups: dict = {}
+    for (fid, t), (region, owner, mwh, inten, co2) in expected.items():
+        key = (owner, region, t.date() if t else None)
+        g = groups.setdefault(key, {"f": set(), "n": 0, "m": 0, "load": [], "co2": []})
+        if fid is not None:
+            g["f"].add(fid)
+        g["n"] += 1
+        g["m"] += inten is not None
+        if mwh is not None:
+            g["load"].append(mwh)
+        if co2 is not None:
+            g["co2"].append(co2)
+    daily = {(r.owner_name, r.region, r.date_utc): r for r in jobs.owner_daily_emissions(spark, odd).collect()}
+    assert set(daily) == set(groups)
+    for key, g in groups.items():
+        r = daily[key]
+        assert (r.facilities, r.observed_hours) == (len(g["f"]), g["n"])
+        if g["m"] == g["n"] and g["co2"]:
+            assert r.estimated_co2_kg == pytest.approx(sum(g["co2"]), rel=1e-9)
+        elif g["m"] != g["n"]:
+            assert r.estimated_co2_kg is None
+
+    current = {v["facility_id"]: v["region"] for v in history if v["valid_to"] is None}
+    diff = {(r.facility_id, r.hour_utc): (r.current_region, r.as_of_region)
+            for r in jobs.region_change_attribution_diff(spark, odd).collect()}
+    want = {}
+    for r in load:
+        if r.facility_id is None or r.hour_utc is None:
+            continue
+        v = version_at(r.facility_id, r.hour_utc)
+        now, then = current.get(r.facility_id), (v["region"] if v else None)
+        if now != then:
+            want[(r.facility_id, r.hour_utc)] = (now, then)
+    assert diff == want

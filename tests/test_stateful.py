@@ -127,7 +127,7 @@ def test_stream_restarts_from_checkpoint_and_applies_late_corrections(spark, sf0
 
 def test_plans_stay_in_the_jvm_and_push_filters(spark, sf001):
     for df in (jobs._facility_daily(spark, sf001), jobs._windows(spark, sf001),
-               jobs.facility_hourly_as_of_job(spark, sf001)):
+               jobs.facility_hourly_as_of(spark, sf001)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert banned not in plan
