@@ -345,10 +345,8 @@ def backfill_grid_dates(spark: SparkSession, data_dir: str, first_date: str = BA
     store = TableStore.fresh(spark, "grid-hourly")
     landed = _landed_once(spark, data_dir)
     factors = T.emission_factors(spark, data_dir)
-    target = store.commit("grid_hourly", grid_hourly_from_landed(arrived_by(landed, cutoff), factors,
-                                                                 with_key=False))
-    rebuilt = R.backfill_dates(target, landed, factors, first_date, last_date)
-    return store.commit("grid_hourly", rebuilt.select(*GRID_VALUE_COLUMNS))
+    R.refresh_grid_incremental(store, arrived_by(landed, cutoff), factors)
+    return R.backfill_dates(store, landed, factors, first_date, last_date).select(*GRID_VALUE_COLUMNS)
 
 
 def replay_incremental_by_arrival_day(spark: SparkSession, data_dir: str, first_day: str = REPLAY_FIRST,
@@ -675,8 +673,9 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str, state_dir: str | Non
     raw_load = R.ingest_load(store, T.facility_load(spark, data_dir))
     history = R.snapshot_history(store, T.facility_snapshots(spark, data_dir))
     if full_refresh:
-        grid = store.commit("grid_hourly", describe(grid_hourly_from_landed(raw_gen, factors), GRID_DESCRIPTIONS),
-                            note="full refresh", high_water_of="ingested_at")
+        store.commit_dated("grid_hourly", describe(grid_hourly_from_landed(raw_gen, factors), GRID_DESCRIPTIONS),
+                           "hour_utc", note="full refresh", high_water_of="ingested_at", replace_all=True)
+        grid = store.read_dated("grid_hourly")
     else:
         grid = R.refresh_grid_incremental(store, raw_gen, factors)
     staged_load = stage_load(raw_load)

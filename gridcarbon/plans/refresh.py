@@ -116,40 +116,56 @@ def stored_mark(store: TableStore, table: str, target: DataFrame) -> str:
 def refresh_grid_incremental(store: TableStore, landed: DataFrame, factors: DataFrame,
                              table: str = "grid_hourly", broadcast: bool | None = None,
                              note: str | None = None) -> DataFrame:
-    """One incremental run of the grid fact.
+    """One incremental run of the grid fact, stored by UTC date.
 
-    The mark is the stored version's newest arrival (1900-01-01 when
-    empty). It was observed and logged when that version was written, so it
-    is fixed before this run writes anything and a restarted run reuses it.
+    The mark is the stored table's newest arrival (1900-01-01 when empty).
+    It was observed and logged when the table was last written, so it is
+    fixed before this run writes anything and a restarted run reuses it.
     Every region-hour with an arrival at or after the mark is recomputed
-    from all of its readings and replaces the stored row; other rows stay.
+    from all of its readings. The candidates are written first (a small
+    table whose write also yields the dates they touch); then only those
+    dates are read back, merged by key and written again. Other dates keep
+    their stored files.
     """
-    target = store.read(table)
-    if target is None:
+    if store.committed_version(table) is None:
         first = describe(grid_hourly_from_landed(landed, factors, broadcast=broadcast), GRID_DESCRIPTIONS)
-        return store.commit(table, first, mark=EMPTY_TARGET_MARK, note=note or "first build",
-                            high_water_of="ingested_at")
+        store.commit_dated(table, first, "hour_utc", note=note or "first build", mark=EMPTY_TARGET_MARK,
+                           high_water_of="ingested_at")
+        return store.read_dated(table)
+    target = store.read_dated(table)
     mark = stored_mark(store, table, target)
     candidates = grid_hours_since(landed, factors, mark, broadcast=broadcast)
     require_same_schema(target, candidates)
-    return store.commit(table, replace_keys(target, candidates, list(GRID_KEY)), mark=mark, note=note,
-                        high_water_of="ingested_at")
-
-
-def backfill_dates(target: DataFrame, landed: DataFrame, factors: DataFrame,
-                   first_date: str, last_date: str) -> DataFrame:
+    staging = f"{table}__candidates"
+    touched = store.commit_dated(staging, candidates, "hour_utc", note=note, mark=mark)
+    if not touched:
+        store.record_unchanged(table, note=note or f"no arrivals since {mark}")
+        return store.read_dated(table)
+    fresh = store.read_dated(staging, target.schema, dates=touched)
+    merged = replace_keys(store.read_dated(table, target.schema, dates=touched), fresh, list(GRID_KEY))
+    store.commit_dated(table, merged, "hour_utc", note=note, mark=mark, high_water_of="ingested_at")
+    return store.read_dated(table)
+
+
+def backfill_dates(store: TableStore, landed: DataFrame, factors: DataFrame,
+                   first_date: str, last_date: str, table: str = "grid_hourly") -> DataFrame:
     """Replace the dates in [first_date, last_date] with a full rebuild.
 
-    Rows of other dates (and rows with no date) are kept as stored; a stored
-    row in the range that the rebuild no longer produces disappears.
+    Only those dates are written; a stored date in the range that the
+    rebuild no longer produces is dropped; other dates (and rows with no
+    date) keep their stored files untouched. Rerunning gives the same table.
     """
-    lo, hi = F.lit(first_date).cast("date"), F.lit(last_date).cast("date")
-    in_range = utc_date("hour_utc").between(lo, hi)
-    kept = target.where(~F.coalesce(in_range, F.lit(False)))
-    # A reading can only affect its own hour's date, so the rebuild reads
-    # only readings stamped inside the range; the filter reaches the scan.
-    rebuilt = grid_hourly_from_landed(landed.where(in_range), factors)
-    return kept.unionByName(rebuilt.select(*target.columns))
+    lo, hi = _dt.date.fromisoformat(first_date), _dt.date.fromisoformat(last_date)
+    stored_in_range = [d for d in store.dated_paths(table)
+                       if d is not None and lo <= _dt.date.fromisoformat(d) <= hi]
+    in_range = utc_date("hour_utc").between(F.lit(first_date).cast("date"), F.lit(last_date).cast("date"))
+    # A reading only affects its own hour's date, so the rebuild reads only
+    # readings stamped inside the range; the filter reaches the scan.
+    target_schema = store.read_dated(table).schema
+    rebuilt = grid_hourly_from_landed(landed.where(in_range), factors).select(*target_schema.names)
+    store.commit_dated(table, rebuilt, "hour_utc", note=f"backfill {first_date}..{last_date}",
+                       drop_dates=stored_in_range)
+    return store.read_dated(table)
 
 
 def replay_by_arrival_day(store: TableStore, landed: DataFrame, factors: DataFrame,
@@ -188,7 +204,7 @@ def replay_by_arrival_day(store: TableStore, landed: DataFrame, factors: DataFra
             visible = source.where(F.col("ingested_at") < ntz(cutoff))
             refresh_grid_incremental(store, visible, factors, table, use_broadcast, note=label)
         day += _dt.timedelta(days=1)
-    return store.read(table)
+    return store.read_dated(table)
 
 
 def arrivals_since(landed: DataFrame, mark: str) -> DataFrame:

@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+# Partition column of dated tables (the UTC date of their time column).
+DATE_PARTITION = "part_date"
+
 COMMIT_SCHEMA = StructType(
     [
         StructField("table_name", StringType(), False),
@@ -32,6 +35,8 @@ COMMIT_SCHEMA = StructType(
         StructField("mark", StringType(), True),
         StructField("note", StringType(), True),
         StructField("high_water", StringType(), True),
+        StructField("dates", StringType(), True),
+        StructField("dropped", StringType(), True),
         StructField("recorded_at", StringType(), True),
     ]
 )
@@ -128,11 +133,14 @@ class TableStore:
 
     def _record(self, table: str, version: int, state: str, path: str | None = None,
                 mark: str | None = None, note: str | None = None,
-                high_water: str | None = None) -> None:
+                high_water: str | None = None, dates: list | None = None,
+                dropped: list | None = None) -> None:
         """Append one record. Each record is its own small file, written in
         full under a hidden name and then renamed, so readers never see a
         partial record."""
         values = (table, version, state, path, mark, note, high_water,
+                  None if dates is None else json.dumps(dates),
+                  None if dropped is None else json.dumps(dropped),
                   _dt.datetime.now(_dt.timezone.utc).isoformat())
         record = dict(zip(COMMIT_SCHEMA.names, values))
         if self._cache is None:
@@ -234,6 +242,79 @@ class TableStore:
         self._schemas[table] = df.schema
         return self.spark.read.schema(df.schema).parquet(path)
 
+    # ------------------------------------------------------------ dated tables
+    #
+    # A dated table is stored partitioned by a date derived from one of its
+    # columns. A write replaces only the dates present in the new rows (and
+    # drops the dates it is told to drop); every other date keeps its files
+    # from an earlier version. The log records, per write, the dates
+    # replaced and dropped, so a reader can pick the newest folder per date
+    # and prune to the dates it needs without listing or scanning data.
+
+    def next_version(self, table: str) -> int:
+        return max([e.version for e in self.entries(table)], default=0) + 1
+
+    def dated_paths(self, table: str, dates=None) -> dict:
+        """Current folder of every stored date (or of the given ``dates``)."""
+        current: dict = {}
+        committed = [e for e in self.entries(table) if e.state == "committed"]
+        for e in sorted(committed, key=lambda e: e.version):
+            for d in json.loads(e.dates or "[]"):
+                folder = d if d is not None else "__HIVE_DEFAULT_PARTITION__"
+                current[d] = os.path.join(e.path, f"{DATE_PARTITION}={folder}")
+            for d in json.loads(e.dropped or "[]"):
+                current.pop(d, None)
+        if dates is not None:
+            wanted = set(dates)
+            current = {d: p for d, p in current.items() if d in wanted}
+        return current
+
+    def read_dated(self, table: str, schema: StructType | None = None, dates=None) -> DataFrame | None:
+        """The table as of its newest writes, optionally only some dates."""
+        if self.committed_version(table) is None:
+            return None
+        schema = schema or self._schemas.get(table)
+        paths = list(self.dated_paths(table, dates).values())
+        if not paths:
+            if schema is None:
+                raise ValueError(f"no stored dates and no schema for {table}")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
+
+    def commit_dated(self, table: str, df: DataFrame, date_of: str, note: str | None = None,
+                     mark: str | None = None, high_water_of: str | None = None,
+                     drop_dates=(), replace_all: bool = False) -> list:
+        """Write ``df`` partitioned by the date of ``date_of``, replacing the
+        dates it holds. Dates in ``drop_dates`` that it does not hold are
+        dropped; with ``replace_all`` every stored date it does not hold is.
+        Returns the dates written, observed during the write.
+        """
+        version = self.next_version(table)
+        path = self.version_path(table, version)
+        dated = df.withColumn(DATE_PARTITION, F.to_date(F.col(date_of)))
+        observation = Observation(f"dated_{uuid.uuid4().hex[:8]}")
+        metrics = [F.collect_set(DATE_PARTITION).alias("dates"),
+                   F.count_if(F.col(DATE_PARTITION).isNull()).alias("undated")]
+        if high_water_of is not None:
+            metrics.append(F.max(F.col(high_water_of)).alias("m"))
+        dated.observe(observation, *metrics).write.mode("overwrite").partitionBy(DATE_PARTITION).parquet(path)
+        got = observation.get
+        written = sorted(d.isoformat() for d in (got.get("dates") or []))
+        if got.get("undated"):
+            written.append(None)
+        high_water = None
+        if high_water_of is not None:
+            value = got.get("m")
+            high_water = value.isoformat(sep=" ") if value is not None else ""
+        known = set(self.dated_paths(table)) if replace_all else set(drop_dates)
+        dropped = sorted((d for d in known if d not in set(written)), key=lambda d: (d is None, d or ""))
+        self._record(table, version, "committed", path, mark, note, high_water, written, dropped)
+        self._schemas[table] = df.schema
+        return written
+
     def record_unchanged(self, table: str, note: str) -> None:
         """Log a run that left ``table`` as it was: the current version stands."""
         version = self.committed_version(table)

@@ -145,9 +145,9 @@ def test_refresh_all_outputs_restarts_and_full_refresh_agrees(spark, sf0001, scr
              for r in jobs.refresh_all_outputs(spark, sf0001, state_dir=state).collect()}
     assert first == again
     store = TableStore(spark, state)
-    incremental = sorted(map(tuple, store.read("grid_hourly").collect()), key=str)
+    incremental = sorted(map(tuple, store.read_dated("grid_hourly").collect()), key=str)
     jobs.refresh_all_outputs(spark, sf0001, state_dir=state, full_refresh=True)
-    full = sorted(map(tuple, TableStore(spark, state).read("grid_hourly").collect()), key=str)
+    full = sorted(map(tuple, TableStore(spark, state).read_dated("grid_hourly").collect()), key=str)
     assert incremental == full
     assert first[("raw_generation", None)] == T.generation(spark, sf0001).select("reading_id").distinct().count()
 
