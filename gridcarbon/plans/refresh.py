@@ -104,12 +104,13 @@ def current_dimension(history: DataFrame) -> DataFrame:
     return current_versions(history)
 
 
-def stored_mark(store: TableStore, table: str, target: DataFrame) -> str:
-    """The target's newest arrival: read from the log when it was observed
-    at write time, else computed; 1900-01-01 for an empty target."""
+def stored_mark(store: TableStore, table: str) -> str:
+    """The stored table's newest arrival: read from the log when it was
+    observed at write time, else computed from the table; 1900-01-01 when
+    the table is empty."""
     observed = store.high_water(table)
     if observed is None:
-        return high_water_mark(target)
+        return high_water_mark(store.read_dated(table))
     return observed or EMPTY_TARGET_MARK
 
 
@@ -132,17 +133,17 @@ def refresh_grid_incremental(store: TableStore, landed: DataFrame, factors: Data
         store.commit_dated(table, first, "hour_utc", note=note or "first build", mark=EMPTY_TARGET_MARK,
                            high_water_of="ingested_at")
         return store.read_dated(table)
-    target = store.read_dated(table)
-    mark = stored_mark(store, table, target)
+    schema = store.schema_of(table)
+    mark = stored_mark(store, table)
     candidates = grid_hours_since(landed, factors, mark, broadcast=broadcast)
-    require_same_schema(target, candidates)
+    require_same_schema(store.spark.createDataFrame([], schema), candidates)
     staging = f"{table}__candidates"
     touched = store.commit_dated(staging, candidates, "hour_utc", note=note, mark=mark)
     if not touched:
         store.record_unchanged(table, note=note or f"no arrivals since {mark}")
         return store.read_dated(table)
-    fresh = store.read_dated(staging, target.schema, dates=touched)
-    merged = replace_keys(store.read_dated(table, target.schema, dates=touched), fresh, list(GRID_KEY))
+    fresh = store.read_dated(staging, schema, dates=touched)
+    merged = replace_keys(store.read_dated(table, schema, dates=touched), fresh, list(GRID_KEY))
     store.commit_dated(table, merged, "hour_utc", note=note, mark=mark, high_water_of="ingested_at")
     return store.read_dated(table)
 

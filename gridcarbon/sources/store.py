@@ -284,6 +284,15 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def schema_of(self, table: str) -> StructType | None:
+        """Schema of a stored dated table without listing all its dates."""
+        if table not in self._schemas:
+            paths = list(self.dated_paths(table).values())
+            if not paths:
+                return None
+            self._schemas[table] = self.spark.read.parquet(paths[0]).schema
+        return self._schemas[table]
+
     def commit_dated(self, table: str, df: DataFrame, date_of: str, note: str | None = None,
                      mark: str | None = None, high_water_of: str | None = None,
                      drop_dates=(), replace_all: bool = False) -> list:
