@@ -62,6 +62,7 @@ CALENDAR_START, CALENDAR_END = "2026-01-01", "2026-03-31"
 BACKFILL_FIRST, BACKFILL_LAST = "2026-01-10", "2026-01-20"
 REPLAY_FIRST, REPLAY_LAST = "2026-01-01", "2026-05-31"
 HOT_REGION, LOOKUP_DATE = "VELMAR", "2026-01-01"
+HOT_FACILITY = "F0000000"
 TIMELINE_FACILITY = "F0000002"
 PREVIEW_ROWS = 20
 EXPECTED_FUELS = 6
@@ -592,6 +593,14 @@ def grid_hour_lookup(spark: SparkSession, data_dir: str, region: str = HOT_REGIO
     return grid.where((F.col("region") == F.lit(region)) & (utc_date("hour_utc") == day))
 
 
+def facility_hour_lookup(spark: SparkSession, data_dir: str, facility_id: str = HOT_FACILITY,
+                         date: str = LOOKUP_DATE) -> DataFrame:
+    """Facility hourly fact rows of one facility for one UTC day."""
+    hourly = _facility_hourly(spark, data_dir).drop("facility_hour_id")
+    return hourly.where((F.col("facility_id") == F.lit(facility_id))
+                        & (utc_date("hour_utc") == F.lit(date).cast("date")))
+
+
 def row_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the raw tables and the main outputs."""
     grid = write_once(spark, _grid(spark, data_dir), "grid")

@@ -441,3 +441,9 @@ SELECT region, max(ingested_at) AS newest_ingested_at,
        max(ingested_at) < (SELECT m FROM overall) - INTERVAL 48 HOUR AS stale
 FROM staged_generation WHERE region IS NOT NULL
 GROUP BY region HAVING max(ingested_at) IS NOT NULL"""
+
+FACILITY_HOUR_LOOKUP_SQL = _with(*_FAC) + """
+SELECT facility_id, region, hour_utc, load_mwh, production_co2_kg_per_mwh, carbon_free_share,
+       estimated_production_proxy_co2_kg
+FROM facility_hourly
+WHERE facility_id = 'F0000000' AND CAST(hour_utc AS DATE) = DATE '2026-01-01'"""

@@ -47,6 +47,7 @@ CASES = [
     ("row_count_summary", jobs.row_count_summary, S.ROW_COUNT_SUMMARY_SQL),
     ("table_profile", jobs.table_profile, S.TABLE_PROFILE_SQL),
     ("grid_hour_lookup", jobs.grid_hour_lookup, S.GRID_HOUR_LOOKUP_SQL),
+    ("facility_hour_lookup", jobs.facility_hour_lookup, S.FACILITY_HOUR_LOOKUP_SQL),
     ("export_facility_daily_csv", jobs.export_facility_daily_csv, S.FACILITY_DAILY_SQL),
     ("latest_generation_revisions", jobs.latest_generation_revisions, S.LATEST_GENERATION_REVISIONS_SQL),
     ("latest_load_revisions", jobs.latest_load_revisions, S.LATEST_LOAD_REVISIONS_SQL),
