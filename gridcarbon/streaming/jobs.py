@@ -165,13 +165,9 @@ def stream_latest_load(spark: SparkSession, data_dir: str, state_dir: str | None
     return store.read("latest_load")
 
 
-# Both feeds travel in one stream so that one writer maintains the tables.
-_UNIFIED = [
-    "kind", "reading_id", "entity", "hour_utc", "fuel_type", "value", "ingested_at",
-]
-
-
 def _unified_feeds(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Both feeds in one stream (kind, reading_id, entity, hour_utc,
+    fuel_type, value, ingested_at), so that one writer keeps the tables."""
     gen = read_feed(spark, data_dir, GENERATION_FILES, GENERATION, max_files_per_trigger).select(
         F.lit("generation").alias("kind"), "reading_id", F.col("region").alias("entity"), "hour_utc",
         "fuel_type", F.col("generation_mwh").alias("value"), "ingested_at")
