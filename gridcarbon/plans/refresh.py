@@ -20,6 +20,8 @@ from gridcarbon.operators.history import current_versions, scd2_apply, upsert_ne
 from gridcarbon.operators.lookup import fits_broadcast
 from gridcarbon.operators.revisions import (
     EMPTY_TARGET_MARK,
+    keys_touched_since,
+    restrict_to_keys,
     append_new,
     high_water_mark,
     reject_stale_batch,
@@ -27,8 +29,21 @@ from gridcarbon.operators.revisions import (
     require_same_schema,
     since_high_water,
 )
-from gridcarbon.plans.grid import GRID_DESCRIPTIONS, GRID_KEY, grid_hourly_from_landed, grid_hours_since
-from gridcarbon.plans.staging import GENERATION_TIE_BREAK, LOAD_TIE_BREAK, stage_facilities
+from gridcarbon.plans.grid import (
+    GRID_DESCRIPTIONS,
+    GRID_KEY,
+    attach_factors,
+    grid_hourly_from_landed,
+    grid_intensity,
+    grid_totals,
+)
+from gridcarbon.plans.staging import (
+    GENERATION_TIE_BREAK,
+    LOAD_TIE_BREAK,
+    latest_generation,
+    stage_facilities,
+    stage_generation,
+)
 from gridcarbon.sources.store import TableStore, describe
 
 
@@ -123,10 +138,8 @@ def refresh_grid_incremental(store: TableStore, landed: DataFrame, factors: Data
     It was observed and logged when the table was last written, so it is
     fixed before this run writes anything and a restarted run reuses it.
     Every region-hour with an arrival at or after the mark is recomputed
-    from all of its readings. The candidates are written first (a small
-    table whose write also yields the dates they touch); then only those
-    dates are read back, merged by key and written again. Other dates keep
-    their stored files.
+    from all of its readings and replaces its stored row. Only the dates of
+    those hours are read and written again; other dates keep their files.
     """
     if store.committed_version(table) is None:
         first = describe(grid_hourly_from_landed(landed, factors, broadcast=broadcast), GRID_DESCRIPTIONS)
@@ -135,16 +148,21 @@ def refresh_grid_incremental(store: TableStore, landed: DataFrame, factors: Data
         return store.read_dated(table)
     schema = store.schema_of(table)
     mark = stored_mark(store, table)
-    candidates = grid_hours_since(landed, factors, mark, broadcast=broadcast)
-    require_same_schema(store.spark.createDataFrame([], schema), candidates)
-    staging = f"{table}__candidates"
-    touched = store.commit_dated(staging, candidates, "hour_utc", note=note, mark=mark)
-    if not touched:
+    staged = stage_generation(landed)
+    touched = keys_touched_since(staged, list(GRID_KEY), mark)
+    # The dates of the touched hours: one small distinct over the arrivals
+    # since the mark, bounded by the number of days in the table.
+    dates = [None if r["d"] is None else r["d"].isoformat()
+             for r in touched.select(utc_date("hour_utc").alias("d")).distinct().collect()]
+    if not dates:
         store.record_unchanged(table, note=note or f"no arrivals since {mark}")
         return store.read_dated(table)
-    fresh = store.read_dated(staging, schema, dates=touched)
-    merged = replace_keys(store.read_dated(table, schema, dates=touched), fresh, list(GRID_KEY))
-    store.commit_dated(table, merged, "hour_utc", note=note, mark=mark, high_water_of="ingested_at")
+    latest = latest_generation(restrict_to_keys(staged, touched, list(GRID_KEY)))
+    candidates = grid_intensity(grid_totals(attach_factors(latest, factors, broadcast)))
+    require_same_schema(store.spark.createDataFrame([], schema), candidates)
+    merged = replace_keys(store.read_dated(table, schema, dates=dates), candidates, list(GRID_KEY))
+    store.commit_dated(table, merged, "hour_utc", note=note, mark=mark, high_water_of="ingested_at",
+                       drop_dates=dates)
     return store.read_dated(table)
 
 
