@@ -254,3 +254,16 @@ def test_materialize_publishes_a_view_and_a_table(spark):
     table = materialize(spark, df, "demo_table", "table", {"mwh": "Energy, MWh"})
     assert table.schema["mwh"].metadata["comment"] == "Energy, MWh"
     assert spark.sql("SELECT count(*) AS n FROM demo_table").first().n == 1
+
+
+def test_overlap_check_finds_every_overlapping_pair(spark):
+    from gridcarbon.plans.checks import overlapping_versions
+
+    # A deliberately broken history, made up for the test.
+    rows = [("F1", h(0), h(10)), ("F1", h(5), None),                      # overlap
+            ("F2", h(0), h(5)), ("F2", h(5), h(10)),                      # abutting
+            ("F3", h(0), None), ("F3", h(2), h(3)), ("F3", h(4), None),   # nested and open
+            ("F4", h(0), h(4)), ("F4", h(2), h(2))]                       # empty interval
+    hist = spark.createDataFrame(rows, "facility_id string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    got = {tuple(r) for r in overlapping_versions(hist).collect()}
+    assert got == {("F1", h(0), h(5)), ("F3", h(0), h(2)), ("F3", h(0), h(4))}
