@@ -50,9 +50,10 @@ def upsert_newer(target: DataFrame, batch: DataFrame, key: str = "facility_id",
 HISTORY_COLUMNS = ("scd_id", "valid_from", "valid_to")
 
 
-def scd2_apply(history: DataFrame | None, snapshot: DataFrame, as_of, key: str = "facility_id",
-               updated_at: str = "updated_at", invalidate_deleted: bool = True) -> DataFrame:
-    """Fold one full snapshot of the source, observed at ``as_of``, into history.
+def scd2_step(closed: DataFrame | None, open_versions: DataFrame | None, snapshot: DataFrame, as_of,
+              key: str = "facility_id", updated_at: str = "updated_at",
+              invalidate_deleted: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Fold one full snapshot of the source, observed at ``as_of``.
 
     * a key seen for the first time opens a version at its ``updated_at``;
     * a strictly newer ``updated_at`` closes the open version at that time
@@ -62,25 +63,32 @@ def scd2_apply(history: DataFrame | None, snapshot: DataFrame, as_of, key: str =
     * a key that returns opens at the later of its ``updated_at`` and the end
       of its last version, so intervals never overlap.
 
-    ``snapshot`` must hold one row per key with the source's columns;
-    ``as_of`` is a column or literal of the snapshot time. The result has the
-    source columns plus ``scd_id``, ``valid_from`` and ``valid_to`` (NULL
-    while open). One shuffle on the key joins open versions to the snapshot.
+    ``snapshot`` holds one row per key with the source's columns. Closed
+    versions never change, so they are only read (for the end of each
+    key's last version). Returns the versions this run closes and the open
+    versions after it; one shuffle on the key joins open versions to the
+    snapshot.
     """
     src_cols = [c for c in snapshot.columns]
     as_of_col = as_of if not isinstance(as_of, str) else F.lit(as_of).cast("timestamp_ntz")
     s = snapshot.select(*[F.col(c).alias("s_" + c) for c in src_cols])
-    if history is None:
+    if open_versions is None and closed is None:
         opened = s.select(*[F.col("s_" + c).alias(c) for c in src_cols],
-                          F.col("s_" + updated_at).alias("valid_from"))
-        return _finish(opened.withColumn("valid_to", F.lit(None).cast("timestamp_ntz")), key, src_cols)
+                          F.col("s_" + updated_at).alias("valid_from"),
+                          F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+        opened = _finish(opened, key, src_cols)
+        return opened.where(F.lit(False)), opened
 
     hist_cols = src_cols + ["valid_from", "valid_to"]
-    open_v = history.where(F.col("valid_to").isNull())
-    closed = history.where(F.col("valid_to").isNotNull()).select(*hist_cols)
+    empty = snapshot.sparkSession.createDataFrame([], _finish(
+        s.select(*[F.col("s_" + c).alias(c) for c in src_cols],
+                 F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+                 F.lit(None).cast("timestamp_ntz").alias("valid_to")), key, src_cols).schema)
+    closed = empty if closed is None else closed
+    open_versions = empty if open_versions is None else open_versions
     last_end = closed.groupBy(key).agg(F.max("valid_to").alias("l_last_end")) \
         .withColumnRenamed(key, "l_" + key)
-    o = open_v.select(*[F.col(c).alias("o_" + c) for c in hist_cols])
+    o = open_versions.select(*[F.col(c).alias("o_" + c) for c in hist_cols])
 
     j = (
         s.join(o, on=F.col("s_" + key) == F.col("o_" + key), how="full_outer")
@@ -108,12 +116,27 @@ def scd2_apply(history: DataFrame | None, snapshot: DataFrame, as_of, key: str =
                  new_from.alias("valid_from"),
                  F.lit(None).cast("timestamp_ntz").alias("valid_to")),
     )
-    touched = (
-        j.select(F.explode(F.array(old_row, new_row)).alias("v"))
-        .where(F.col("v").isNotNull())
-        .select("v.*")
+    touched = _finish(
+        j.select(F.explode(F.array(old_row, new_row)).alias("v")).where(F.col("v").isNotNull()).select("v.*"),
+        key, src_cols,
     )
-    return _finish(closed.unionByName(touched), key, src_cols)
+    return touched.where(F.col("valid_to").isNotNull()), touched.where(F.col("valid_to").isNull())
+
+
+def scd2_apply(history: DataFrame | None, snapshot: DataFrame, as_of, key: str = "facility_id",
+               updated_at: str = "updated_at", invalidate_deleted: bool = True) -> DataFrame:
+    """The whole history after folding one snapshot in (see ``scd2_step``).
+
+    Columns: ``scd_id``, the source columns, ``valid_from`` and ``valid_to``
+    (NULL while open).
+    """
+    if history is None:
+        return scd2_step(None, None, snapshot, as_of, key, updated_at, invalidate_deleted)[1]
+    closed = history.where(F.col("valid_to").isNotNull())
+    open_versions = history.where(F.col("valid_to").isNull())
+    newly_closed, now_open = scd2_step(closed, open_versions, snapshot, as_of, key, updated_at,
+                                       invalidate_deleted)
+    return closed.unionByName(newly_closed).unionByName(now_open)
 
 
 def _finish(df: DataFrame, key: str, src_cols: list[str]) -> DataFrame:

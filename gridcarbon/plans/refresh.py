@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcarbon.functions.columns import ntz, utc_date
-from gridcarbon.operators.history import current_versions, scd2_apply, upsert_newer
+from gridcarbon.operators.history import current_versions, scd2_step, upsert_newer
 from gridcarbon.operators.lookup import fits_broadcast
 from gridcarbon.operators.revisions import (
     EMPTY_TARGET_MARK,
@@ -97,22 +97,39 @@ def stage_snapshots(snapshots: DataFrame) -> DataFrame:
 def snapshot_history(store: TableStore, snapshots: DataFrame, table: str = "facility_history") -> DataFrame:
     """Fold every snapshot run, in ``snapshot_at`` order, into the history.
 
-    Each run is one ``scd2_apply`` and one committed version; a run at or
-    before the last one already applied is skipped, so a restart resumes.
+    Closed versions never change, so each run appends the versions it
+    closes as one more part of ``<table>_closed`` and replaces only the
+    open versions, ``<table>_open``. The closed part is written first and
+    the open version, written second, marks the run done: a run restarted
+    after a stop recomputes from the same inputs and skips the part it
+    already wrote. Runs already applied are skipped.
     """
+    closed_t, open_t = f"{table}_closed", f"{table}_open"
     runs = [r["snapshot_at"] for r in
             snapshots.select("snapshot_at").where(F.col("snapshot_at").isNotNull())
             .distinct().orderBy("snapshot_at").collect()]
-    done = [e.mark for e in store.entries(table) if e.state == "committed"]
+    done = [e.mark for e in store.entries(open_t) if e.state == "committed"]
     last_done = max(done) if done else None
     for run_at in runs:
         stamp = run_at.isoformat(sep=" ")
         if last_done is not None and stamp <= last_done:
             continue
-        history = store.read(table)
         snap = stage_snapshot(snapshots.where(F.col("snapshot_at") == ntz(stamp)).drop("snapshot_at"))
-        store.commit(table, scd2_apply(history, snap, ntz(stamp)), mark=stamp)
-    return store.read(table)
+        open_versions = store.read(open_t)
+        closed = (store.read_parts_except(closed_t, note=stamp, schema=open_versions.schema)
+                  if open_versions is not None else None)
+        newly_closed, now_open = scd2_step(closed, open_versions, snap, ntz(stamp))
+        if not store.has_note(closed_t, stamp):
+            store.commit_part(closed_t, newly_closed, note=stamp)
+        store.commit(open_t, now_open, mark=stamp, note=stamp)
+    return read_history(store, table)
+
+
+def read_history(store: TableStore, table: str = "facility_history") -> DataFrame:
+    """Every stored version: the closed parts and the current open versions."""
+    open_versions = store.read(f"{table}_open")
+    closed = store.read_parts_except(f"{table}_closed", note=None, schema=open_versions.schema)
+    return closed.unionByName(open_versions)
 
 
 def current_dimension(history: DataFrame) -> DataFrame:

@@ -354,6 +354,16 @@ class TableStore:
             rows = [e for e in rows if e.note == note]
         return [e.path for e in rows]
 
+    def read_parts_except(self, table: str, note: str | None, schema: StructType | None = None) -> DataFrame | None:
+        """All committed parts of an append-only table except the one
+        written under ``note``; None before the first part."""
+        paths = [e.path for e in self.entries(table) if e.state == "committed" and e.note != note]
+        schema = schema or self._schemas.get(table)
+        if not paths:
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
+
     def read_parts(self, table: str, schema: StructType, note: str | None = None) -> DataFrame:
         """All committed parts of an append-only table (or the part of ``note``)."""
         paths = self.part_paths(table, note)

@@ -85,8 +85,14 @@ def land_new_ids(store: TableStore, table: str, batch: DataFrame, tie_break, tag
     """
     if not store.has_note(table, tag):
         fresh = first_arrival(batch, "reading_id", "ingested_at", tie_break)
-        stored = store.read_parts(table, batch.schema)
-        new_rows = fresh.join(stored.select("reading_id"), on="reading_id", how="left_anti")
+        # Ids of this batch that are already stored: the stored id column is
+        # semi-joined with the batch's ids, the small side, so the stored
+        # ids are scanned (one column) but not shuffled once AQE broadcasts
+        # the batch side; the batch then drops those ids.
+        batch_ids = fresh.select("reading_id")
+        seen = store.read_parts(table, batch.schema).select("reading_id").join(
+            batch_ids, on="reading_id", how="left_semi")
+        new_rows = fresh.join(seen, on="reading_id", how="left_anti")
         store.commit_part(table, new_rows, note=tag)
     return store.read_parts(table, batch.schema, note=tag)
 
