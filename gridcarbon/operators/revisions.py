@@ -54,10 +54,6 @@ def latest_revision(df: DataFrame, keys: Sequence[str], ingested: str = "ingeste
     return top_one_per_key(df, keys, order)
 
 
-def newest_arrival(df: DataFrame, ts: str = "ingested_at") -> Column:
-    return F.max(F.col(ts))
-
-
 def scalar_max(df: DataFrame, c: str):
     """Greatest value of one column, computed on the executors."""
     return df.agg(F.max(F.col(c)).alias("m")).first()["m"]

@@ -27,7 +27,6 @@ from gridcarbon.operators.revisions import (
     reject_stale_batch,
     replace_keys,
     require_same_schema,
-    since_high_water,
 )
 from gridcarbon.plans.grid import (
     GRID_DESCRIPTIONS,
@@ -241,7 +240,3 @@ def replay_by_arrival_day(store: TableStore, landed: DataFrame, factors: DataFra
             refresh_grid_incremental(store, visible, factors, table, use_broadcast, note=label)
         day += _dt.timedelta(days=1)
     return store.read_dated(table)
-
-
-def arrivals_since(landed: DataFrame, mark: str) -> DataFrame:
-    return since_high_water(landed, mark)
