@@ -157,3 +157,12 @@ def test_top_one_steps_reduce_before_the_shuffle(spark, sf001):
     cut to one row per map task before it is shuffled."""
     plan = jobs.latest_generation_revisions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("WindowGroupLimit") == 4 and "Partial" in plan
+
+
+def test_failing_checks_block_the_marts_when_asked(spark, sf0001, scratch):
+    out = jobs.refresh_all_outputs(spark, sf0001, state_dir=os.path.join(scratch, "gated"),
+                                   block_on_failure=True).collect()
+    published = {r.table_name for r in out if r.check_name is None}
+    failures = sum(r.row_count for r in out if r.check_name is not None)
+    assert failures > 0
+    assert "grid_hourly" in published and "facility_daily" not in published and "cleaner_windows" not in published
