@@ -267,3 +267,28 @@ def test_overlap_check_finds_every_overlapping_pair(spark):
     hist = spark.createDataFrame(rows, "facility_id string, valid_from timestamp_ntz, valid_to timestamp_ntz")
     got = {tuple(r) for r in overlapping_versions(hist).collect()}
     assert got == {("F1", h(0), h(5)), ("F3", h(0), h(2)), ("F3", h(0), h(4))}
+
+
+def test_returning_facility_with_old_stamp_reopens_without_overlap(spark):
+    from gridcarbon.operators.history import history_from_snapshots
+
+    runs = [
+        (h(10), "F1", "n", "PJM", "A", h(0)),
+        # F1 missing at h(20): its version closes at h(20).
+        (h(30), "F1", "n", "PJM", "B", h(5)),    # returns with a stamp older than h(20)
+        (h(40), "F1", "n", "PJM", "C", h(15)),   # newer than h(5) but before the reopen: no change
+        (h(50), "F1", "n", "PJM", "D", h(45)),   # really newer: new version at h(45)
+    ]
+    runs += [(t, "F2", "m", "PJM", "X", h(0)) for t in (h(10), h(20), h(30), h(40), h(50))]
+    schema = "snapshot_at timestamp_ntz, " + SNAP
+    snaps = spark.createDataFrame(runs, schema)
+    hist = None
+    for t in (h(10), h(20), h(30), h(40), h(50)):
+        snap = snaps.where(F.col("snapshot_at") == F.lit(t).cast("timestamp_ntz")).drop("snapshot_at")
+        hist = scd2_apply(hist, snap, F.lit(t).cast("timestamp_ntz"))
+    folded = sorted((r.facility_id, r.valid_from, r.valid_to, r.owner_name) for r in hist.collect())
+    assert [row for row in folded if row[0] == "F1"] == [
+        ("F1", h(0), h(20), "A"), ("F1", h(20), h(45), "B"), ("F1", h(45), None, "D")]
+    rebuilt = sorted((r.facility_id, r.valid_from, r.valid_to, r.owner_name)
+                     for r in history_from_snapshots(snaps).collect())
+    assert rebuilt == folded
