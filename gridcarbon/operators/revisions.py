@@ -139,6 +139,12 @@ def replace_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
     return kept.unionByName(batch.select(*target.columns))
 
 
+def drop_keys(df: DataFrame, keys_df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key (NULL-safe) is not in ``keys_df``."""
+    renamed, cond = _null_safe_key_match(keys)
+    return df.join(keys_df.select(*renamed), on=cond, how="left_anti")
+
+
 def require_same_schema(target: DataFrame, batch: DataFrame) -> None:
     """Fail when column names or types differ; nullability is ignored."""
     left = [(f.name, f.dataType.simpleString()) for f in target.schema.fields]

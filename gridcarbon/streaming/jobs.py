@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcarbon.functions.columns import utc_date
-from gridcarbon.operators.revisions import first_arrival, replace_keys, restrict_to_keys
+from gridcarbon.operators.revisions import drop_keys, first_arrival, replace_keys, restrict_to_keys
+from gridcarbon.plans.cleaner import cleaner_windows
 from gridcarbon.plans.facility import facility_daily, facility_hourly
 from gridcarbon.plans.grid import attach_factors, grid_intensity, grid_totals
 from gridcarbon.plans.staging import (
@@ -265,3 +266,34 @@ def stream_freshness_alerts(spark: SparkSession, data_dir: str, state_dir: str |
         newest.where(F.col("region").isNotNull() & F.col("newest_ingested_at").isNotNull())
         .select("region", "newest_ingested_at", (F.col("newest_ingested_at") < limit).alias("stale"))
     )
+
+
+def stream_cleaner_windows(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                           max_files_per_trigger: int | None = None, hours: int = 3) -> DataFrame:
+    """Keep the cleanest-window table current from the generation stream.
+
+    Each micro-batch updates the grid hours it touches, then recomputes the
+    windows of exactly the region-days those hours fall on; a touched day
+    that no longer has a complete window loses its row.
+    """
+    store = _new_store(spark, "stream-windows", state_dir)
+    factors = T.emission_factors(spark, data_dir)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tag = f"batch {batch_id}"
+        new_rows = land_new_ids(store, "raw_generation", batch, GENERATION_TIE_BREAK, tag)
+        touched = _update_grid(store, factors, new_rows, tag)
+        if store.has_note("cleaner_windows", tag):
+            return
+        days = touched.select("region", utc_date("hour_utc").alias("date_utc")).distinct()
+        dated = store.read("grid_hourly").withColumn("date_utc", utc_date("hour_utc"))
+        affected = restrict_to_keys(dated, days, ["region", "date_utc"]).drop("date_utc")
+        windows = cleaner_windows(affected, hours=hours)
+        target = store.read("cleaner_windows")
+        if target is not None:
+            windows = drop_keys(target, days, ["region", "date_utc"]).unionByName(windows)
+        store.commit("cleaner_windows", windows, note=tag)
+
+    run_until_caught_up(read_feed(spark, data_dir, GENERATION_FILES, GENERATION, max_files_per_trigger), handle,
+                        os.path.join(store.root, "_checkpoint"), f"windows_{os.path.basename(store.root)}")
+    return store.read("cleaner_windows")

@@ -65,6 +65,7 @@ CASES = [
     ("stream_latest_load", stream_jobs.stream_latest_load, S.LATEST_LOAD_REVISIONS_SQL),
     ("stream_facility_daily", stream_jobs.stream_facility_daily, S.FACILITY_DAILY_SQL),
     ("stream_freshness_alerts", stream_jobs.stream_freshness_alerts, S.STREAM_FRESHNESS_SQL),
+    ("stream_cleaner_windows", stream_jobs.stream_cleaner_windows, S.CLEANER_WINDOWS_SQL),
 ]
 
 ORDERED = {"emissions_report", "window_report", "preview_grid_hours"}

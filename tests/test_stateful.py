@@ -166,3 +166,20 @@ def test_failing_checks_block_the_marts_when_asked(spark, sf0001, scratch):
     failures = sum(r.row_count for r in out if r.check_name is not None)
     assert failures > 0
     assert "grid_hourly" in published and "facility_daily" not in published and "cleaner_windows" not in published
+
+
+def test_streamed_windows_over_several_batches_equal_the_batch_build(spark, sf0001, scratch):
+    from gridcarbon.plans.cleaner import cleaner_windows
+
+    feed = os.path.join(scratch, "landing")
+    os.makedirs(feed)
+    pq.write_table(pq.read_table(os.path.join(sf0001, "emission_factors.parquet")),
+                   os.path.join(feed, "emission_factors.parquet"))
+    files = _split_feed(os.path.join(sf0001, "generation.parquet"), feed, "generation",
+                        ["2026-02-01", "2026-03-01"])
+    got = S.stream_cleaner_windows(spark, feed, max_files_per_trigger=1)
+    grid = grid_hourly_from_landed(land_generation(spark.read.schema(GENERATION).parquet(*files)),
+                                   T.emission_factors(spark, feed))
+    from compare import diff_rows
+    problems = diff_rows([tuple(r) for r in got.collect()], [tuple(r) for r in cleaner_windows(grid).collect()])
+    assert not problems, problems
