@@ -103,7 +103,7 @@ class LanguageModel:
         longest, states = (int(lengths[0]) if len(lengths) else 0), len(self.languages)
         starts = np.concatenate([[0], np.cumsum(lengths)])[:-1]
         words = np.concatenate([rows[i] for i in order]) if longest else np.zeros((0, states + 1))
-        came_from = np.zeros((len(words), states), np.int8)
+        came_from = np.zeros((len(words), states), np.int16)
         best = np.zeros((len(rows), states))
         running = np.searchsorted(-lengths, -np.arange(1, longest + 1), "right")
         for step, number in enumerate(running):
@@ -113,7 +113,7 @@ class LanguageModel:
             stay = now >= jump[:, None]
             came_from[at] = np.where(stay, np.arange(states), top[:, None])
             best[:number] = np.where(stay, now, jump[:, None]) + words[at, :-1]
-        path = np.zeros(len(words), np.int8)
+        path = np.zeros(len(words), np.int16)
         state = best.argmax(axis=1)
         for step in range(longest - 1, -1, -1):
             number = running[step]
@@ -128,8 +128,10 @@ class LanguageModel:
     def identify(self, texts) -> list[tuple[str, float, list[dict]]]:
         """(language, its share of the letters, spans in words) per text."""
         out = []
+        if not self.languages:
+            return [(UNKNOWN, 0.0, []) for _ in texts]
         for labels, letters, has_letters in zip(*self.label(list(texts))):
-            if not has_letters or not self.languages:
+            if not has_letters:
                 out.append((UNKNOWN, 0.0, []))
                 continue
             share = np.bincount(labels, letters, len(self.languages))
