@@ -21,6 +21,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -36,7 +37,7 @@ CAPACITY = 1024
 END_TOKEN = 2
 PIECES_PER_GROUP = 10_000
 # How the vocabulary's byte-pair encoding splits a text first.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 class ByteTokenizer:
@@ -59,7 +60,7 @@ class ByteTokenizer:
     def ids(self, text: str) -> np.ndarray:
         if any(s in text for s in self.special):
             return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4")
-        return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
+        return np.frombuffer(array("I", self.fast.encode_ordinary(text)), np.uint32)
 
 
 @lru_cache(maxsize=2)
