@@ -28,7 +28,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcarbon.llm.corpus import send_package
+from gridcarbon.llm.corpus import checkpointed, send_package
 
 CHUNK = 1 << 20
 LEVEL = 5
@@ -137,20 +137,19 @@ def read_payloads(index: DataFrame) -> DataFrame:
     record they refer to."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            facts = pd.DataFrame({"payload_bytes": 0, "payload_sha1": ""}, index=batch.index)
             for archive, rows in batch.groupby("archive"):
+                facts = []
                 system, place = open_folder(archive)
                 with system.open_input_file(place) as file:
-                    for row in rows.sort_values("offset").itertuples():
-                        record = zlib.decompress(file.read_at(row.length, row.offset), GZIP)
-                        block = record[record.index(b"\r\n\r\n") + 4:-4]
-                        payload = block[block.index(b"\r\n\r\n") + 4:]
-                        facts.loc[row.Index] = (len(payload), hashlib.sha1(payload).hexdigest())
-            yield pd.concat([batch, facts], axis=1)
+                    for offset, length in zip(rows["offset"], rows["length"]):
+                        record = zlib.decompress(file.read_at(length, offset), GZIP)
+                        payload = record[record.index(b"\r\n\r\n", record.index(b"\r\n\r\n") + 4) + 4:-4]
+                        facts.append((len(payload), hashlib.sha1(payload).hexdigest()))
+                yield rows.assign(payload_bytes=[n for n, _ in facts], payload_sha1=[d for _, d in facts])
 
     send_package()
-    full = index.mapInPandas(read, f"{INDEX}, payload_bytes bigint, payload_sha1 string")
-    held = full.where("record_type != 'revisit'")
+    held = checkpointed(index.where("record_type != 'revisit'")
+                        .mapInPandas(read, f"{INDEX}, payload_bytes bigint, payload_sha1 string"))
     by_id = held.groupBy(F.col("record_id").alias("refers_to")).agg(
         F.first("payload_bytes").alias("payload_bytes"), F.first("payload_sha1").alias("payload_sha1"))
     revisits = index.where("record_type = 'revisit'").join(by_id, "refers_to", "left")
