@@ -16,7 +16,6 @@ from gridcarbon.functions.columns import floats_close, ntz, utc_date
 from gridcarbon.operators import quality as Q
 from gridcarbon.operators.history import history_from_snapshots, upsert_newer, versions_in_force
 from gridcarbon.operators.lookup import as_of_join
-from gridcarbon.operators.revisions import restrict_to_keys
 from gridcarbon.plans import checks as C
 from gridcarbon.plans import refresh as R
 from gridcarbon.plans import reports as P
@@ -26,16 +25,22 @@ from gridcarbon.plans.facility import (
     facility_daily,
     facility_hourly,
     attribute_facility_hours,
+    emissions_by_fuel,
     owner_daily,
 )
 from gridcarbon.plans.grid import (
     GRID_COLUMNS,
     GRID_DESCRIPTIONS,
     arrived_by,
+    attach_factors,
     changed_hours,
     grid_hourly_dated,
     grid_hourly_from_landed,
+    grid_intensity,
+    grid_totals,
     region_daily,
+    region_daily_fuels,
+    region_daily_share,
 )
 from gridcarbon.plans.staging import (
     facility_regions,
@@ -217,6 +222,31 @@ def cleaner_windows_four_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return _windows(spark, data_dir, hours=4)
 
 
+def region_daily_carbon_free_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily carbon-free share per region; NULL on days with an incomplete hour."""
+    return region_daily_share(_grid(spark, data_dir, with_key=False))
+
+
+def region_daily_fuel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each fuel contributed to a region's day, in energy, share and CO2."""
+    return region_daily_fuels(latest_generation(_staged_generation(spark, data_dir)), T.emission_factors(spark, data_dir))
+
+
+def facility_emissions_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily facility emissions traced back to the fuels behind them."""
+    factors = T.emission_factors(spark, data_dir)
+    latest = write_once(spark, latest_generation(_staged_generation(spark, data_dir)), "latest-generation")
+    grid = write_once(spark, grid_intensity(grid_totals(attach_factors(latest, factors))), "grid")
+    hourly = write_once(spark, facility_hourly(
+        latest_load(_staged_load(spark, data_dir)), facility_regions(T.facilities(spark, data_dir)), grid), "facility-hourly")
+    return emissions_by_fuel(hourly, facility_daily(hourly), latest, grid, factors)
+
+
+def check_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing or repeated keys among the versions of the facility history."""
+    return C.history_key_problems(_history(spark, data_dir))
+
+
 def region_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily regional totals and generation-weighted intensity, written as a table."""
     return write_once(spark, region_daily(_grid(spark, data_dir)), "region-daily")
@@ -525,10 +555,11 @@ def run_quality_suite(spark: SparkSession, data_dir: str, fuels: int = EXPECTED_
     raw_load = write_once(spark, land_load(T.facility_load(spark, data_dir)), "raw-facility-load")
     staged_gen = stage_generation(raw_gen)
     staged_load = stage_load(raw_load)
-    grid = write_once(spark, grid_hourly_from_landed(raw_gen, T.emission_factors(spark, data_dir)), "grid")
+    latest_gen = write_once(spark, latest_generation(staged_gen), "latest-generation")
+    latest = write_once(spark, latest_load(staged_load), "latest-load")
+    grid = write_once(spark, grid_intensity(grid_totals(attach_factors(latest_gen, T.emission_factors(spark, data_dir)))), "grid")
     history = write_once(spark, _history(spark, data_dir), "facility-history")
-    hourly = write_once(spark, facility_hourly(latest_load(staged_load),
-                                               facility_regions(T.facilities(spark, data_dir)), grid),
+    hourly = write_once(spark, facility_hourly(latest, facility_regions(T.facilities(spark, data_dir)), grid),
                         "facility-hourly")
     tables = {
         "raw_generation": raw_gen,
@@ -538,14 +569,14 @@ def run_quality_suite(spark: SparkSession, data_dir: str, fuels: int = EXPECTED_
         "staged_generation": staged_gen,
         "staged_load": staged_load,
         "staged_facilities": stage_facilities(T.facilities(spark, data_dir)),
-        "latest_generation": latest_generation(staged_gen),
-        "latest_load": latest_load(staged_load),
+        "latest_generation": latest_gen,
+        "latest_load": latest,
         "grid": grid,
         "history": history,
         "dimension": R.current_dimension(history),
         "facility_hourly": hourly,
-        "facility_daily": facility_daily(hourly),
-        "cleaner_windows": cleaner_windows(grid),
+        "facility_daily": write_once(spark, facility_daily(hourly), "facility-daily"),
+        "cleaner_windows": write_once(spark, cleaner_windows(grid), "cleaner-windows"),
     }
     return C.quality_suite(tables, fuels)
 
@@ -630,33 +661,14 @@ def approx_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         P.table_profile(T.facility_load(spark, data_dir), "facility_load", approximate=True))
 
 
-def approx_keys_by_region(spark: SparkSession, data_dir: str, exact_below: int = 1000) -> DataFrame:
-    """Readings and estimated distinct (hour, fuel) keys per region.
+def approx_keys_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and distinct (hour, fuel) keys per region, counted exactly.
 
-    HyperLogLog++ (1% relative standard error) sizes every region in one
-    pass; regions it sizes below ``exact_below`` are then counted exactly
-    over just their rows, so small regions are exact and big ones cheap.
+    Keys are counted first and regions second, so a region with very many
+    readings is spread over its keys.
     """
-    staged = _staged_generation(spark, data_dir).select("region", "hour_utc", "fuel_type")
-    pair = F.struct(F.coalesce(F.col("hour_utc").cast("string"), F.lit("\u0000")).alias("h"),
-                    F.coalesce(F.col("fuel_type"), F.lit("\u0000")).alias("f"),
-                    F.col("hour_utc").isNull().alias("hn"), F.col("fuel_type").isNull().alias("fn"))
-    approx = staged.groupBy("region").agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.approx_count_distinct(pair, 0.01).alias("approx_keys"),
-    )
-    small = approx.where(F.col("approx_keys") < exact_below).select("region")
-    exact = (
-        restrict_to_keys(staged, small, ["region"])
-        .select("region", "hour_utc", "fuel_type").distinct()
-        .groupBy("region").agg(F.count(F.lit(1)).alias("exact_keys"))
-    )
-    joined = approx.join(
-        exact.withColumnRenamed("region", "x_region"),
-        on=F.col("region").eqNullSafe(F.col("x_region")), how="left",
-    )
-    return joined.select("region", "readings",
-                         F.coalesce(F.col("exact_keys"), F.col("approx_keys")).cast("long").alias("approx_keys"))
+    keys = _staged_generation(spark, data_dir).groupBy("region", "hour_utc", "fuel_type").agg(F.count(F.lit(1)).alias("n"))
+    return keys.groupBy("region").agg(F.sum("n").alias("readings"), F.count(F.lit(1)).alias("approx_keys"))
 
 
 # ---------------------------------------------------------------- whole refresh
@@ -688,8 +700,11 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str, state_dir: str | Non
     else:
         grid = R.refresh_grid_incremental(store, raw_gen, factors)
     staged_load = stage_load(raw_load)
-    hourly = store.commit("facility_hourly", facility_hourly(
-        latest_load(staged_load), facility_regions(T.facilities(spark, data_dir)), grid))
+    dimension = R.current_dimension(history)
+    # Written under another name first: checks read it, and it is published
+    # only after they have run.
+    hourly = store.commit("facility_hourly_candidate", facility_hourly(
+        latest_load(staged_load), dimension.select("facility_id", "region"), grid))
     tables = {
         "raw_generation": raw_gen,
         "raw_load": raw_load,
@@ -702,7 +717,7 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str, state_dir: str | Non
         "latest_load": latest_load(staged_load),
         "grid": grid,
         "history": history,
-        "dimension": R.current_dimension(history),
+        "dimension": dimension,
         "facility_hourly": hourly,
         "facility_daily": facility_daily(hourly),
         "cleaner_windows": cleaner_windows(grid),
@@ -710,9 +725,10 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str, state_dir: str | Non
     results = store.commit("check_results", C.quality_suite(tables))
     blocked = block_on_failure and results.where(F.col("failures") > 0).limit(1).count() > 0
     published = [("raw_generation", raw_gen), ("raw_facility_load", raw_load),
-                 ("facility_history", history), ("grid_hourly", grid), ("facility_hourly", hourly)]
+                 ("facility_history", history), ("grid_hourly", grid)]
     if not blocked:
         published += [
+            ("facility_hourly", store.commit("facility_hourly", describe(hourly, FACILITY_HOURLY_DESCRIPTIONS))),
             ("dim_facilities", store.commit("dim_facilities", tables["dimension"])),
             ("facility_daily", store.commit("facility_daily", tables["facility_daily"])),
             ("cleaner_windows", store.commit("cleaner_windows", tables["cleaner_windows"])),

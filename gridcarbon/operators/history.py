@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcarbon.functions.columns import surrogate_key
-from gridcarbon.operators.lookup import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from gridcarbon.operators.revisions import top_one_per_key
 
 
@@ -171,23 +170,22 @@ def history_from_snapshots(snapshots: DataFrame, run_col: str = "snapshot_at", k
     Per key, consecutive runs in which it is present form a segment. A
     segment opens a version at the later of its first ``updated_at`` and
     the end of the previous segment; inside a segment a row opens a new
-    version exactly when its ``updated_at`` exceeds every start so far. A
+    version exactly when its ``updated_at`` exceeds every start so far; a
+    segment whose first start is NULL never does, as nothing exceeds NULL. A
     version ends where the next one starts, or at the first run that misses
     the key; it stays open if the key is in the last run.
     """
     src_cols = [c for c in snapshots.columns if c != run_col]
     spark = snapshots.sparkSession
     # The run calendar: one row per snapshot run, numbered in time order.
-    # Its length is known here, which is the size check for broadcasting it.
     run_times = sorted(r[0] for r in snapshots.select(run_col).where(F.col(run_col).isNotNull())
                        .distinct().collect())
-    small = len(run_times) <= DEFAULT_BROADCAST_ROWS
     run_type = snapshots.schema[run_col].dataType.simpleString()
     numbered = spark.createDataFrame([(t, i + 1) for i, t in enumerate(run_times)],
                                      f"{run_col} {run_type}, run_no int")
     next_run = spark.createDataFrame([(i, t) for i, t in enumerate(run_times)],
                                      f"prev_no int, next_run_at {run_type}")
-    obs = snapshots.join(bounded_broadcast(numbered, decided=small), on=run_col, how="inner")
+    obs = snapshots.join(numbered, on=run_col, how="inner")
     by_key = Window.partitionBy(key).orderBy("run_no")
     obs = obs.withColumn("prev_no", F.lag("run_no").over(by_key))
     obs = obs.withColumn(
@@ -195,7 +193,7 @@ def history_from_snapshots(snapshots: DataFrame, run_col: str = "snapshot_at", k
     ).withColumn("segment", F.sum(F.col("seg_start").cast("int")).over(
         by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     # End of the previous segment: the first run after its last row.
-    obs = obs.join(bounded_broadcast(next_run.withColumnRenamed("next_run_at", "reopen_at"), decided=small),
+    obs = obs.join(next_run.withColumnRenamed("next_run_at", "reopen_at"),
                    on="prev_no", how="left")
     start_at = F.when(
         F.col("seg_start"), F.greatest(F.col(updated_at), F.when(F.col("prev_no").isNotNull(), F.col("reopen_at")))
@@ -203,11 +201,12 @@ def history_from_snapshots(snapshots: DataFrame, run_col: str = "snapshot_at", k
     by_seg = Window.partitionBy(key, "segment").orderBy("run_no")
     obs = obs.withColumn("start_at", start_at).withColumn(
         "max_before", F.max("start_at").over(by_seg.rowsBetween(Window.unboundedPreceding, -1))
-    ).withColumn("seg_last_no", F.max("run_no").over(
+    ).withColumn("seg_from", F.first("start_at").over(by_seg)).withColumn("seg_last_no", F.max("run_no").over(
         by_seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    opens = obs.where(F.col("seg_start") | F.coalesce(F.col("start_at") > F.col("max_before"), F.lit(False)))
+    opens = obs.where(F.col("seg_start") | F.coalesce(
+        F.col("seg_from").isNotNull() & (F.col("start_at") > F.col("max_before")), F.lit(False)))
     seg_end = next_run.select(F.col("prev_no").alias("seg_last_no"), F.col("next_run_at").alias("seg_end_at"))
-    opens = opens.join(bounded_broadcast(seg_end, decided=small), on="seg_last_no", how="left")
+    opens = opens.join(seg_end, on="seg_last_no", how="left")
     versions = opens.withColumn(
         "valid_to",
         F.coalesce(F.lead("start_at").over(Window.partitionBy(key, "segment").orderBy("run_no")),

@@ -7,30 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the table has grown far past the bound.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                      decided: bool | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
-
-    Beyond the bound the join shuffles both sides on the key instead (AQE
-    may still switch to a broadcast from measured sizes). ``decided`` passes
-    a check already made, for jobs that join the same lookup many times.
-    """
-    ok = fits_broadcast(df, max_rows) if decided is None else decided
-    return F.broadcast(df) if ok else df
-
 
 def in_force(ts: Column, valid_from: Column, valid_to: Column) -> Column:
     """``ts`` lies in [valid_from, valid_to), with NULL valid_to as open-ended."""
@@ -39,13 +15,12 @@ def in_force(ts: Column, valid_from: Column, valid_to: Column) -> Column:
 
 def as_of_join(facts: DataFrame, versions: DataFrame, keys: Sequence[str], ts: str,
                valid_from: str = "valid_from", valid_to: str = "valid_to",
-               take: Sequence[str] = (), prefix: str = "__v_",
-               broadcast_rows: int | None = None) -> DataFrame:
+               take: Sequence[str] = (), prefix: str = "__v_") -> DataFrame:
     """Left join each fact to the version of its key in force at ``ts``.
 
     An equi-join on ``keys`` with the interval test as an extra condition,
-    so it shuffles on the key (or broadcasts a bounded version table) and
-    never forms a cartesian product. Versions of one key must not overlap,
+    so it shuffles on the key (or Spark broadcasts a version table that its
+    size statistics show to be small) and never forms a cartesian product. Versions of one key must not overlap,
     so a fact matches at most one version. Columns in ``take`` are added
     under their own names; facts without a version get NULLs.
     """
@@ -55,8 +30,6 @@ def as_of_join(facts: DataFrame, versions: DataFrame, keys: Sequence[str], ts: s
         F.col(valid_to).alias(prefix + "to"),
         *[F.col(c).alias(prefix + c) for c in take],
     )
-    if broadcast_rows is not None:
-        v = bounded_broadcast(v, broadcast_rows)
     cond = None
     for k in keys:
         c = F.col(k) == F.col(prefix + k)

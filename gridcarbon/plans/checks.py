@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from gridcarbon.functions.columns import utc_date
 from gridcarbon.operators import quality as Q
-from gridcarbon.operators.lookup import bounded_broadcast
 
 DAILY_RECONCILE_TOLERANCE = 1e-6
 
@@ -156,7 +155,7 @@ def accepted_regions(staged_facilities: DataFrame, staged_generation: DataFrame)
 
 def unknown_fuels(staged_generation: DataFrame, factors: DataFrame) -> DataFrame:
     """Readings whose non-NULL fuel has no row in the factor lookup."""
-    fuels = bounded_broadcast(factors.select("fuel_type").where(F.col("fuel_type").isNotNull()))
+    fuels = factors.select("fuel_type").where(F.col("fuel_type").isNotNull())
     return Q.orphans(staged_generation, "fuel_type", fuels, "fuel_type").select("reading_id", "fuel_type")
 
 
@@ -278,3 +277,22 @@ def quality_suite(t: dict[str, DataFrame], fuels: int = 6) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def history_key_problems(history: DataFrame) -> DataFrame:
+    """Versions whose surrogate key, or whose facility and start, are missing
+    or repeated: (rule, facility_id, valid_from, versions)."""
+    keys = history.select("scd_id", "facility_id", "valid_from")
+    same_id = keys.groupBy("scd_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 AND scd_id IS NOT NULL")
+    repeated = keys.join(same_id.select("scd_id"), on="scd_id", how="left_semi").groupBy("facility_id", "valid_from").agg(
+        F.count(F.lit(1)).alias("scd_id_repeated"))
+    counts = keys.groupBy("facility_id", "valid_from").agg(
+        F.count(F.lit(1)).alias("all"), F.count_if(F.col("scd_id").isNull()).alias("scd_id_null"))
+    missing = F.col("facility_id").isNull() | F.col("valid_from").isNull()
+    rules = counts.select("facility_id", "valid_from", F.explode(F.array(
+        F.struct(F.lit("scd_id_null").alias("rule"), F.col("scd_id_null").alias("versions")),
+        F.struct(F.lit("version_null").alias("rule"), F.when(missing, F.col("all")).otherwise(0).alias("versions")),
+        F.struct(F.lit("version_repeated").alias("rule"), F.when(F.col("all") > 1, F.col("all")).otherwise(0).alias("versions")),
+    )).alias("r")).select("r.rule", "facility_id", "valid_from", "r.versions")
+    return rules.where("versions > 0").unionByName(
+        repeated.select(F.lit("scd_id_repeated").alias("rule"), "facility_id", "valid_from", F.col("scd_id_repeated").alias("versions")))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcarbon.functions.columns import complete_or_null, safe_ratio, surrogate_key, utc_date
-from gridcarbon.operators.lookup import as_of_join, bounded_broadcast
+from gridcarbon.operators.lookup import as_of_join
+from gridcarbon.plans.grid import attach_factors
 
 FACILITY_HOURLY_DESCRIPTIONS = {
     "facility_hour_id": "Surrogate key of facility and hour",
@@ -51,9 +52,7 @@ def attach_grid_hour(df: DataFrame, grid: DataFrame, region: str = "region") ->
 
 def facility_hourly(latest_load: DataFrame, dimension: DataFrame, grid: DataFrame) -> DataFrame:
     """Each latest meter reading with its facility's region and grid intensity."""
-    dim = bounded_broadcast(
-        dimension.select(F.col("facility_id").alias("d_facility_id"), F.col("region").alias("d_region"))
-    )
+    dim = dimension.select(F.col("facility_id").alias("d_facility_id"), F.col("region").alias("d_region"))
     with_region = latest_load.join(dim, on=F.col("facility_id") == F.col("d_facility_id"), how="left")
     joined = attach_grid_hour(with_region, grid, region="d_region")
     return joined.select(
@@ -101,7 +100,7 @@ def attribute_facility_hours(latest_load: DataFrame, history: DataFrame, grid: D
     """
     attributed = as_of_join(
         latest_load, history, keys=["facility_id"], ts="hour_utc",
-        take=["region", "owner_name"], broadcast_rows=1_000_000,
+        take=["region", "owner_name"],
     )
     joined = attach_grid_hour(attributed, grid)
     return joined.select(
@@ -124,3 +123,20 @@ def owner_daily(hourly_as_of: DataFrame) -> DataFrame:
         F.when(matched == observed, co2).alias("estimated_co2_kg"),
         F.when(matched == observed, safe_ratio(co2, load)).alias("load_weighted_co2_kg_per_mwh"),
     )
+
+
+def emissions_by_fuel(hourly: DataFrame, daily: DataFrame, latest_generation: DataFrame,
+                      grid: DataFrame, factors: DataFrame) -> DataFrame:
+    """Each facility-day's load and CO2 split over the fuels its region
+    generated in the same hours, for days with a published total."""
+    published = daily.where(F.col("estimated_production_proxy_co2_kg").isNotNull()).select("facility_id", "date_utc")
+    hours = (hourly.withColumn("date_utc", utc_date("hour_utc"))
+             .join(published, on=["facility_id", "date_utc"], how="left_semi"))
+    fuels = attach_factors(latest_generation, factors).select(
+        "region", "hour_utc", "fuel_type", F.col("generation_mwh").alias("fuel_mwh"), "f_co2_kg_per_mwh")
+    totals = grid.select("region", "hour_utc", F.col("generation_mwh").alias("hour_mwh"))
+    shares = fuels.join(totals, on=["region", "hour_utc"]).select(
+        "region", "hour_utc", "fuel_type", "f_co2_kg_per_mwh", safe_ratio("fuel_mwh", "hour_mwh").alias("share"))
+    part = F.col("load_mwh") * F.col("share")
+    return hours.join(shares, on=["region", "hour_utc"]).groupBy("facility_id", "region", "date_utc", "fuel_type").agg(
+        F.sum(part).alias("load_mwh"), F.sum(part * F.col("f_co2_kg_per_mwh")).alias("estimated_co2_kg"))

@@ -9,12 +9,12 @@ CO2 at all rather than a silently partial total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcarbon.functions.columns import conditional_sum, ntz, safe_ratio, surrogate_key, utc_date
-from gridcarbon.operators.lookup import as_of_join, bounded_broadcast
-from gridcarbon.operators.revisions import keys_touched_since, restrict_to_keys
+from gridcarbon.operators.lookup import as_of_join
+from gridcarbon.operators.revisions import since_high_water
 from gridcarbon.plans.staging import latest_generation, stage_generation
 
 GRID_KEY = ("region", "hour_utc")
@@ -39,12 +39,12 @@ GRID_DESCRIPTIONS = {
 }
 
 
-def attach_factors(latest: DataFrame, factors: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def attach_factors(latest: DataFrame, factors: DataFrame) -> DataFrame:
     """Left join each reading to its fuel's factor, with a match marker.
 
-    The factor table is one row per fuel, so it is broadcast after a bounded
-    size check; a reading with an unknown fuel keeps NULL factor fields and
-    ``f_matched`` NULL.
+    The factor table is one row per fuel, small enough for Spark to broadcast
+    it by its size; a reading with an unknown fuel keeps NULL factor fields
+    and ``f_matched`` NULL.
     """
     f = factors.select(
         F.col("fuel_type").alias("f_fuel_type"),
@@ -52,8 +52,7 @@ def attach_factors(latest: DataFrame, factors: DataFrame, broadcast: bool | None
         F.col("is_carbon_free").alias("f_is_carbon_free"),
         F.lit(True).alias("f_matched"),
     )
-    return latest.join(bounded_broadcast(f, decided=broadcast), on=F.col("fuel_type") == F.col("f_fuel_type"),
-                       how="left")
+    return latest.join(f, on=F.col("fuel_type") == F.col("f_fuel_type"), how="left")
 
 
 def grid_totals(readings: DataFrame) -> DataFrame:
@@ -89,11 +88,10 @@ def grid_intensity(totals: DataFrame, with_key: bool = True) -> DataFrame:
     return totals.select(*cols)
 
 
-def grid_hourly_from_landed(landed: DataFrame, factors: DataFrame, with_key: bool = True,
-                            broadcast: bool | None = None) -> DataFrame:
+def grid_hourly_from_landed(landed: DataFrame, factors: DataFrame, with_key: bool = True) -> DataFrame:
     """Grid fact from landed generation (one row per reading id)."""
     latest = latest_generation(stage_generation(landed))
-    return grid_intensity(grid_totals(attach_factors(latest, factors, broadcast)), with_key)
+    return grid_intensity(grid_totals(attach_factors(latest, factors)), with_key)
 
 
 def grid_hourly_dated(landed: DataFrame, factor_versions: DataFrame) -> DataFrame:
@@ -101,7 +99,7 @@ def grid_hourly_dated(landed: DataFrame, factor_versions: DataFrame) -> DataFram
     latest = latest_generation(stage_generation(landed))
     matched = as_of_join(
         latest, factor_versions, keys=["fuel_type"], ts="hour_utc",
-        take=["co2_kg_per_mwh", "is_carbon_free"], broadcast_rows=1_000_000,
+        take=["co2_kg_per_mwh", "is_carbon_free"],
     )
     readings = matched.select(
         *latest.columns,
@@ -116,22 +114,10 @@ def changed_hours(staged: DataFrame, mark: str) -> DataFrame:
     """Region-hours with an arrival at or after ``mark``, with the newest
     arrival over all of their rows.
 
-    Selecting the hours first and then every row of them (a semi-join) keeps
-    the grid totals whole: filtering single readings would give partial sums.
+    The newest of those arrivals is the newest of all, so one pass is enough
+    and the filter reaches the scan.
     """
-    touched = keys_touched_since(staged, list(GRID_KEY), mark)
-    rows = restrict_to_keys(staged, touched, list(GRID_KEY))
-    return rows.groupBy(*GRID_KEY).agg(F.max("ingested_at").alias("newest_ingested_at"))
-
-
-def grid_hours_since(landed: DataFrame, factors: DataFrame, mark: str,
-                     broadcast: bool | None = None) -> DataFrame:
-    """Grid rows recomputed in full for the region-hours touched since ``mark``."""
-    staged = stage_generation(landed)
-    touched = keys_touched_since(staged, list(GRID_KEY), mark)
-    rows = restrict_to_keys(staged, touched, list(GRID_KEY))
-    latest = latest_generation(rows)
-    return grid_intensity(grid_totals(attach_factors(latest, factors, broadcast)))
+    return since_high_water(staged, mark).groupBy(*GRID_KEY).agg(F.max("ingested_at").alias("newest_ingested_at"))
 
 
 def arrived_by(landed: DataFrame, instant: str) -> DataFrame:
@@ -150,3 +136,28 @@ def region_daily(grid: DataFrame) -> DataFrame:
     return daily.withColumn(
         "generation_weighted_co2_kg_per_mwh", safe_ratio("estimated_co2_kg", "generation_mwh")
     )
+
+
+def region_daily_share(grid: DataFrame) -> DataFrame:
+    """Per region and UTC date: the carbon-free share as a ratio of daily
+    sums, published only when every observed hour is complete."""
+    carbon_free = F.col("carbon_free_generation_mwh")
+    daily = grid.groupBy("region", utc_date("hour_utc").alias("date_utc")).agg(
+        F.count(F.lit(1)).alias("observed_hours"), F.count(carbon_free).alias("complete_hours"),
+        F.sum("generation_mwh").alias("generation_mwh"), F.sum(carbon_free).alias("total"))
+    complete = F.when(F.col("complete_hours") == F.col("observed_hours"), F.col("total"))
+    return (daily.withColumn("carbon_free_generation_mwh", complete).drop("total")
+            .withColumn("carbon_free_share", safe_ratio("carbon_free_generation_mwh", "generation_mwh")))
+
+
+def region_daily_fuels(latest: DataFrame, factors: DataFrame) -> DataFrame:
+    """Per region, UTC date and fuel: generation, its share of the region's
+    day, and its estimated CO2. Only daily sums meet in the window."""
+    daily = latest.groupBy("region", utc_date("hour_utc").alias("date_utc"), "fuel_type").agg(
+        F.count("generation_mwh").alias("readings"), F.sum("generation_mwh").alias("generation_mwh"))
+    day = Window.partitionBy("region", "date_utc")
+    shared = daily.withColumn("day_mwh", F.sum("generation_mwh").over(day))
+    return attach_factors(shared, factors).select(
+        "region", "date_utc", "fuel_type", "readings", "generation_mwh",
+        safe_ratio("generation_mwh", "day_mwh").alias("generation_share"),
+        (F.col("generation_mwh") * F.col("f_co2_kg_per_mwh")).alias("estimated_co2_kg"))

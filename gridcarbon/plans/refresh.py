@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from gridcarbon.functions.columns import ntz, utc_date
 from gridcarbon.operators.history import current_versions, scd2_step, upsert_newer
-from gridcarbon.operators.lookup import fits_broadcast
 from gridcarbon.operators.revisions import (
     EMPTY_TARGET_MARK,
     keys_touched_since,
@@ -146,7 +145,7 @@ def stored_mark(store: TableStore, table: str) -> str:
 
 
 def refresh_grid_incremental(store: TableStore, landed: DataFrame, factors: DataFrame,
-                             table: str = "grid_hourly", broadcast: bool | None = None,
+                             table: str = "grid_hourly",
                              note: str | None = None) -> DataFrame:
     """One incremental run of the grid fact, stored by UTC date.
 
@@ -158,7 +157,7 @@ def refresh_grid_incremental(store: TableStore, landed: DataFrame, factors: Data
     those hours are read and written again; other dates keep their files.
     """
     if store.committed_version(table) is None:
-        first = describe(grid_hourly_from_landed(landed, factors, broadcast=broadcast), GRID_DESCRIPTIONS)
+        first = describe(grid_hourly_from_landed(landed, factors), GRID_DESCRIPTIONS)
         store.commit_dated(table, first, "hour_utc", note=note or "first build", mark=EMPTY_TARGET_MARK,
                            high_water_of="ingested_at")
         return store.read_dated(table)
@@ -174,7 +173,7 @@ def refresh_grid_incremental(store: TableStore, landed: DataFrame, factors: Data
         store.record_unchanged(table, note=note or f"no arrivals since {mark}")
         return store.read_dated(table)
     latest = latest_generation(restrict_to_keys(staged, touched, list(GRID_KEY)))
-    candidates = grid_intensity(grid_totals(attach_factors(latest, factors, broadcast)))
+    candidates = grid_intensity(grid_totals(attach_factors(latest, factors)))
     require_same_schema(store.spark.createDataFrame([], schema), candidates)
     merged = replace_keys(store.read_dated(table, schema, dates=dates), candidates, list(GRID_KEY))
     store.commit_dated(table, merged, "hour_utc", note=note, mark=mark, high_water_of="ingested_at",
@@ -215,7 +214,6 @@ def replay_by_arrival_day(store: TableStore, landed: DataFrame, factors: DataFra
     if store.committed_version("replay_input") is None:
         store.commit("replay_input", landed.sortWithinPartitions("ingested_at"))
     source = store.read("replay_input", landed.schema)
-    use_broadcast = fits_broadcast(factors)
     start = _dt.date.fromisoformat(first_day)
     end = _dt.date.fromisoformat(last_day)
     # Days with at least one arrival: one small aggregate, bounded by the
@@ -237,6 +235,6 @@ def replay_by_arrival_day(store: TableStore, landed: DataFrame, factors: DataFra
             store.record_unchanged(table, note=label)
         else:
             visible = source.where(F.col("ingested_at") < ntz(cutoff))
-            refresh_grid_incremental(store, visible, factors, table, use_broadcast, note=label)
+            refresh_grid_incremental(store, visible, factors, table, note=label)
         day += _dt.timedelta(days=1)
     return store.read_dated(table)

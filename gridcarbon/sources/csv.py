@@ -32,8 +32,16 @@ def _options() -> dict[str, str]:
     }
 
 
+# Line breaks inside text travel as control characters, so that every record
+# stays on one line and large files can be split between tasks.
+_LINE_BREAKS = "\n\r"
+_BREAK_MARKS = "\u001c\u001d"
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header into a new folder."""
+    df = df.select(*[F.translate(f.name, _LINE_BREAKS, _BREAK_MARKS).alias(f.name)
+                     if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema.fields])
     df.write.mode("errorifexists").options(**_options()).csv(path)
 
 
@@ -62,7 +70,8 @@ def read_csv_strict(spark: SparkSession, path: str, schema: StructType) -> DataF
         .csv(path)
     )
     return df.select(*[
-        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(
+            F.translate(f.name, _BREAK_MARKS, _LINE_BREAKS)).alias(f.name)
         if isinstance(f.dataType, StringType) else F.col(f.name)
         for f in schema.fields
     ])

@@ -279,7 +279,9 @@ class TableStore:
         """
         version = self.next_version(table)
         path = self.version_path(table, version)
-        dated = df.withColumn(DATE_PARTITION, F.to_date(F.col(date_of)))
+        # Grouped by date, so that a date's files follow its size and not the
+        # number of tasks; very large dates are split.
+        dated = df.withColumn(DATE_PARTITION, F.to_date(F.col(date_of))).hint("rebalance", DATE_PARTITION)
         observation = Observation(f"dated_{uuid.uuid4().hex[:8]}")
         metrics = [F.collect_set(DATE_PARTITION).alias("dates"),
                    F.count_if(F.col(DATE_PARTITION).isNull()).alias("undated")]

@@ -3,11 +3,11 @@
 Each job reads its feed with Structured Streaming and applies every
 micro-batch with ``foreachBatch``:
 
-1. land the batch: one row per new reading id (first arrival within the
-   batch wins; ids stored by an earlier batch are dropped however late
-   the repeat comes), appended as one part of the raw table;
-2. find the keys the new rows touch and recompute only those keys from
-   everything stored so far, replacing them in the maintained table.
+1. land the batch: append the copies of reading ids that arrived earlier
+   than any stored copy, in whatever order their files come;
+2. find the keys that these ids touched before and touch now, recompute only
+   those keys from everything stored so far, and replace them in the
+   maintained table, which is stored by date.
 
 Late corrections therefore reach old hours (no event-time watermark
 discards them). Every table write carries the micro-batch id, so a batch
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcarbon.functions.columns import utc_date
-from gridcarbon.operators.revisions import drop_keys, first_arrival, replace_keys, restrict_to_keys
+from gridcarbon.operators.revisions import drop_keys, first_arrival, restrict_to_keys
 from gridcarbon.plans.cleaner import cleaner_windows
 from gridcarbon.plans.facility import facility_daily, facility_hourly
 from gridcarbon.plans.grid import attach_factors, grid_intensity, grid_totals
@@ -49,22 +49,23 @@ LOAD_KEY = ["facility_id", "hour_utc"]
 FRESHNESS_MAX_AGE_HOURS = 48
 
 
-# File name patterns of the two feeds inside the landing folder.
+# Where the two feeds lie in the landing folder: loose files, or folders of
+# part files.
 GENERATION_FILES = "generation*.parquet"
 LOAD_FILES = "facility_load*.parquet"
 
 
-def read_feed(spark: SparkSession, folder: str, file_pattern: str, schema,
+def read_feed(spark: SparkSession, folder: str, pattern: str, schema,
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one feed landing in ``folder`` with a fixed schema.
+    """Stream one feed's files in ``folder`` with a fixed schema.
 
-    New files matching ``file_pattern`` are picked up as they land; the
-    checkpoint remembers which files were processed.
+    Files that match ``pattern``, and all files in folders that match it, are
+    picked up as they land; the checkpoint remembers which were processed.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_pattern)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, pattern))
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
@@ -79,49 +80,81 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str)
     query.awaitTermination()
 
 
-def land_new_ids(store: TableStore, table: str, batch: DataFrame, tie_break, tag: str) -> DataFrame:
-    """Append this batch's never-seen reading ids to ``table``; return them.
+def land_batch(store: TableStore, table: str, batch: DataFrame, tie_break, tag: str) -> DataFrame:
+    """Append the batch's copies of reading ids that win over what is stored;
+    return every stored copy of those ids.
 
-    Idempotent per ``tag``: a replayed batch returns the part it wrote.
+    Files may come in any order, so an id's earliest copy can arrive after a
+    later one. The table keeps both, and ``landed`` picks the winner. The
+    returned copies hold the old and the new keys of each changed id.
+    Idempotent per ``tag``: a replayed batch returns what it returned before.
     """
     if not store.has_note(table, tag):
         fresh = first_arrival(batch, "reading_id", "ingested_at", tie_break)
-        # Ids of this batch that are already stored: the stored id column is
-        # semi-joined with the batch's ids, the small side, so the stored
-        # ids are scanned (one column) but not shuffled once AQE broadcasts
-        # the batch side; the batch then drops those ids.
-        batch_ids = fresh.select("reading_id")
-        seen = store.read_parts(table, batch.schema).select("reading_id").join(
-            batch_ids, on="reading_id", how="left_semi")
-        new_rows = fresh.join(seen, on="reading_id", how="left_anti")
-        store.commit_part(table, new_rows, note=tag)
-    return store.read_parts(table, batch.schema, note=tag)
-
-
-def _update_grid(store: TableStore, factors: DataFrame, new_rows: DataFrame, tag: str) -> DataFrame | None:
-    """Recompute the grid hours touched by ``new_rows`` and replace them."""
-    touched = stage_generation(new_rows).select(*GRID_KEY).distinct()
-    if store.has_note("grid_hourly", tag):
-        return touched
-    everything = stage_generation(store.read_parts("raw_generation", GENERATION))
-    latest = latest_generation(restrict_to_keys(everything, touched, GRID_KEY))
-    rows = grid_intensity(grid_totals(attach_factors(latest, factors)))
-    target = store.read("grid_hourly")
-    store.commit("grid_hourly", rows if target is None else replace_keys(target, rows, GRID_KEY), note=tag)
+        stored = store.read_parts(table, batch.schema).join(fresh.select("reading_id"), on="reading_id", how="left_semi")
+        both = stored.withColumn("is_new", F.lit(1)).unionByName(fresh.withColumn("is_new", F.lit(2)))
+        winners = first_arrival(both, "reading_id", "ingested_at", [*tie_break, "is_new"])
+        store.commit_part(table, winners.where("is_new = 2").drop("is_new"), note=tag)
+    ids = store.read_parts(table, batch.schema, note=tag).select("reading_id")
+    return store.read_parts(table, batch.schema).join(ids, on="reading_id", how="left_semi")
+
+
+def landed(store: TableStore, table: str, schema, tie_break) -> DataFrame:
+    """One row per reading id over all parts: the earliest arrival."""
+    return first_arrival(store.read_parts(table, schema), "reading_id", "ingested_at", tie_break)
+
+
+def landed_for(store: TableStore, table: str, schema, tie_break, stage, touched: DataFrame, key) -> DataFrame:
+    """The landed and staged readings of the ``touched`` keys. Only ids with a
+    copy in these keys are shuffled."""
+    parts = store.read_parts(table, schema)
+    ids = restrict_to_keys(stage(parts), touched, key).select("reading_id").distinct()
+    winners = first_arrival(parts.join(ids, on="reading_id", how="left_semi"), "reading_id", "ingested_at", tie_break)
+    return restrict_to_keys(stage(winners), touched, key)
+
+
+def replace_touched(store: TableStore, table: str, rows: DataFrame, touched: DataFrame, key, date_of: str, tag: str) -> None:
+    """Put ``rows`` in the place of the ``touched`` keys. The table is stored
+    by date; only the dates of these keys are read and written."""
+    dates = [None if r["d"] is None else r["d"].isoformat()
+             for r in touched.select(F.to_date(date_of).alias("d")).distinct().collect()]
+    stored = store.read_dated(table, rows.schema, dates=dates)
+    merged = rows if stored is None else drop_keys(stored, touched, key).unionByName(rows)
+    store.commit_dated(table, merged, date_of, note=tag, drop_dates=dates)
+
+
+def _update_grid(store: TableStore, factors: DataFrame, copies: DataFrame, tag: str) -> DataFrame:
+    """Recompute the grid hours touched by ``copies`` and replace them."""
+    touched = stage_generation(copies).select(*GRID_KEY).distinct()
+    if not store.has_note("grid_hourly", tag):
+        readings = landed_for(store, "raw_generation", GENERATION, GENERATION_TIE_BREAK, stage_generation, touched, GRID_KEY)
+        rows = grid_intensity(grid_totals(attach_factors(latest_generation(readings), factors)))
+        replace_touched(store, "grid_hourly", rows, touched, GRID_KEY, "hour_utc", tag)
     return touched
 
 
-def _update_latest_load(store: TableStore, new_rows: DataFrame, tag: str) -> DataFrame:
-    touched = new_rows.select(*LOAD_KEY).distinct()
-    if store.has_note("latest_load", tag):
-        return touched
-    everything = stage_load(store.read_parts("raw_facility_load", FACILITY_LOAD))
-    rows = latest_load(restrict_to_keys(everything, touched, LOAD_KEY))
-    target = store.read("latest_load")
-    store.commit("latest_load", rows if target is None else replace_keys(target, rows, LOAD_KEY), note=tag)
+def _update_latest_load(store: TableStore, copies: DataFrame, tag: str) -> DataFrame:
+    touched = stage_load(copies).select(*LOAD_KEY).distinct()
+    if not store.has_note("latest_load", tag):
+        readings = landed_for(store, "raw_facility_load", FACILITY_LOAD, LOAD_TIE_BREAK, stage_load, touched, LOAD_KEY)
+        replace_touched(store, "latest_load", latest_load(readings), touched, LOAD_KEY, "hour_utc", tag)
     return touched
 
 
+def _grid_of(store: TableStore, factors: DataFrame, dates=None) -> DataFrame:
+    """The stored grid fact; empty before the first batch."""
+    nothing = stage_generation(store.spark.createDataFrame([], GENERATION))
+    empty = grid_intensity(grid_totals(attach_factors(latest_generation(nothing), factors)))
+    stored = store.read_dated("grid_hourly", empty.schema, dates=dates)
+    return empty if stored is None else stored
+
+
+def _latest_load_of(store: TableStore) -> DataFrame:
+    empty = latest_load(stage_load(store.spark.createDataFrame([], FACILITY_LOAD)))
+    stored = store.read_dated("latest_load", empty.schema)
+    return empty if stored is None else stored
+
+
 def _new_store(spark: SparkSession, label: str, state_dir: str | None) -> TableStore:
     return TableStore(spark, state_dir) if state_dir else TableStore.fresh(spark, label)
 
@@ -134,11 +167,11 @@ def stream_ingest_generation(spark: SparkSession, data_dir: str, state_dir: str
     store = _new_store(spark, "stream-ingest", state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        land_new_ids(store, "raw_generation", batch, GENERATION_TIE_BREAK, f"batch {batch_id}")
+        land_batch(store, "raw_generation", batch, GENERATION_TIE_BREAK, f"batch {batch_id}")
 
     run_until_caught_up(read_feed(spark, data_dir, GENERATION_FILES, GENERATION, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"ingest_{os.path.basename(store.root)}")
-    return store.read_parts("raw_generation", GENERATION)
+    return landed(store, "raw_generation", GENERATION, GENERATION_TIE_BREAK)
 
 
 def stream_grid_hourly(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -149,12 +182,12 @@ def stream_grid_hourly(spark: SparkSession, data_dir: str, state_dir: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch {batch_id}"
-        new_rows = land_new_ids(store, "raw_generation", batch, GENERATION_TIE_BREAK, tag)
-        _update_grid(store, factors, new_rows, tag)
+        copies = land_batch(store, "raw_generation", batch, GENERATION_TIE_BREAK, tag)
+        _update_grid(store, factors, copies, tag)
 
     run_until_caught_up(read_feed(spark, data_dir, GENERATION_FILES, GENERATION, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"grid_{os.path.basename(store.root)}")
-    return store.read("grid_hourly").drop("grid_hour_id")
+    return _grid_of(store, factors).drop("grid_hour_id")
 
 
 def stream_latest_load(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -164,12 +197,12 @@ def stream_latest_load(spark: SparkSession, data_dir: str, state_dir: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch {batch_id}"
-        new_rows = land_new_ids(store, "raw_facility_load", batch, LOAD_TIE_BREAK, tag)
-        _update_latest_load(store, new_rows, tag)
+        copies = land_batch(store, "raw_facility_load", batch, LOAD_TIE_BREAK, tag)
+        _update_latest_load(store, copies, tag)
 
     run_until_caught_up(read_feed(spark, data_dir, LOAD_FILES, FACILITY_LOAD, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"load_{os.path.basename(store.root)}")
-    return store.read("latest_load")
+    return _latest_load_of(store)
 
 
 def _unified_feeds(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -204,16 +237,13 @@ def stream_facility_daily(spark: SparkSession, data_dir: str, state_dir: str | N
         load = batch.where(F.col("kind") == "load").select(
             "reading_id", F.col("entity").alias("facility_id"), "hour_utc",
             F.col("value").alias("load_kwh"), "ingested_at")
-        new_gen = land_new_ids(store, "raw_generation", gen, GENERATION_TIE_BREAK, tag)
-        new_load = land_new_ids(store, "raw_facility_load", load, LOAD_TIE_BREAK, tag)
+        new_gen = land_batch(store, "raw_generation", gen, GENERATION_TIE_BREAK, tag)
+        new_load = land_batch(store, "raw_facility_load", load, LOAD_TIE_BREAK, tag)
         touched_hours = _update_grid(store, factors, new_gen, tag)
         touched_load = _update_latest_load(store, new_load, tag)
         if store.has_note("facility_daily", tag):
             return
-        latest = store.read("latest_load")
-        grid = store.read("grid_hourly")
-        if latest is None:
-            return
+        latest, grid = _latest_load_of(store), _grid_of(store, factors)
         by_load = touched_load.select("facility_id", utc_date("hour_utc").alias("date_utc"))
         by_grid = (
             latest.join(dim, on="facility_id", how="inner")
@@ -223,18 +253,14 @@ def stream_facility_daily(spark: SparkSession, data_dir: str, state_dir: str | N
         days = by_load.unionByName(by_grid).distinct()
         rows = latest.withColumn("date_utc", utc_date("hour_utc"))
         affected = restrict_to_keys(rows, days, ["facility_id", "date_utc"]).drop("date_utc")
-        if grid is None:
-            grid = spark.createDataFrame([], "region string, hour_utc timestamp_ntz, "
-                                             "production_co2_kg_per_mwh double, carbon_free_share double")
         daily = facility_daily(facility_hourly(affected, dim, grid))
-        target = store.read("facility_daily")
-        store.commit("facility_daily",
-                     daily if target is None else replace_keys(target, daily, ["facility_id", "date_utc"]),
-                     note=tag)
+        replace_touched(store, "facility_daily", daily, days, ["facility_id", "date_utc"], "date_utc", tag)
 
     run_until_caught_up(_unified_feeds(spark, data_dir, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"daily_{os.path.basename(store.root)}")
-    return store.read("facility_daily")
+    empty = facility_daily(facility_hourly(_latest_load_of(store), dim, _grid_of(store, factors))).limit(0)
+    stored = store.read_dated("facility_daily", empty.schema)
+    return empty if stored is None else stored
 
 
 def stream_freshness_alerts(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -246,10 +272,9 @@ def stream_freshness_alerts(spark: SparkSession, data_dir: str, state_dir: str |
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch {batch_id}"
-        new_rows = land_new_ids(store, "raw_generation", batch, GENERATION_TIE_BREAK, tag)
         if store.has_note("region_newest", tag):
             return
-        fresh = stage_generation(new_rows).groupBy("region").agg(F.max("ingested_at").alias("newest_ingested_at"))
+        fresh = stage_generation(batch).groupBy("region").agg(F.max("ingested_at").alias("newest_ingested_at"))
         stored = store.read("region_newest")
         merged = fresh if stored is None else stored.unionByName(fresh)
         merged = merged.groupBy("region").agg(F.max("newest_ingested_at").alias("newest_ingested_at"))
@@ -258,6 +283,8 @@ def stream_freshness_alerts(spark: SparkSession, data_dir: str, state_dir: str |
     run_until_caught_up(read_feed(spark, data_dir, GENERATION_FILES, GENERATION, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"fresh_{os.path.basename(store.root)}")
     newest = store.read("region_newest")
+    if newest is None:
+        newest = spark.createDataFrame([], "region string, newest_ingested_at timestamp_ntz")
     # One scalar: the newest arrival of the whole stream so far.
     stream_newest = newest.agg(F.max("newest_ingested_at")).first()[0]
     limit = F.lit(stream_newest).cast("timestamp_ntz") - F.make_dt_interval(
@@ -281,19 +308,18 @@ def stream_cleaner_windows(spark: SparkSession, data_dir: str, state_dir: str |
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch {batch_id}"
-        new_rows = land_new_ids(store, "raw_generation", batch, GENERATION_TIE_BREAK, tag)
-        touched = _update_grid(store, factors, new_rows, tag)
+        copies = land_batch(store, "raw_generation", batch, GENERATION_TIE_BREAK, tag)
+        touched = _update_grid(store, factors, copies, tag)
         if store.has_note("cleaner_windows", tag):
             return
         days = touched.select("region", utc_date("hour_utc").alias("date_utc")).distinct()
-        dated = store.read("grid_hourly").withColumn("date_utc", utc_date("hour_utc"))
+        dated = _grid_of(store, factors).withColumn("date_utc", utc_date("hour_utc"))
         affected = restrict_to_keys(dated, days, ["region", "date_utc"]).drop("date_utc")
-        windows = cleaner_windows(affected, hours=hours)
-        target = store.read("cleaner_windows")
-        if target is not None:
-            windows = drop_keys(target, days, ["region", "date_utc"]).unionByName(windows)
-        store.commit("cleaner_windows", windows, note=tag)
+        replace_touched(store, "cleaner_windows", cleaner_windows(affected, hours=hours), days,
+                        ["region", "date_utc"], "date_utc", tag)
 
     run_until_caught_up(read_feed(spark, data_dir, GENERATION_FILES, GENERATION, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"windows_{os.path.basename(store.root)}")
-    return store.read("cleaner_windows")
+    empty = cleaner_windows(_grid_of(store, factors), hours=hours).limit(0)
+    stored = store.read_dated("cleaner_windows", empty.schema)
+    return empty if stored is None else stored
