@@ -15,6 +15,9 @@ from gridcarbon.sources.store import shared_dir
 from gridcarbon.sources.tables import table_path
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+ROWS_PER_BATCH = 1000
+
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 TO_WORDS = bytes.maketrans(SEPARATORS, b" " * len(SEPARATORS))
 
@@ -58,9 +61,17 @@ def _sent_to(application_id: str) -> None:
 
 
 def send_package() -> None:
-    """Give the executors this package, once per application, so that they
-    need not have it installed to run its Python functions."""
-    _sent_to(SparkSession.active().sparkContext.applicationId)
+    """Prepare the session for this package's Python functions.
+
+    Executors get the package once per application, so that they need not
+    have it installed. Texts can be long, so a Python worker is given at most
+    ``ROWS_PER_BATCH`` rows at a time, fewer if the session says so.
+    """
+    spark = SparkSession.active()
+    _sent_to(spark.sparkContext.applicationId)
+    rows = int(spark.conf.get(BATCH_SETTING))
+    if not 0 < rows <= ROWS_PER_BATCH:
+        spark.conf.set(BATCH_SETTING, str(ROWS_PER_BATCH))
 
 
 def batch_udf(function, schema: str):

@@ -38,7 +38,8 @@ BLOCK_BYTES = 1 << 20
 # A document of which more than this share is test material is dropped whole.
 MAX_COVERAGE = 0.5
 
-MARK = "n_words int, starts array<int>, ends array<int>, items array<string>, longest int"
+MARK = "n_words int, starts array<int>, ends array<int>, items array<string>, longest int, cuts array<struct<start: int, end: int>>"
+MARK_TYPE = "struct<" + re.sub(r"(\w+) (?=\w)", r"\1: ", MARK) + ">"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")  # before lower-casing
 
 
@@ -85,6 +86,12 @@ class Matcher:
         return longest
 
 
+def characters(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[dict[str, int]]:
+    """Spans of words as spans of characters."""
+    places = [m.span() for m in WORD.finditer(text.decode())] if len(starts) else []
+    return [{"start": places[a][0], "end": places[b - 1][1]} for a, b in zip(starts, ends)]
+
+
 def _marker(shared, window):
     def mark(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
         matcher = shared.value
@@ -98,8 +105,8 @@ def _marker(shared, window):
                 found = set(items)
                 longest = max(int(longest), matcher.mark(words, hit, found))
                 edges = np.flatnonzero(np.diff(np.concatenate(([0], hit.view(np.int8), [0]))))
-                rows.append((len(words), edges[::2], edges[1::2], sorted(found), longest))
-            yield pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items", "longest"])
+                rows.append((len(words), edges[::2], edges[1::2], sorted(found), longest, characters(text, edges[::2], edges[1::2])))
+            yield pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items", "longest", "cuts"])
     return mark
 
 
@@ -107,11 +114,12 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text"
                        window: int = WINDOW, into: str = "contamination") -> DataFrame:
     """``docs`` with a struct column ``into`` (replacing one of that name):
     number of words, hit spans as word positions (end exclusive), the ids of
-    the items found, sorted as strings, and the longest match in words."""
+    the items found, sorted as strings, the longest match in words, and the
+    hit spans as positions of characters."""
     items = benchmark.select(F.col(item_id).cast("string").alias("name"), as_bytes("text").alias("text"))
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(total / BLOCK_BYTES))
-    empty = F.expr("named_struct('n_words', 0, 'starts', array(), 'ends', array(), 'items', array(), 'longest', 0)").cast(f"struct<{MARK.replace(' ', ':').replace(',:', ',')}>")
+    empty = F.expr("named_struct('n_words', 0, 'starts', array(), 'ends', array(), 'items', array(), 'longest', 0, 'cuts', array())").cast(MARK_TYPE)
     out = docs.withColumn(into, empty)
     for block in range(blocks):
         if block:
@@ -128,20 +136,6 @@ def _annotated(function):
     return function
 
 
-def cut_words(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-    """Texts without the characters from the first to the last word of each span."""
-    def cut(text, first, last):
-        if not len(first):
-            return text
-        places = [m.span() for m in WORD.finditer(text)]
-        kept, at = [], 0
-        for start, end in zip(first, last):
-            kept.append(text[at:places[start][0]])
-            at = places[end - 1][1]
-        return "".join([*kept, text[at:]])
-    return pd.Series([cut(*row) for row in zip(texts, starts, ends)], dtype=object)
-
-
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW,
                       max_coverage: float = MAX_COVERAGE) -> DataFrame:
     """``docs`` without test material: hit spans are cut out of the text, and
@@ -149,9 +143,13 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     marked = with_contamination(docs, benchmark, text, window=window, into="contamination__")
     hit = F.aggregate(F.zip_with("contamination__.starts", "contamination__.ends", lambda a, b: b - a), F.lit(0), lambda a, b: a + b)
     kept = marked.where(hit <= F.col("contamination__.n_words") * max_coverage)
-    cut = F.pandas_udf(cut_words, "string")
-    return kept.withColumn(text, F.when(hit > 0, cut(F.coalesce(text, F.lit("")), "contamination__.starts", "contamination__.ends"))
-                           .otherwise(F.col(text))).drop("contamination__")
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
+
+    def before(state, cut):
+        return F.struct(cut["end"].alias("at"), F.concat(state["kept"], F.col(text).substr(state["at"] + 1, cut["start"] - state["at"])).alias("kept"))
+
+    rest = F.aggregate("contamination__.cuts", start, before, lambda s: F.concat(s["kept"], F.col(text).substr(s["at"] + 1, F.char_length(text))))
+    return kept.withColumn(text, F.when(hit > 0, rest).otherwise(F.col(text))).drop("contamination__")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
