@@ -26,7 +26,7 @@ def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents that are mainly in one known language."""
+    """Keep documents in known languages, mixed ones included."""
     return in_known_language(docs)
 
 

@@ -32,7 +32,6 @@ SWITCH_PENALTY = 8.0
 IMPOSSIBLE = -50.0  # score of a language that does not use the word's script
 UNKNOWN = "und"
 FOLDS, HELD_OUT_FOLD = 3, 1
-MIN_SHARE = 0.5  # of a document's letters in its main language, to be kept
 
 # First code points of letter ranges and their scripts, in ascending order.
 SCRIPTS = [
@@ -187,10 +186,11 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", int
     return docs.withColumn(into, batch_udf(identify, schema)(F.col(text)))
 
 
-def in_known_language(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """``docs`` whose text is mainly in one of the languages it is labelled with."""
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """``docs`` whose text is in languages it is labelled with. Texts that mix
+    them stay; texts without letters, or in no script of these languages, go."""
     judged = with_language(docs, learn(docs), into="language__")
-    return judged.where((F.col("language__.lang_pred") != UNKNOWN) & (F.col("language__.score") >= min_share)).drop("language__")
+    return judged.where((F.col("language__.lang_pred") != UNKNOWN) & (F.col("language__.score") > 0)).drop("language__")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

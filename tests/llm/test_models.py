@@ -78,3 +78,12 @@ def test_mixed_text_is_split_into_spans(spark, sf001):
 def test_every_summing_of_statistics_reads_whole_texts():
     assert quality.statistics(b"a b\n" * 1000)[6] > quality.statistics(b"a b\n" * 10)[6]
     assert quality.statistics(b"") == [0.0] * 13
+
+
+def test_texts_in_known_languages_stay(spark, sf001):
+    docs = read_text_table(spark, sf001, "documents").where("doc_id < 60")
+    odd = spark.createDataFrame([(900, "123 !!", None, "s", 6), (901, None, None, "s", None), (902, "привет всем людям", None, "s", 17)], docs.schema)
+    mixed = docs.groupBy().agg(F.concat_ws(" ", F.collect_list("text")).alias("text")).select(
+        F.lit(903).cast("long").alias("doc_id"), "text", F.lit(None).cast("string").alias("lang"), F.lit("s").alias("source"), F.lit(0).cast("long").alias("n_chars"))
+    kept = {r["doc_id"] for r in languages.in_known_language(docs.union(odd).union(mixed)).select("doc_id").collect()}
+    assert kept == {*range(60), 903}
