@@ -14,7 +14,8 @@ at a pattern: the lengths of the parts and matches before a match add up to
 its start.
 
 Defined results: NULL and empty texts hold no secrets; a NULL owner or
-repository is not counted; repeated rows count once per owner.
+repository is not counted; repeated rows count once per owner; rows that
+share a doc_id, or have none, keep the findings of their own text.
 """
 
 from __future__ import annotations
@@ -84,24 +85,32 @@ def ownership(candidates: DataFrame) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, repository: str, owner: str, text: str = "text") -> DataFrame:
-    """(doc_id, findings) of the documents that hold secrets: each finding has
-    its span, kind, value, owners, repositories and whether it looks live."""
+    """(doc_id, text_hash, findings) of the documents that hold secrets: each
+    finding has its span, kind, owners, repositories and whether it looks live."""
     found = with_candidates(docs.select("doc_id", F.col(repository).cast("string").alias("repository"),
                                         F.col(owner).cast("string").alias("owner"), F.coalesce(text, F.lit("")).alias("text")), "text", "found")
-    rows = checkpointed(found.select("doc_id", "repository", "owner", F.explode("found").alias("f"))
+    rows = checkpointed(found.select("doc_id", F.xxhash64("text").alias("text_hash"), "repository", "owner", F.explode("found").alias("f"))
                         .withColumn("value_hash", F.sha2(F.col("f.value").cast("binary"), 256)))
     judged = rows.join(ownership(rows.select("value_hash", "repository", "owner")), "value_hash")
     reported = judged.where(F.col("f.kind").isin(REPORTED) | F.col("live"))
-    return reported.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(
+    return reported.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct(
         "f.start", "f.kind_order", "f.kind", "f.end", "f.value_start", "owners", "repositories", "live"))).alias("findings"))
 
 
+def with_findings(docs: DataFrame, text_hash: str, secrets: DataFrame, into: str) -> DataFrame:
+    """``docs`` with the findings of each row's own id and text, or NULL.
+    Column ``text_hash`` holds the XXH64 of the text and is dropped."""
+    found = secrets.select(F.col("doc_id").alias("secret__id"), F.col("text_hash").alias("secret__text"), F.col("findings").alias(into))
+    same = docs["doc_id"].eqNullSafe(found["secret__id"]) & (docs[text_hash] == found["secret__text"])
+    return docs.join(found, same, "left").drop("secret__id", "secret__text", text_hash)
+
+
 def without_secrets(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     """``docs`` with every live-looking value in ``text`` replaced by
     ``REDACTED``; copied examples stay."""
     live = (find_secrets(docs, repository, owner).withColumn("findings", F.filter("findings", lambda f: f["live"]))
-            .where(F.size("findings") > 0).select(F.col("doc_id").alias("secret__id"), F.col("findings").alias("secret__found")))
-    joined = docs.join(live, docs["doc_id"].eqNullSafe(live["secret__id"]), "left")
+            .where(F.size("findings") > 0))
+    joined = with_findings(docs.withColumn("secret__hash", F.xxhash64("text")), "secret__hash", live, "secret__found")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
 
     def step(state: Column, f: Column) -> Column:
@@ -112,7 +121,7 @@ def without_secrets(docs: DataFrame, repository: str, owner: str) -> DataFrame:
 
     by_value = F.array_sort(F.transform("secret__found", lambda f: F.struct(f["value_start"].alias("value_start"), f["end"].alias("end"))))
     cut = F.aggregate(by_value, start, step, lambda s: F.concat(s["kept"], F.col("text").substr(s["at"] + 1, F.char_length("text"))))
-    return joined.withColumn("text", F.when(F.col("secret__found").isNull(), F.col("text")).otherwise(cut)).drop("secret__id", "secret__found")
+    return joined.withColumn("text", F.when(F.col("secret__found").isNull(), F.col("text")).otherwise(cut)).drop("secret__found")
 
 
 def as_spans(findings: Column) -> Column:
@@ -124,7 +133,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: secrets by kind, their spans, and how many look live. A
     document stands for a repository, its source for the owner."""
     docs = read_text_table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    found = docs.select("doc_id").join(find_secrets(docs, "doc_id", "source"), "doc_id", "left")
+    found = with_findings(docs.select("doc_id", F.xxhash64("text").alias("text_hash")), "text_hash",
+                          find_secrets(docs, "doc_id", "source"), "findings")
     base = F.filter("findings", lambda f: f["kind"].isin(REPORTED))
 
     def number(kind: str) -> Column:
