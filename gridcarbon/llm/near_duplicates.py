@@ -7,14 +7,16 @@ densification), so short texts have full signatures too. Documents that
 agree in a whole band share a bucket.
 
 Documents with equal sets are one class and take part once. Within a bucket,
-members are paired only with three centres, never with each other, so pairs
-grow with the members. One centre is the member that shares most buckets
-with others: in a family of copies that is the text they stem from. The
-others are the member with the smallest id and one that differs from bucket
-to bucket, so that two similar texts meet in some of their shared buckets.
-Pairs become links only if their full sets are similar enough.
+members are first paired with three centres only, so pairs grow with the
+members. One centre is the member that shares most buckets with others: in a
+family of copies that is the text they stem from. The others are the member
+with the smallest id and one that differs from bucket to bucket. Pairs become
+links only if their full sets are similar enough, and links are joined to
+components by passing on smallest ids.
 
-Links are joined to components by passing on smallest ids.
+Most buckets then lie within one component and are done. In the others, more
+and more members become centres and meet the members of other components,
+until every two members of a bucket have been compared or are in one component.
 
 Defined results: words are cut at white space, A-Z in lower case; a text of
 fewer than ``RUN`` words is one run; NULL and empty texts have an empty set
@@ -25,19 +27,23 @@ doc_id belong to one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from gridcarbon.llm.corpus import as_bytes, batch_udf, checkpointed, read_text_table
+from gridcarbon.sources.store import write_once
 
 RUN = 5
 SIMILARITY_PERCENT = 85
 BANDS, ROWS = 32, 8
+PLACES = 1 << 40
 BINS = BANDS * ROWS
+FIRST_CENTRES, MORE_CENTRES = 16, 8  # of the largest open bucket, and their growth by round
 MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, max(RUN, ROWS), np.uint64) | np.uint64(1)
 BORROW_ORDER = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
 
@@ -76,6 +82,11 @@ def buckets_of(runs: np.ndarray) -> np.ndarray:
     return mixed(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
+def place(doc_id: str) -> Column:
+    """A document's place, below ``PLACES``, in an order that mixes all ids."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(PLACES))
+
+
 def signatures(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_hash, buckets) of every document."""
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -108,15 +119,35 @@ def star_pairs(members: DataFrame) -> DataFrame:
             .select(F.least("doc_id", "centre.id").alias("a"), F.greatest("doc_id", "centre.id").alias("b")).distinct())
 
 
+def open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``members`` with their component, in buckets that hold more than one."""
+    labelled = (members.join(labels, "doc_id", "left")
+                .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+    several = (labelled.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size"))
+               .where("least != most").select("bucket", "size"))
+    return checkpointed(labelled.join(several, "bucket"))
+
+
+def pairs_between(members: DataFrame, low: int, high: int) -> DataFrame:
+    """Pairs (a, b) of a bucket's members in different components. One of them
+    has its place in [``low``, ``high``), the other has a later place."""
+    placed = members.select("bucket", F.struct(place("doc_id").alias("place"), "doc_id").alias("at"), "n_shingles", "component")
+    centres = placed.where((F.col("at.place") >= low) & (F.col("at.place") < high)).select(
+        "bucket", F.col("at").alias("centre"), F.col("n_shingles").alias("size"), F.col("component").alias("of"))
+    smaller, larger = F.least("n_shingles", "size"), F.greatest("n_shingles", "size")
+    return (placed.join(centres, "bucket")
+            .where((F.col("at") > F.col("centre")) & (F.col("component") != F.col("of")) & (100 * smaller >= SIMILARITY_PERCENT * larger))
+            .select(F.least("at.doc_id", "centre.doc_id").alias("a"), F.greatest("at.doc_id", "centre.doc_id").alias("b")).distinct())
+
+
 def links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        known = lru_cache(64)(runs_of)
         for left, right in batches:
-            out, text, runs = [], None, None
+            out = []
             for a, b in zip(left, right):
-                if a != text:
-                    text, runs = a, runs_of(a)
-                other = runs_of(b)
+                runs, other = known(a), known(b)
                 common = len(np.intersect1d(runs, other, assume_unique=True))
                 out.append(100 * common >= SIMILARITY_PERCENT * (len(runs) + len(other) - common))
             yield pd.Series(out, dtype=bool)
@@ -132,7 +163,10 @@ def links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """(doc_id, component) for every end of an edge (a, b): the smallest id it
     can reach. Each round takes the smallest label of the neighbours and then
-    that label's own label, so long chains shorten quickly."""
+    that label's own label, so long chains shorten quickly. Labels are written
+    and read again, so that Spark knows their size: its estimates for
+    checkpoints multiply with every join, until planning never ends."""
+    spark = edges.sparkSession
     both = checkpointed(edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
                         .select("e.a", "e.b").distinct())
     labels = checkpointed(both.groupBy(F.col("a").alias("doc_id")).agg(F.least(F.min("b"), F.col("doc_id")).alias("component")))
@@ -141,21 +175,45 @@ def components(edges: DataFrame) -> DataFrame:
         lower = labels.join(reached, labels["doc_id"] == reached["a"]).select(
             "doc_id", F.col("component").alias("before"), F.least("component", "near").alias("component"))
         jump = labels.select(F.col("doc_id").alias("component"), F.col("component").alias("further"))
-        after = checkpointed(lower.join(jump, "component", "left").select(
-            "doc_id", "before", F.least("component", "further").alias("component")))
+        after = write_once(spark, lower.join(jump, "component", "left").select(
+            "doc_id", "before", F.least("component", "further").alias("component")), "labels")
         changed = not after.where("before != component").isEmpty()
         labels = after.select("doc_id", "component")
         if not changed:
             return labels
 
 
+def linked_components(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc_id, component) of the documents that are linked with another,
+    after all members of each bucket have been compared."""
+    tried = checkpointed(star_pairs(members))
+    found = checkpointed(links(tried, docs))
+    labels = components(found)
+    left, low = open_members(members, labels), 0
+    while low < PLACES:
+        largest = left.agg(F.max("size")).first()[0]
+        if largest is None:
+            break
+        high = min(PLACES, max(low * MORE_CENTRES, PLACES * FIRST_CENTRES // largest))
+        if largest <= FIRST_CENTRES * MORE_CENTRES:
+            high = PLACES
+        more = checkpointed(links(pairs_between(left, low, high).join(tried, ["a", "b"], "left_anti"), docs))
+        low = high
+        if not more.isEmpty():
+            found = found.union(more)
+            labels = components(found)
+            if low < PLACES:
+                left = open_members(members, labels)
+    return labels
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document."""
     signed = checkpointed(signatures(docs.where("doc_id IS NOT NULL")))
     classes = signed.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(
         F.min("doc_id").alias("class_id"), F.min_by("buckets", "doc_id").alias("buckets"))
     members = checkpointed(classes.select(F.explode("buckets").alias("bucket"), F.col("class_id").alias("doc_id"), "n_shingles"))
-    labels = components(links(checkpointed(star_pairs(members)), docs))
+    labels = linked_components(members, docs)
     grouped = signed.join(classes.select("set_hash", "n_shingles", "class_id"), ["set_hash", "n_shingles"], "left")
     return (grouped.join(labels.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id")))
