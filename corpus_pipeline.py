@@ -17,6 +17,8 @@ from gridcarbon.llm.packing import pack_texts
 from gridcarbon.llm.secrets import without_secrets
 from gridcarbon.sources.store import write_once
 
+NEAR_COPY_PERCENT = 80  # of the runs of words that two texts have together
+
 
 def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``docs`` with ``n_chars`` of the text as it now is."""
@@ -32,7 +34,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the smallest doc_id."""
-    others = group_near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    others = group_near_duplicates(docs, NEAR_COPY_PERCENT).where("doc_id != component_id").select("doc_id")
     by_id = docs.repartition("doc_id").dropDuplicates(["doc_id", "text"])
     return by_id.join(others, "doc_id", "left_anti").select(*docs.columns)
 

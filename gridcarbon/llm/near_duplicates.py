@@ -39,7 +39,7 @@ from gridcarbon.llm.corpus import as_bytes, batch_udf, checkpointed, read_text_t
 from gridcarbon.sources.store import write_once
 
 RUN = 5
-SIMILARITY_PERCENT = 85
+SIMILARITY_PERCENT = 85  # of the members of two sets, unless a caller asks for another
 BANDS, ROWS = 32, 8
 PLACES = 1 << 40
 BINS = BANDS * ROWS
@@ -101,7 +101,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", signed(as_bytes("text")).alias("s")).select("doc_id", "s.*")
 
 
-def star_pairs(members: DataFrame) -> DataFrame:
+def star_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of each bucket's members with its centres.
     ``members``: (bucket, doc_id, n_shingles)."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -115,7 +115,7 @@ def star_pairs(members: DataFrame) -> DataFrame:
     each = F.explode(F.array_distinct(F.array(*[F.struct(F.col(n)["doc_id"].alias("id"), F.col(n)["n_shingles"].alias("size")) for n in "msc"])))
     pairs = seated.select("bucket", "doc_id", "n_shingles").join(centres.select("bucket", each.alias("centre")), "bucket")
     smaller, larger = F.least("n_shingles", "centre.size"), F.greatest("n_shingles", "centre.size")
-    return (pairs.where((F.col("doc_id") != F.col("centre.id")) & (100 * smaller >= SIMILARITY_PERCENT * larger))
+    return (pairs.where((F.col("doc_id") != F.col("centre.id")) & (100 * smaller >= percent * larger))
             .select(F.least("doc_id", "centre.id").alias("a"), F.greatest("doc_id", "centre.id").alias("b")).distinct())
 
 
@@ -128,7 +128,7 @@ def open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
     return checkpointed(labelled.join(several, "bucket"))
 
 
-def pairs_between(members: DataFrame, low: int, high: int) -> DataFrame:
+def pairs_between(members: DataFrame, low: int, high: int, percent: int) -> DataFrame:
     """Pairs (a, b) of a bucket's members in different components. One of them
     has its place in [``low``, ``high``), the other has a later place."""
     placed = members.select("bucket", F.struct(place("doc_id").alias("place"), "doc_id").alias("at"), "n_shingles", "component")
@@ -136,11 +136,11 @@ def pairs_between(members: DataFrame, low: int, high: int) -> DataFrame:
         "bucket", F.col("at").alias("centre"), F.col("n_shingles").alias("size"), F.col("component").alias("of"))
     smaller, larger = F.least("n_shingles", "size"), F.greatest("n_shingles", "size")
     return (placed.join(centres, "bucket")
-            .where((F.col("at") > F.col("centre")) & (F.col("component") != F.col("of")) & (100 * smaller >= SIMILARITY_PERCENT * larger))
+            .where((F.col("at") > F.col("centre")) & (F.col("component") != F.col("of")) & (100 * smaller >= percent * larger))
             .select(F.least("at.doc_id", "centre.doc_id").alias("a"), F.greatest("at.doc_id", "centre.doc_id").alias("b")).distinct())
 
 
-def links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def links(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         known = lru_cache(64)(runs_of)
@@ -149,7 +149,7 @@ def links(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             for a, b in zip(left, right):
                 runs, other = known(a), known(b)
                 common = len(np.intersect1d(runs, other, assume_unique=True))
-                out.append(100 * common >= SIMILARITY_PERCENT * (len(runs) + len(other) - common))
+                out.append(100 * common >= percent * (len(runs) + len(other) - common))
             yield pd.Series(out, dtype=bool)
 
     similar.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.Series]}
@@ -183,11 +183,11 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def linked_components(members: DataFrame, docs: DataFrame) -> DataFrame:
+def linked_components(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """(doc_id, component) of the documents that are linked with another,
     after all members of each bucket have been compared."""
-    tried = checkpointed(star_pairs(members))
-    found = checkpointed(links(tried, docs))
+    tried = checkpointed(star_pairs(members, percent))
+    found = checkpointed(links(tried, docs, percent))
     labels = components(found)
     left, low = open_members(members, labels), 0
     while low < PLACES:
@@ -197,7 +197,7 @@ def linked_components(members: DataFrame, docs: DataFrame) -> DataFrame:
         high = min(PLACES, max(low * MORE_CENTRES, PLACES * FIRST_CENTRES // largest))
         if largest <= FIRST_CENTRES * MORE_CENTRES:
             high = PLACES
-        more = checkpointed(links(pairs_between(left, low, high).join(tried, ["a", "b"], "left_anti"), docs))
+        more = checkpointed(links(pairs_between(left, low, high, percent).join(tried, ["a", "b"], "left_anti"), docs, percent))
         low = high
         if not more.isEmpty():
             found = found.union(more)
@@ -207,13 +207,14 @@ def linked_components(members: DataFrame, docs: DataFrame) -> DataFrame:
     return labels
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every document."""
+def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for every document. Two are linked
+    if they share at least ``percent`` of the members of both sets."""
     signed = checkpointed(signatures(docs.where("doc_id IS NOT NULL")))
     classes = signed.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(
         F.min("doc_id").alias("class_id"), F.min_by("buckets", "doc_id").alias("buckets"))
     members = checkpointed(classes.select(F.explode("buckets").alias("bucket"), F.col("class_id").alias("doc_id"), "n_shingles"))
-    labels = linked_components(members, docs)
+    labels = linked_components(members, docs, percent)
     grouped = signed.join(classes.select("set_hash", "n_shingles", "class_id"), ["set_hash", "n_shingles"], "left")
     return (grouped.join(labels.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id")))
