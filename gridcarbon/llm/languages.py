@@ -31,6 +31,7 @@ BUCKETS = 1 << 16  # of hashed n-grams
 SWITCH_PENALTY = 8.0
 IMPOSSIBLE = -50.0  # score of a language that does not use the word's script
 UNKNOWN = "und"
+LEAST_KNOWN = 0.3  # of a text's letters, for it to count as in known languages
 FOLDS, HELD_OUT_FOLD = 3, 1
 
 # First code points of letter ranges and their scripts, in ascending order.
@@ -81,27 +82,27 @@ class LanguageModel:
         self.known = used.any(axis=1)
 
     def score_words(self, text: str | None) -> np.ndarray:
-        """Per word: a score for each language, then the number of letters (0
-        if no language uses its script)."""
+        """Per word: a score for each language, then the number of letters in
+        scripts that a language uses, and in others."""
         grams, begins, sizes, scripts = letter_grams(text or "")
-        out = np.zeros((len(begins), len(self.languages) + 1))
+        out = np.zeros((len(begins), len(self.languages) + 2))
         if len(begins) and self.languages:
             scores = np.add.reduceat(self.weights[grams[0]] + self.weights[grams[1]], begins, axis=0) / 2
             known = self.known[scripts]
             scores = scores - scores.max(axis=1, keepdims=True) + self.candidates[scripts]
-            out[:, :-1] = np.where(known[:, None], scores, 0)
-            out[:, -1] = np.where(known, sizes, 0)
+            out[:, :-2] = np.where(known[:, None], scores, 0)
+            out[:, -2], out[:, -1] = np.where(known, sizes, 0), np.where(known, 0, sizes)
         return out
 
     def label(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[np.ndarray], list[bool]]:
-        """Per text: the language of each word, its letters, and whether it
-        has letters. All texts of a batch take each Viterbi step together."""
+        """Per text: the language of each word, its letters in scripts that a
+        language uses and in others, and whether it has letters. All texts of a batch take each Viterbi step together."""
         rows = [self.score_words(t) for t in texts]
         order = np.argsort([-len(r) for r in rows], kind="stable")
         lengths = np.array([len(rows[i]) for i in order])
         longest, states = (int(lengths[0]) if len(lengths) else 0), len(self.languages)
         starts = np.concatenate([[0], np.cumsum(lengths)])[:-1]
-        words = np.concatenate([rows[i] for i in order]) if longest else np.zeros((0, states + 1))
+        words = np.concatenate([rows[i] for i in order]) if longest else np.zeros((0, states + 2))
         came_from = np.zeros((len(words), states), np.int16)
         best = np.zeros((len(rows), states))
         running = np.searchsorted(-lengths, -np.arange(1, longest + 1), "right")
@@ -111,7 +112,7 @@ class LanguageModel:
             jump = now[np.arange(number), top] - SWITCH_PENALTY
             stay = now >= jump[:, None]
             came_from[at] = np.where(stay, np.arange(states), top[:, None])
-            best[:number] = np.where(stay, now, jump[:, None]) + words[at, :-1]
+            best[:number] = np.where(stay, now, jump[:, None]) + words[at, :-2]
         path = np.zeros(len(words), np.int16)
         state = best.argmax(axis=1)
         for step in range(longest - 1, -1, -1):
@@ -121,23 +122,28 @@ class LanguageModel:
             state[:number] = came_from[at, state[:number]]
         labels, letters = [None] * len(rows), [None] * len(rows)
         for i, start, length in zip(order, starts, lengths):
-            labels[i], letters[i] = path[start:start + length], words[start:start + length, -1]
+            labels[i], letters[i] = path[start:start + length], words[start:start + length, -2:]
         return labels, letters, [len(r) > 0 for r in rows]
 
     def identify(self, texts) -> list[tuple[str, float, list[dict]]]:
         """(language, its share of the letters, spans in words) per text."""
+        return [found[:3] for found in self.describe(texts)]
+
+    def describe(self, texts) -> list[tuple[str, float, list[dict], float]]:
+        """As ``identify``, then the share of letters in scripts that any
+        language uses."""
         out = []
         if not self.languages:
-            return [(UNKNOWN, 0.0, []) for _ in texts]
+            return [(UNKNOWN, 0.0, [], 0.0) for _ in texts]
         for labels, letters, has_letters in zip(*self.label(list(texts))):
             if not has_letters:
-                out.append((UNKNOWN, 0.0, []))
+                out.append((UNKNOWN, 0.0, [], 0.0))
                 continue
-            share = np.bincount(labels, letters, len(self.languages))
+            share, total = np.bincount(labels, letters[:, 0], len(self.languages)), max(1.0, letters.sum())
             main = int(share.argmax()) if share.any() else self.main
             edges = [0, *(np.flatnonzero(np.diff(labels)) + 1).tolist(), len(labels)]
             spans = [{"start": a, "end": b, "lang": self.languages[labels[a]]} for a, b in zip(edges, edges[1:])]
-            out.append((self.languages[main], float(share[main] / max(1.0, share.sum())), spans))
+            out.append((self.languages[main], float(share[main] / total), spans, float(share.sum() / total)))
         return out
 
 
@@ -174,23 +180,24 @@ def learn(docs: DataFrame) -> LanguageModel:
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language") -> DataFrame:
-    """``docs`` with a struct ``into``: lang_pred, score and the spans."""
+    """``docs`` with a struct ``into``: lang_pred, score, the spans and
+    the share of letters in scripts of known languages."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             for part in range(0, len(texts), 2000):
-                yield pd.DataFrame(shared.value.identify(texts[part:part + 2000]), columns=["lang_pred", "score", "spans"])
+                yield pd.DataFrame(shared.value.describe(texts[part:part + 2000]), columns=["lang_pred", "score", "spans", "known"])
 
-    schema = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
+    schema = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>, known double"
     return docs.withColumn(into, batch_udf(identify, schema)(F.col(text)))
 
 
 def in_known_language(docs: DataFrame) -> DataFrame:
     """``docs`` whose text is in languages it is labelled with. Texts that mix
-    them stay; texts without letters, or in no script of these languages, go."""
+    them stay; texts without letters, or mostly in scripts of no such language, go."""
     judged = with_language(docs, learn(docs), into="language__")
-    return judged.where((F.col("language__.lang_pred") != UNKNOWN) & (F.col("language__.score") > 0)).drop("language__")
+    return judged.where((F.col("language__.lang_pred") != UNKNOWN) & (F.col("language__.known") >= LEAST_KNOWN)).drop("language__")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

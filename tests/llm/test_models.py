@@ -87,3 +87,12 @@ def test_texts_in_known_languages_stay(spark, sf001):
         F.lit(903).cast("long").alias("doc_id"), "text", F.lit(None).cast("string").alias("lang"), F.lit("s").alias("source"), F.lit(0).cast("long").alias("n_chars"))
     kept = {r["doc_id"] for r in languages.in_known_language(docs.union(odd).union(mixed)).select("doc_id").collect()}
     assert kept == {*range(60), 903}
+
+
+def test_one_known_word_does_not_make_a_text_known(spark, sf001):
+    docs = read_text_table(spark, sf001, "documents").where("doc_id < 60")
+    foreign = "привет всем людям " * 50 + "example"  # made up for the test
+    odd = spark.createDataFrame([(900, foreign, None, "s", len(foreign))], docs.schema)
+    assert languages.in_known_language(docs.union(odd)).where("doc_id = 900").isEmpty()
+    (_, share, _), = languages.learn(docs).identify([foreign])
+    assert 0 < share < 0.1
