@@ -3,8 +3,8 @@
 Patterns find assignments, access keys, long hex strings and other long
 tokens that mix letters and digits. Every found value is hashed, and over
 the whole corpus the distinct repositories and owners of each hash are
-counted. A value that many owners share is a copied example; one that few
-hold looks like a live credential.
+counted. A value that many owners share, or that very many repositories hold,
+is a copied example; any other looks like a live credential.
 
 Assignments, access keys and hex strings are always reported. Other tokens
 (kind ``token``) are added only if they look live.
@@ -42,6 +42,8 @@ HINTS = {
 REPORTED = ["assign", "access", "hex"]
 # A value held by at least this many owners is a copied example.
 EXAMPLE_OWNERS = 4
+# So is one in at least this many repositories, even of a single owner.
+EXAMPLE_REPOSITORIES = 1000
 REDACTED = "<secret>"
 
 FINDING = "array<struct<start: int, kind_order: int, kind: string, end: int, value: string, value_start: int>>"
@@ -81,7 +83,7 @@ def ownership(candidates: DataFrame) -> DataFrame:
     once = candidates.distinct()
     per_owner = once.groupBy("value_hash", "owner").agg(F.count("repository").alias("repositories"))
     return (per_owner.groupBy("value_hash").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
-            .withColumn("live", F.col("owners") < EXAMPLE_OWNERS))
+            .withColumn("live", (F.col("owners") < EXAMPLE_OWNERS) & (F.col("repositories") < EXAMPLE_REPOSITORIES)))
 
 
 def find_secrets(docs: DataFrame, repository: str, owner: str, text: str = "text") -> DataFrame:
