@@ -38,7 +38,7 @@ from gridcarbon.llm.corpus import as_bytes, batch_udf, read_text_table, send_pac
 from gridcarbon.sources.store import write_once
 
 WINDOW = 13
-RUN = 5
+RUN = 8
 MARK_BITS = 28  # 2**28 bits are 32 MB
 BITS_PER_ROW = 1 << 15  # as Spark's bitmap functions have them
 STRETCH_WINDOWS = 4000  # longer stretches are cut, each window staying whole
@@ -77,16 +77,10 @@ def spans_of(hit: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
 
 
-def marks_of_shared_names(docs: DataFrame) -> np.ndarray:
-    """Bits that are set for the names of windows in two documents or more."""
-    def names(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([np.unique(window_names(text.split())).view(np.int64) for text in batch])
-
-    named = docs.select("doc_id", F.explode(batch_udf(names, "array<bigint>")(as_bytes("text"))).alias("name"))
-    shared = named.groupBy("name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    bit = F.shiftrightunsigned("name", 64 - MARK_BITS)
-    rows = (shared.groupBy(F.floor(bit / BITS_PER_ROW).alias("row"))
+def marks_of(hashes: DataFrame) -> np.ndarray:
+    """Bits that are set for the values of the column ``hash``."""
+    bit = F.shiftrightunsigned("hash", 64 - MARK_BITS)
+    rows = (hashes.groupBy(F.floor(bit / BITS_PER_ROW).alias("row"))
             .agg(F.bitmap_construct_agg(bit % BITS_PER_ROW).alias("bits")).collect())
     marks = np.zeros((1 << MARK_BITS) // 8, np.uint8).reshape(-1, BITS_PER_ROW // 8)
     for row in rows:
@@ -94,38 +88,52 @@ def marks_of_shared_names(docs: DataFrame) -> np.ndarray:
     return marks.reshape(-1)
 
 
+def is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes >> np.uint64(64 - MARK_BITS)
+    return (marks[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def shared_names(docs: DataFrame) -> DataFrame:
+    """Names (column ``hash``) of windows in two documents or more."""
+    def names(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([np.unique(window_names(text.split())).view(np.int64) for text in batch])
+
+    return docs.select(F.explode(batch_udf(names, "array<bigint>")(as_bytes("text"))).alias("hash")).groupBy("hash").count().where("count > 1")
+
+
 def marked_stretches(docs: DataFrame, marks: np.ndarray) -> DataFrame:
-    """(doc_id, text_hash, start, stretch): the words under marked names.
-    Cut stretches overlap, so that each of their windows is in one of them."""
-    shared_marks = docs.sparkSession.sparkContext.broadcast(marks)
+    """(doc_id, text_hash, start, stretch, stretch_id): the words under marked
+    names. Cut stretches overlap, so that each of their windows is in one."""
+    sent = docs.sparkSession.sparkContext.broadcast(marks)
 
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bits = shared_marks.value
         for batch in batches:
             found = []
             for text in batch:
                 words = text.split()
-                bit = window_names(words) >> np.uint64(64 - MARK_BITS)
-                hit = (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
                 found.append([{"start": at, "stretch": b" ".join(words[at:min(at + STRETCH_WINDOWS, end) + WINDOW - 1])}
-                              for start, end in spans_of(hit).tolist() for at in range(start, end, STRETCH_WINDOWS)])
+                              for start, end in spans_of(is_marked(sent.value, window_names(words))).tolist()
+                              for at in range(start, end, STRETCH_WINDOWS)])
             yield pd.Series(found)
 
     stretches = batch_udf(cut, "array<struct<start: int, stretch: binary>>")(as_bytes("text"))
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(stretches))
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(stretches))
+            .withColumn("stretch_id", F.monotonically_increasing_id()))
 
 
 def first_documents(stretches: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, start, owners): for each window of a stretch the
-    smallest id among the documents that hold it, 0 places for windows that one document holds."""
+    """(stretch_id, owners): for each window that occurs elsewhere too, its
+    place in the stretch and the smallest id among its documents."""
     def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield pd.Series([hashes_of(stretch.split(), WINDOW).view(np.int64) for stretch in batch])
 
-    windows = stretches.select("doc_id", "text_hash", "start", F.posexplode(batch_udf(hashes, "array<bigint>")("stretch")).alias("place", "window"))
-    owners = windows.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).where("owner < last")
-    return (windows.join(owners.select("window", "owner"), "window").groupBy("doc_id", "text_hash", "start")
-            .agg(F.collect_list(F.struct("place", "owner")).alias("owners")))
+    each = F.posexplode(batch_udf(hashes, "array<bigint>")("stretch")).alias("place", "window")
+    owners = (stretches.select("doc_id", each).groupBy("window").agg(F.min("doc_id").alias("owner"), F.count("*").alias("times"))
+              .where("times > 1").select("window", "owner"))
+    return (stretches.select("stretch_id", each).join(owners, "window")
+            .groupBy("stretch_id").agg(F.collect_list(F.struct("place", "owner")).alias("owners")))
 
 
 def pieces_by_owner(stretches: DataFrame) -> DataFrame:
@@ -146,8 +154,7 @@ def pieces_by_owner(stretches: DataFrame) -> DataFrame:
 
     cut.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.Series]}
     pieces = batch_udf(cut, "array<struct<owner: bigint, `from`: int, piece: binary, n_words: int>>")("stretch", "owners")
-    keys = ["doc_id", "text_hash", "start"]
-    return (stretches.join(first_documents(stretches), keys).select(*keys, F.inline(pieces))
+    return (stretches.join(first_documents(stretches), "stretch_id").select("doc_id", "text_hash", "start", F.inline(pieces))
             .select("doc_id", "text_hash", "owner", (F.col("start") + F.col("from")).alias("start"), "piece", "n_words"))
 
 
@@ -189,25 +196,17 @@ def repeated_spans(pieces: DataFrame) -> DataFrame:
     return seated.mapInPandas(follow, "doc_id bigint, text_hash bigint, start int, end int")
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``passages``: the number of words, how many are removed,
-    and the text that stays, its words joined by single spaces."""
-    spark = docs.sparkSession
-    named = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    stretches = write_once(spark, marked_stretches(named, marks_of_shared_names(named)), "marked-stretches")
-    pieces = write_once(spark, pieces_by_owner(stretches), "repeated-pieces")
-    spans = repeated_spans(pieces).groupBy(F.col("doc_id").alias("span_doc"), F.col("text_hash").alias("span_text")).agg(
-        F.collect_list(F.struct("start", "end")).alias("removed_spans"))
-
+def without_spans(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``passages`` in the place of ``removed_spans``."""
     def remove(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, removed in batches:
             counts, cuts, kept = [], [], []
-            for text, spans_of_text in zip(texts, removed):
+            for text, spans in zip(texts, removed):
                 words = text.split()
                 counts.append(len(words))
-                if spans_of_text is not None:
+                if spans is not None:
                     stays = np.ones(len(words), bool)
-                    for span in spans_of_text:
+                    for span in spans:
                         stays[span["start"]:span["end"]] = False
                     words = [word for word, stay in zip(words, stays.tolist()) if stay]
                 cuts.append(counts[-1] - len(words))
@@ -216,8 +215,30 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     remove.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.DataFrame]}
     passages = batch_udf(remove, "n_words bigint, n_removed bigint, kept string")(as_bytes("text"), "removed_spans")
-    joined = docs.join(spans, (docs["doc_id"] == spans["span_doc"]) & (F.xxhash64(docs["text"]) == spans["span_text"]), "left")
-    return joined.select(*[docs[c] for c in docs.columns if c != "passages"], passages.alias("passages"))
+    return docs.withColumn("passages", passages).drop("removed_spans")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``passages``: the number of words, how many are removed,
+    and the text that stays, its words joined by single spaces. Only texts
+    that lose something are shuffled, and few others."""
+    spark = docs.sparkSession
+    named = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    stretches = write_once(spark, marked_stretches(named, marks_of(shared_names(named))), "marked-stretches")
+    pieces = write_once(spark, pieces_by_owner(stretches), "repeated-pieces")
+    found = repeated_spans(pieces).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("removed_spans"))
+    spans = write_once(spark, found, "repeated-spans").withColumnsRenamed({"doc_id": "span_doc", "text_hash": "span_text"})
+    sent = spark.sparkContext.broadcast(marks_of(spans.select(F.col("span_text").alias("hash"))))
+
+    def changes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series(is_marked(sent.value, batch.to_numpy(np.int64).view(np.uint64)))
+
+    split = docs.drop("passages").withColumn("loses_words", batch_udf(changes, "boolean")(F.xxhash64("text")))
+    whole = split.where("NOT loses_words").withColumn("removed_spans", F.lit(None).cast(spans.schema["removed_spans"].dataType))
+    cut = split.where("loses_words").join(
+        spans, (F.col("doc_id") == F.col("span_doc")) & (F.xxhash64("text") == F.col("span_text")), "left").drop("span_doc", "span_text")
+    return without_spans(whole.unionByName(cut).drop("loses_words"))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
