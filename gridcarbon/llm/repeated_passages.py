@@ -4,18 +4,20 @@ A window is ``WINDOW`` consecutive words. Every word is removed that lies in a
 window whose words also stand, in this order, in a document with a smaller id.
 
 1. Each window is named by the least hash among its runs of ``RUN`` words, so
-   equal windows have equal names and neighbours mostly share one. Names held
-   by one document only can't belong to a repeated window. The others are
-   marked in a table of bits of fixed size that every executor gets; marks that
-   fall together only let a few more windows through.
-2. Stretches of text under marked names, a small part of most corpora, are
-   written out. Hashes of their windows tell each window's first document.
-3. These first occurrences are the references. They are cut into shards of
-   limited size; a suffix automaton of each shard follows the stretches of
-   other documents and reports every match of a whole window. A stretch visits
-   only the shards of its windows' first documents, so work grows with the
-   repeated text and not with documents times shards. A shard that very many
-   stretches visit is dealt to several tasks.
+   equal windows have equal names and neighbours mostly share one. Names that
+   occur once can't belong to a repeated window. The others are marked in a
+   table of bits of fixed size that every executor gets; marks that fall
+   together only let a few more windows through.
+2. Stretches of text under marked names are written out, and for each name the
+   first document that has it. Its stretches are the references.
+3. References are cut into shards of limited size. A suffix automaton of each
+   shard follows the stretches of other documents and reports every match of a
+   whole window. A stretch visits only the shard of its names' first documents,
+   so work grows with the repeated text and not with documents times shards. A
+   shard that very many stretches visit is dealt to several tasks.
+4. A few windows share a name with an earlier document that does not hold them.
+   What no automaton matched goes through steps 2 and 3 once more, with the
+   hash of all its words as a window's name.
 
 Defined results: words are cut at white space and compared exactly; NULL,
 empty and shorter texts have no window and lose nothing; rows that repeat a
@@ -38,7 +40,7 @@ from gridcarbon.llm.corpus import as_bytes, batch_udf, read_text_table, send_pac
 from gridcarbon.sources.store import write_once
 
 WINDOW = 13
-RUN = 8
+RUN = 5
 MARK_BITS = 28  # 2**28 bits are 32 MB
 BITS_PER_ROW = 1 << 15  # as Spark's bitmap functions have them
 STRETCH_WINDOWS = 4000  # longer stretches are cut, each window staying whole
@@ -72,6 +74,10 @@ def window_names(words: list[bytes]) -> np.ndarray:
     return least
 
 
+def window_hashes(words: list[bytes]) -> np.ndarray:
+    return hashes_of(words, WINDOW)
+
+
 def spans_of(hit: np.ndarray) -> np.ndarray:
     """(start, end) of each unbroken row of set entries."""
     return np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
@@ -122,45 +128,53 @@ def marked_stretches(docs: DataFrame, marks: np.ndarray) -> DataFrame:
             .withColumn("stretch_id", F.monotonically_increasing_id()))
 
 
-def first_documents(stretches: DataFrame) -> DataFrame:
-    """(stretch_id, owners): for each window that occurs elsewhere too, its
-    place in the stretch and the smallest id among its documents."""
-    def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def first_documents(stretches: DataFrame, names_of) -> DataFrame:
+    """(stretch_id, owners): for each row of windows with one name that occurs
+    elsewhere too, its place and length and the smallest id that has the name."""
+    def names(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([hashes_of(stretch.split(), WINDOW).view(np.int64) for stretch in batch])
+            found = []
+            for stretch in batch:
+                named = names_of(stretch.split())
+                place = np.flatnonzero(np.diff(named, prepend=~named[:1]))
+                length = np.diff(place, append=len(named))
+                found.append([{"place": p, "length": n, "name": h}
+                              for p, n, h in zip(place.tolist(), length.tolist(), named[place].view(np.int64).tolist())])
+            yield pd.Series(found)
 
-    each = F.posexplode(batch_udf(hashes, "array<bigint>")("stretch")).alias("place", "window")
-    owners = (stretches.select("doc_id", each).groupBy("window").agg(F.min("doc_id").alias("owner"), F.count("*").alias("times"))
-              .where("times > 1").select("window", "owner"))
-    return (stretches.select("stretch_id", each).join(owners, "window")
-            .groupBy("stretch_id").agg(F.collect_list(F.struct("place", "owner")).alias("owners")))
+    each = F.inline(batch_udf(names, "array<struct<place: int, length: int, name: bigint>>")("stretch"))
+    owners = (stretches.select("doc_id", each).groupBy("name").agg(F.min("doc_id").alias("owner"), F.count("*").alias("times"))
+              .where("times > 1").select("name", "owner"))
+    return (stretches.select("stretch_id", each).join(owners, "name")
+            .groupBy("stretch_id").agg(F.collect_list(F.struct("place", "length", "owner")).alias("owners")))
 
 
-def pieces_by_owner(stretches: DataFrame) -> DataFrame:
+def pieces_by_owner(stretches: DataFrame, names_of) -> DataFrame:
     """(doc_id, text_hash, owner, start, piece, n_words): neighbouring windows
-    with the same first document, as text."""
+    whose names have the same first document, as text."""
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, owners in batches:
             found = []
-            for text, windows in zip(texts, owners):
+            for text, rows in zip(texts, owners):
                 words = text.split()
-                windows = sorted((w["place"], w["owner"]) for w in windows)
-                place, owner = (np.array(column) for column in zip(*windows))
-                breaks = np.flatnonzero((np.diff(place) > 1) | (np.diff(owner) != 0)) + 1
-                found.append([{"owner": int(owner[a]), "from": int(place[a]), "piece": b" ".join(words[place[a]:place[b - 1] + WINDOW]),
-                               "n_words": int(place[b - 1] - place[a]) + WINDOW}
+                place, length, owner = np.array(sorted((r["place"], r["length"], r["owner"]) for r in rows)).T
+                end = place + length
+                breaks = np.flatnonzero((place[1:] != end[:-1]) | (owner[1:] != owner[:-1])) + 1
+                found.append([{"owner": int(owner[a]), "from": int(place[a]), "piece": b" ".join(words[place[a]:end[b - 1] + WINDOW - 1]),
+                               "n_words": int(end[b - 1] - place[a]) + WINDOW - 1}
                               for a, b in zip([0, *breaks.tolist()], [*breaks.tolist(), len(place)])])
             yield pd.Series(found)
 
     cut.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.Series]}
     pieces = batch_udf(cut, "array<struct<owner: bigint, `from`: int, piece: binary, n_words: int>>")("stretch", "owners")
-    return (stretches.join(first_documents(stretches), "stretch_id").select("doc_id", "text_hash", "start", F.inline(pieces))
+    return (stretches.join(first_documents(stretches, names_of), "stretch_id").select("doc_id", "text_hash", "start", F.inline(pieces))
             .select("doc_id", "text_hash", "owner", (F.col("start") + F.col("from")).alias("start"), "piece", "n_words"))
 
 
-def repeated_spans(pieces: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, start, end) of words in windows that the automaton
-    of a shard of references finds in an earlier document."""
+def matched_pieces(pieces: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, start, end, stretch): words in windows that the
+    automaton of a shard of references finds in an earlier document. Rows with
+    a ``stretch`` hold windows that it doesn't find, as text."""
     is_reference = F.col("doc_id") == F.col("owner")
     words = pieces.agg(F.sum(F.when(is_reference, F.col("n_words")))).first()[0] or 0
     sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(1 + words // SHARD_WORDS)))
@@ -172,28 +186,44 @@ def repeated_spans(pieces: DataFrame) -> DataFrame:
               .repartition("shard", "task").sortWithinPartitions("shard", "task", "visits"))
 
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        at, references, automaton, first = None, [], None, {}
+        at, references, vocabulary, automaton, first = None, [], {}, None, {}
         for batch in batches:
             found = []
             for shard, task, visits, doc_id, text_hash, start, piece in batch.itertuples(index=False):
                 if at != (shard, task):
-                    at, references, automaton, vocabulary = (shard, task), [], None, {}
+                    at, references, vocabulary, automaton = (shard, task), [], {}, None
+                words = piece.split()
                 if not visits:
-                    references.append((doc_id, [vocabulary.setdefault(w, len(vocabulary)) for w in piece.split()]))
+                    references.append((doc_id, [vocabulary.setdefault(w, len(vocabulary)) for w in words]))
                     continue
                 if automaton is None:
                     automaton = SuffixAutomaton([ids for _, ids in references], WINDOW)
                     first = {state: min(references[i][0] for i in owners) for state, owners in automaton.owners.items()}
-                ids = [vocabulary.get(w, -1) for w in piece.split()]
-                hit = np.zeros(len(ids), bool)
-                for end, _, _, states in automaton.matches(ids):
-                    if first[states[0]] < doc_id:
-                        hit[end - WINDOW:end] = True
-                found += [(doc_id, text_hash, start + a, start + b) for a, b in spans_of(hit).tolist()]
-            yield pd.DataFrame(found, columns=["doc_id", "text_hash", "start", "end"])
+                known = np.zeros(len(words) - WINDOW + 1, bool)
+                for end, _, _, states in automaton.matches([vocabulary.get(w, -1) for w in words]):
+                    known[end - WINDOW] = first[states[0]] < doc_id
+                found += [(doc_id, text_hash, start + a, start + b + WINDOW - 1, None) for a, b in spans_of(known).tolist()]
+                found += [(doc_id, text_hash, start + a, start + b + WINDOW - 1, b" ".join(words[a:b + WINDOW - 1]))
+                          for a, b in spans_of(~known).tolist()]
+            yield pd.DataFrame(found, columns=["doc_id", "text_hash", "start", "end", "stretch"])
 
     send_package()
-    return seated.mapInPandas(follow, "doc_id bigint, text_hash bigint, start int, end int")
+    return seated.mapInPandas(follow, "doc_id bigint, text_hash bigint, start int, end int, stretch binary")
+
+
+def repeated_spans(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, removed_spans) of the texts that lose words."""
+    spark = docs.sparkSession
+    stretches = write_once(spark, marked_stretches(docs, marks_of(shared_names(docs))), "marked-stretches")
+    found = []
+    for names_of in (window_names, window_hashes):
+        pieces = write_once(spark, pieces_by_owner(stretches, names_of), "repeated-pieces")
+        matched = write_once(spark, matched_pieces(pieces), "matched-pieces")
+        found.append(matched.where("stretch IS NULL"))
+        left = matched.where("stretch IS NOT NULL").withColumn("stretch_id", F.monotonically_increasing_id())
+        stretches = write_once(spark, left, "unmatched-stretches")
+    both = found[0].union(found[1]).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("removed_spans"))
+    return write_once(spark, both, "repeated-spans")
 
 
 def without_spans(docs: DataFrame) -> DataFrame:
@@ -223,11 +253,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     and the text that stays, its words joined by single spaces. Only texts
     that lose something are shuffled, and few others."""
     spark = docs.sparkSession
-    named = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    stretches = write_once(spark, marked_stretches(named, marks_of(shared_names(named))), "marked-stretches")
-    pieces = write_once(spark, pieces_by_owner(stretches), "repeated-pieces")
-    found = repeated_spans(pieces).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("removed_spans"))
-    spans = write_once(spark, found, "repeated-spans").withColumnsRenamed({"doc_id": "span_doc", "text_hash": "span_text"})
+    spans = repeated_spans(docs.where("doc_id IS NOT NULL").select("doc_id", "text")).withColumnsRenamed(
+        {"doc_id": "span_doc", "text_hash": "span_text"})
     sent = spark.sparkContext.broadcast(marks_of(spans.select(F.col("span_text").alias("hash"))))
 
     def changes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
