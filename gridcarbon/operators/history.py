@@ -50,7 +50,7 @@ def upsert_newer(target: DataFrame, batch: DataFrame, key: str = "facility_id",
 HISTORY_COLUMNS = ("scd_id", "valid_from", "valid_to")
 
 
-def scd2_step(closed: DataFrame | None, open_versions: DataFrame | None, snapshot: DataFrame, as_of,
+def scd2_step(closed: DataFrame | None, unsettled: DataFrame | None, snapshot: DataFrame, as_of,
               key: str = "facility_id", updated_at: str = "updated_at",
               invalidate_deleted: bool = True) -> tuple[DataFrame, DataFrame]:
     """Fold one full snapshot of the source, observed at ``as_of``.
@@ -58,69 +58,59 @@ def scd2_step(closed: DataFrame | None, open_versions: DataFrame | None, snapsho
     * a key seen for the first time opens a version at its ``updated_at``;
     * a strictly newer ``updated_at`` closes the open version at that time
       and opens a new one at it; equal, older or NULL stamps change nothing;
-    * an open key missing from the snapshot closes at ``as_of`` (unless
-      ``invalidate_deleted`` is false, for partial snapshots);
+    * an open key missing from the snapshot closes at ``as_of``, or at its own
+      start if that is later (unless ``invalidate_deleted`` is false, for
+      partial snapshots);
     * a key that returns opens at the later of its ``updated_at`` and the end
-      of its last version, so intervals never overlap.
-
-    ``snapshot`` holds one row per key with the source's columns. Closed
-    versions never change, so they are only read (for the end of each
-    key's last version). Returns the versions this run closes and the open
-    versions after it; one shuffle on the key joins open versions to the
-    snapshot.
+      of its last version, so intervals never overlap. A last version that
+      started at the same instant lasted no time and is replaced.
+
+    ``snapshot`` holds one row per key with the source's columns. ``unsettled``
+    holds the versions that a later run may still change, at most one per key:
+    those that are open, and those that closed at their own start. ``closed``
+    versions never change, so they are only read (for the end of each key's
+    last version). Returns the versions this run settles and the unsettled
+    ones after it; one shuffle on the key joins these to the snapshot.
     """
-    src_cols = [c for c in snapshot.columns]
+    src_cols = list(snapshot.columns)
     as_of_col = as_of if not isinstance(as_of, str) else F.lit(as_of).cast("timestamp_ntz")
+    never = F.lit(None).cast("timestamp_ntz")
     s = snapshot.select(*[F.col(c).alias("s_" + c) for c in src_cols])
-    if open_versions is None and closed is None:
-        opened = s.select(*[F.col("s_" + c).alias(c) for c in src_cols],
-                          F.col("s_" + updated_at).alias("valid_from"),
-                          F.lit(None).cast("timestamp_ntz").alias("valid_to"))
-        opened = _finish(opened, key, src_cols)
-        return opened.where(F.lit(False)), opened
-
-    hist_cols = src_cols + ["valid_from", "valid_to"]
-    empty = snapshot.sparkSession.createDataFrame([], _finish(
-        s.select(*[F.col("s_" + c).alias(c) for c in src_cols],
-                 F.lit(None).cast("timestamp_ntz").alias("valid_from"),
-                 F.lit(None).cast("timestamp_ntz").alias("valid_to")), key, src_cols).schema)
-    closed = empty if closed is None else closed
-    open_versions = empty if open_versions is None else open_versions
-    last_end = closed.groupBy(key).agg(F.max("valid_to").alias("l_last_end")) \
-        .withColumnRenamed(key, "l_" + key)
-    o = open_versions.select(*[F.col(c).alias("o_" + c) for c in hist_cols])
+    first = _finish(snapshot.select(*src_cols, F.col(updated_at).alias("valid_from"), never.alias("valid_to")), key, src_cols)
+    if unsettled is None and closed is None:
+        return first.where(F.lit(False)), first
 
+    empty = snapshot.sparkSession.createDataFrame([], first.schema)
+    closed = empty if closed is None else closed
+    unsettled = empty if unsettled is None else unsettled
+    last_end = closed.groupBy(F.col(key).alias("l_" + key)).agg(F.max("valid_to").alias("l_last_end"))
+    o = unsettled.select(*[F.col(c).alias("o_" + c) for c in [*src_cols, "valid_from", "valid_to"]])
     j = (
         s.join(o, on=F.col("s_" + key) == F.col("o_" + key), how="full_outer")
         .join(last_end, on=F.col("s_" + key) == F.col("l_" + key), how="left")
     )
-    has_o = F.col("o_" + key).isNotNull()
-    has_s = F.col("s_" + key).isNotNull()
-    newer = F.coalesce(F.col("s_" + updated_at) > F.col("o_valid_from"), F.lit(False))
-    old_end = (
-        F.when(has_o & has_s & newer, F.col("s_" + updated_at))
-        .when(has_o & ~has_s & F.lit(invalidate_deleted), as_of_col)
+    stored, seen = F.col("o_" + key).isNotNull(), F.col("s_" + key).isNotNull()
+    is_open = stored & F.col("o_valid_to").isNull()
+    newer = is_open & F.coalesce(F.col("s_" + updated_at) > F.col("o_valid_from"), F.lit(False))
+    returns = seen & ~is_open
+    opens_at = F.when(newer, F.col("s_" + updated_at)).otherwise(
+        F.greatest(F.col("s_" + updated_at), F.col("o_valid_to"), F.col("l_last_end")))
+    replaced = returns & stored & (opens_at == F.col("o_valid_from"))
+    ends_at = (
+        F.when(newer, F.col("s_" + updated_at))
+        .when(is_open & ~seen & F.lit(invalidate_deleted), F.greatest(as_of_col, F.col("o_valid_from")))
         .otherwise(F.col("o_valid_to"))
     )
-    old_row = F.when(
-        has_o,
-        F.struct(*[F.col("o_" + c).alias(c) for c in src_cols],
-                 F.col("o_valid_from").alias("valid_from"), old_end.alias("valid_to")),
-    )
-    new_from = F.when(has_o, F.col("s_" + updated_at)).otherwise(
-        F.greatest(F.col("s_" + updated_at), F.col("l_last_end"))
-    )
-    new_row = F.when(
-        has_s & (~has_o | newer),
-        F.struct(*[F.col("s_" + c).alias(c) for c in src_cols],
-                 new_from.alias("valid_from"),
-                 F.lit(None).cast("timestamp_ntz").alias("valid_to")),
-    )
-    touched = _finish(
-        j.select(F.explode(F.array(old_row, new_row)).alias("v")).where(F.col("v").isNotNull()).select("v.*"),
-        key, src_cols,
-    )
-    return touched.where(F.col("valid_to").isNotNull()), touched.where(F.col("valid_to").isNull())
+    lasted = F.coalesce(ends_at > F.col("o_valid_from"), ends_at.isNotNull())
+    old_row = F.when(stored & ~F.coalesce(replaced, F.lit(False)), F.struct(
+        *[F.col("o_" + c).alias(c) for c in src_cols], F.col("o_valid_from").alias("valid_from"),
+        ends_at.alias("valid_to"), (lasted | returns).alias("settled")))
+    new_row = F.when(newer | returns, F.struct(
+        *[F.col("s_" + c).alias(c) for c in src_cols], opens_at.alias("valid_from"), never.alias("valid_to"),
+        F.lit(False).alias("settled")))
+    touched = j.select(F.explode(F.array(old_row, new_row)).alias("v")).where(F.col("v").isNotNull())
+    return (_finish(touched.where("v.settled").select("v.*"), key, src_cols),
+            _finish(touched.where("NOT v.settled").select("v.*"), key, src_cols))
 
 
 def scd2_apply(history: DataFrame | None, snapshot: DataFrame, as_of, key: str = "facility_id",
@@ -132,11 +122,14 @@ def scd2_apply(history: DataFrame | None, snapshot: DataFrame, as_of, key: str =
     """
     if history is None:
         return scd2_step(None, None, snapshot, as_of, key, updated_at, invalidate_deleted)[1]
-    closed = history.where(F.col("valid_to").isNotNull())
-    open_versions = history.where(F.col("valid_to").isNull())
-    newly_closed, now_open = scd2_step(closed, open_versions, snapshot, as_of, key, updated_at,
-                                       invalidate_deleted)
-    return closed.unionByName(newly_closed).unionByName(now_open)
+    latest = F.max("valid_from").over(Window.partitionBy(key))
+    empty_last = (F.col("valid_to") == F.col("valid_from")) & (F.col("valid_from") == F.col("latest_start"))
+    marked = history.withColumn("latest_start", latest).withColumn(
+        "unsettled", F.col("valid_to").isNull() | F.coalesce(empty_last, F.lit(False)))
+    closed = marked.where("NOT unsettled").select(*history.columns)
+    settled, unsettled = scd2_step(closed, marked.where("unsettled").select(*history.columns), snapshot, as_of, key,
+                                   updated_at, invalidate_deleted)
+    return closed.unionByName(settled).unionByName(unsettled)
 
 
 def _finish(df: DataFrame, key: str, src_cols: list[str]) -> DataFrame:
@@ -168,12 +161,14 @@ def history_from_snapshots(snapshots: DataFrame, run_col: str = "snapshot_at", k
     one row per key and run.
 
     Per key, consecutive runs in which it is present form a segment. A
-    segment opens a version at the later of its first ``updated_at`` and
-    the end of the previous segment; inside a segment a row opens a new
-    version exactly when its ``updated_at`` exceeds every start so far; a
-    segment whose first start is NULL never does, as nothing exceeds NULL. A
-    version ends where the next one starts, or at the first run that misses
-    the key; it stays open if the key is in the last run.
+    segment ends at the first run that misses the key, or at the start of its
+    last version if that is later. It opens a version at the later of its
+    first ``updated_at`` and the end of the previous segment; inside a segment
+    a row opens a new version exactly when its ``updated_at`` exceeds every
+    start so far; a segment whose first start is NULL never does, as nothing
+    exceeds NULL. A version ends where the next one starts, or with its
+    segment; it stays open if the key is in the last run. A segment's last
+    version is left out if the next segment opens at the very same instant.
     """
     src_cols = [c for c in snapshots.columns if c != run_col]
     spark = snapshots.sparkSession
@@ -181,36 +176,31 @@ def history_from_snapshots(snapshots: DataFrame, run_col: str = "snapshot_at", k
     run_times = sorted(r[0] for r in snapshots.select(run_col).where(F.col(run_col).isNotNull())
                        .distinct().collect())
     run_type = snapshots.schema[run_col].dataType.simpleString()
-    numbered = spark.createDataFrame([(t, i + 1) for i, t in enumerate(run_times)],
-                                     f"{run_col} {run_type}, run_no int")
-    next_run = spark.createDataFrame([(i, t) for i, t in enumerate(run_times)],
-                                     f"prev_no int, next_run_at {run_type}")
-    obs = snapshots.join(numbered, on=run_col, how="inner")
+    numbered = spark.createDataFrame([(t, i + 1, run_times[i + 1] if i + 1 < len(run_times) else None)
+                                      for i, t in enumerate(run_times)], f"{run_col} {run_type}, run_no int, next_run_at {run_type}")
     by_key = Window.partitionBy(key).orderBy("run_no")
-    obs = obs.withColumn("prev_no", F.lag("run_no").over(by_key))
-    obs = obs.withColumn(
-        "seg_start", F.col("prev_no").isNull() | (F.col("prev_no") != F.col("run_no") - 1)
-    ).withColumn("segment", F.sum(F.col("seg_start").cast("int")).over(
-        by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    # End of the previous segment: the first run after its last row.
-    obs = obs.join(next_run.withColumnRenamed("next_run_at", "reopen_at"),
-                   on="prev_no", how="left")
-    start_at = F.when(
-        F.col("seg_start"), F.greatest(F.col(updated_at), F.when(F.col("prev_no").isNotNull(), F.col("reopen_at")))
-    ).otherwise(F.col(updated_at))
-    by_seg = Window.partitionBy(key, "segment").orderBy("run_no")
-    obs = obs.withColumn("start_at", start_at).withColumn(
-        "max_before", F.max("start_at").over(by_seg.rowsBetween(Window.unboundedPreceding, -1))
-    ).withColumn("seg_from", F.first("start_at").over(by_seg)).withColumn("seg_last_no", F.max("run_no").over(
-        by_seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    opens = obs.where(F.col("seg_start") | F.coalesce(
-        F.col("seg_from").isNotNull() & (F.col("start_at") > F.col("max_before")), F.lit(False)))
-    seg_end = next_run.select(F.col("prev_no").alias("seg_last_no"), F.col("next_run_at").alias("seg_end_at"))
-    opens = opens.join(seg_end, on="seg_last_no", how="left")
-    versions = opens.withColumn(
-        "valid_to",
-        F.coalesce(F.lead("start_at").over(Window.partitionBy(key, "segment").orderBy("run_no")),
-                   F.col("seg_end_at")),
+    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    obs = (
+        snapshots.join(numbered, on=run_col, how="inner")
+        .withColumn("prev_no", F.lag("run_no").over(by_key))
+        .withColumn("seg_start", F.col("prev_no").isNull() | (F.col("prev_no") != F.col("run_no") - 1))
+        .withColumn("segment", F.sum(F.col("seg_start").cast("int")).over(by_key))
     )
-    out = versions.select(*src_cols, F.col("start_at").alias("valid_from"), "valid_to")
-    return _finish(out, key, src_cols)
+    # Only a key's first segment can start at NULL; its later stamps open nothing.
+    starts_at_null = (F.col("segment") == 1) & F.first(F.col(updated_at).isNull()).over(by_key)
+    obs = obs.withColumn("stamp", F.when(~starts_at_null, F.col(updated_at)))
+    # The end of all earlier segments: their latest stamp or first missing run.
+    obs = obs.withColumn("reopens_at", F.when(F.col("seg_start"), F.greatest(
+        F.max("stamp").over(before), F.lag("next_run_at").over(by_key))))
+    obs = obs.withColumn("start_at", F.greatest("stamp", "reopens_at"))
+    by_seg = Window.partitionBy(key, "segment").orderBy("run_no")
+    obs = obs.withColumn("max_before", F.max("start_at").over(by_seg.rowsBetween(Window.unboundedPreceding, -1)))
+    whole_seg = Window.partitionBy(key, "segment").orderBy("run_no").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    obs = obs.withColumn("missed_at", F.last("next_run_at").over(whole_seg))
+    opens = obs.where(F.col("seg_start") | F.coalesce(F.col("start_at") > F.col("max_before"), F.lit(False)))
+    next_in_seg = F.lead("start_at").over(by_seg)
+    closes_at = F.when(F.col("missed_at").isNotNull(), F.greatest("missed_at", "start_at"))
+    versions = opens.withColumn("valid_to", F.coalesce(next_in_seg, closes_at)).withColumn(
+        "next_start", F.lead("start_at").over(by_key))
+    kept = versions.where(~F.coalesce(F.col("next_start") == F.col("start_at"), F.lit(False)))
+    return _finish(kept.select(*src_cols, F.col("start_at").alias("valid_from"), "valid_to"), key, src_cols)

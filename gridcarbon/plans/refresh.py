@@ -95,12 +95,13 @@ def stage_snapshots(snapshots: DataFrame) -> DataFrame:
 def snapshot_history(store: TableStore, snapshots: DataFrame, table: str = "facility_history") -> DataFrame:
     """Fold every snapshot run, in ``snapshot_at`` order, into the history.
 
-    Closed versions never change, so each run appends the versions it
-    closes as one more part of ``<table>_closed`` and replaces only the
-    open versions, ``<table>_open``. The closed part is written first and
-    the open version, written second, marks the run done: a run restarted
-    after a stop recomputes from the same inputs and skips the part it
-    already wrote. Runs already applied are skipped.
+    Settled versions never change, so each run appends the versions it
+    settles as one more part of ``<table>_closed`` and replaces only those
+    that may still change, ``<table>_open``: the open ones, and those that
+    closed at their own start and would be replaced on return. The closed
+    part is written first and the open table, written second, marks the run
+    done: a run restarted after a stop recomputes from the same inputs and
+    skips the part it already wrote. Runs already applied are skipped.
     """
     closed_t, open_t = f"{table}_closed", f"{table}_open"
     runs = [r["snapshot_at"] for r in
@@ -113,21 +114,21 @@ def snapshot_history(store: TableStore, snapshots: DataFrame, table: str = "faci
         if last_done is not None and stamp <= last_done:
             continue
         snap = stage_snapshot(snapshots.where(F.col("snapshot_at") == ntz(stamp)).drop("snapshot_at"))
-        open_versions = store.read(open_t)
-        closed = (store.read_parts_except(closed_t, note=stamp, schema=open_versions.schema)
-                  if open_versions is not None else None)
-        newly_closed, now_open = scd2_step(closed, open_versions, snap, ntz(stamp))
+        unsettled = store.read(open_t)
+        closed = (store.read_parts_except(closed_t, note=stamp, schema=unsettled.schema)
+                  if unsettled is not None else None)
+        newly_settled, still_open = scd2_step(closed, unsettled, snap, ntz(stamp))
         if not store.has_note(closed_t, stamp):
-            store.commit_part(closed_t, newly_closed, note=stamp)
-        store.commit(open_t, now_open, mark=stamp, note=stamp)
+            store.commit_part(closed_t, newly_settled, note=stamp)
+        store.commit(open_t, still_open, mark=stamp, note=stamp)
     return read_history(store, table)
 
 
 def read_history(store: TableStore, table: str = "facility_history") -> DataFrame:
-    """Every stored version: the closed parts and the current open versions."""
-    open_versions = store.read(f"{table}_open")
-    closed = store.read_parts_except(f"{table}_closed", note=None, schema=open_versions.schema)
-    return closed.unionByName(open_versions)
+    """Every stored version: the settled parts and those that may still change."""
+    unsettled = store.read(f"{table}_open")
+    closed = store.read_parts_except(f"{table}_closed", note=None, schema=unsettled.schema)
+    return closed.unionByName(unsettled)
 
 
 def current_dimension(history: DataFrame) -> DataFrame:

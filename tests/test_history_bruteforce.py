@@ -38,7 +38,7 @@ def fold_history(snapshot_rows):
             snap.setdefault(fid, (_clean(name), _region(region), _clean(owner), upd))
         for fid, versions in hist.items():
             if versions and versions[-1]["valid_to"] is None and fid not in snap:
-                versions[-1]["valid_to"] = t
+                versions[-1]["valid_to"] = max(t, versions[-1]["valid_from"] or t)
         for fid, (name, region, owner, upd) in snap.items():
             versions = hist.setdefault(fid, [])
             row = {"facility_name": name, "region": region, "owner_name": owner, "updated_at": upd}
@@ -50,8 +50,10 @@ def fold_history(snapshot_rows):
             else:
                 ends = [v["valid_to"] for v in versions if v["valid_to"] is not None]
                 candidates = [x for x in (upd, max(ends) if ends else None) if x is not None]
-                versions.append({**row, "valid_from": max(candidates) if candidates else None,
-                                 "valid_to": None})
+                start = max(candidates) if candidates else None
+                if versions and versions[-1]["valid_from"] is not None and versions[-1]["valid_from"] == start:
+                    versions.pop()
+                versions.append({**row, "valid_from": start, "valid_to": None})
     out = set()
     for fid, versions in hist.items():
         for v in versions:
@@ -73,6 +75,58 @@ def test_history_equals_python_fold(spark, data_root, folder):
     assert None not in ids and len(ids) == len(set(ids))
 
 
+STAMPS = "snapshot_at timestamp_ntz, facility_id string, facility_name string, region string, owner_name string, updated_at timestamp_ntz"
+
+
+def _versions(history):
+    return {(r.facility_id, r.facility_name, r.region, r.owner_name, r.updated_at, r.valid_from, r.valid_to) for r in history.collect()}
+
+
+def test_stamps_later_than_their_snapshot(spark):
+    """A version that starts after the run that misses it lasts no time; what
+    returns at the same instant takes its place, what returns later follows it."""
+    from gridcarbon.operators.history import history_from_snapshots
+    from gridcarbon.plans.refresh import snapshot_history
+    from gridcarbon.sources.store import TableStore
+
+    day = {n: dt.datetime(2026, 1, n) for n in range(1, 20)}
+    seen = {  # run: stamp, by facility; all are first seen with a stamp of day 9
+        "equal": {1: 9, 3: 9}, "older": {1: 9, 3: 2}, "newer": {1: 9, 3: 11}, "gone": {1: 9}, "stays": {n: 9 for n in range(1, 6)},
+        "twice": {1: 9, 3: 4, 5: 5}, "later run": {1: 2, 2: 9, 4: 3},
+    }
+    rows = [(day[run], fid, f"{fid} {run}", "R", "o", day[stamp]) for fid, runs in seen.items() for run, stamp in runs.items()]
+    rows += [(day[n], "none", f"none {n}", "R", None, None) for n in (2, 4)]
+    snapshots = spark.createDataFrame(rows, STAMPS)
+    stored = snapshot_history(TableStore.fresh(spark, "history"), snapshots)
+    got = _versions(stored)
+    assert {(v[0], v[1][-1], v[5].day, v[6] and v[6].day) for v in got if v[0] != "none"} == {
+        ("equal", "3", 9, 9), ("older", "3", 9, 9), ("newer", "1", 9, 9), ("newer", "3", 11, 11), ("gone", "1", 9, 9),
+        ("stays", "1", 9, None), ("twice", "5", 9, None), ("later run", "1", 2, 9), ("later run", "4", 9, 9)}
+    assert got == fold_history(rows) == _versions(history_from_snapshots(snapshots))
+    assert stored.select("scd_id").distinct().count() == len(got)
+
+
+def test_histories_of_random_runs(spark):
+    import random
+
+    from gridcarbon.operators.history import history_from_snapshots, scd2_apply
+    from gridcarbon.plans.refresh import snapshot_history
+    from gridcarbon.sources.store import TableStore
+
+    rng = random.Random(6)
+    rows = [(dt.datetime(2026, 1, run), f"F{i}", f"n{run}", "R", "o", rng.choice([None, *[dt.datetime(2026, 1, d) for d in range(1, 9)]]))
+            for i in range(400) for run in range(1, 7) if rng.random() < 0.6]
+    snapshots = spark.createDataFrame(rows, STAMPS)
+    expected = fold_history(rows)
+    assert _versions(history_from_snapshots(snapshots)) == expected
+    assert _versions(snapshot_history(TableStore.fresh(spark, "history"), snapshots)) == expected
+    history = None
+    for run in range(1, 7):
+        history = scd2_apply(history, snapshots.where(f"day(snapshot_at) = {run}").drop("snapshot_at"), f"2026-01-0{run} 00:00:00")
+        history = spark.createDataFrame(history.collect(), history.schema)
+    assert _versions(history) == expected
+
+
 def test_history_derived_views(spark, odd, data_root):
     history = {(r.facility_id, r.valid_from): r for r in jobs.snapshot_facility_history(spark, odd).collect()}
     current = {r.facility_id for r in jobs.current_facility_dimension(spark, odd).collect()}
