@@ -17,6 +17,7 @@ from gridcarbon.operators import quality as Q
 from gridcarbon.operators.history import history_from_snapshots, upsert_newer, versions_in_force
 from gridcarbon.operators.lookup import as_of_join
 from gridcarbon.plans import checks as C
+from gridcarbon.plans import published as D
 from gridcarbon.plans import refresh as R
 from gridcarbon.plans import reports as P
 from gridcarbon.plans.cleaner import cleaner_windows
@@ -42,6 +43,7 @@ from gridcarbon.plans.grid import (
     region_daily_fuels,
     region_daily_share,
 )
+from gridcarbon.plans.restate import restated_emissions
 from gridcarbon.plans.staging import (
     facility_regions,
     land_generation,
@@ -53,6 +55,7 @@ from gridcarbon.plans.staging import (
     stage_load,
 )
 from gridcarbon.sources import tables as T
+from gridcarbon.sources.catalog import publish, read_descriptions
 from gridcarbon.sources.csv import export_csv, read_csv_strict
 from gridcarbon.sources.schemas import EMISSION_FACTORS, FACILITIES
 from gridcarbon.sources.store import TableStore, describe, new_run_dir, write_once
@@ -347,6 +350,41 @@ def revision_profile_by_region_day(spark: SparkSession, data_dir: str) -> DataFr
                       (F.col("readings") - F.col("keys")).alias("superseded"), "late_readings")
 
 
+# ---------------------------------------------------------------- published tables
+
+def publish_facility_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility dimension, hourly fact and daily mart published from one stored
+    history; returns the daily mart with names and owners."""
+    history = write_once(spark, _history(spark, data_dir), "facility-history")
+    grid = write_once(spark, _grid(spark, data_dir), "grid-hourly")
+    facilities, _, daily = D.publish_facility_tables(
+        R.current_dimension(history), latest_load(_staged_load(spark, data_dir)), grid)
+    return D.with_facility_names(daily, facilities)
+
+
+def describe_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five output tables published with descriptions, which are then read
+    back from the catalog: one row per table and column."""
+    grid = publish(_grid(spark, data_dir), "published_grid_hourly", D.GRID_HOURLY)
+    D.publish_dimension(R.current_dimension(_history(spark, data_dir)))
+    hourly = publish(facility_hourly(latest_load(_staged_load(spark, data_dir)), facility_regions(T.facilities(spark, data_dir)), grid),
+                     "published_facility_hourly", D.FACILITY_HOURLY)
+    publish(facility_daily(hourly), "published_facility_daily", D.FACILITY_DAILY)
+    publish(cleaner_windows(grid), "published_cleaner_windows", D.CLEANER_WINDOWS)
+    return read_descriptions(spark, {
+        "published_grid_hourly": "build_grid_hourly", "published_facilities": "current_facility_dimension",
+        "published_facility_hourly": "build_facility_hourly", "published_facility_daily": "build_facility_daily",
+        "published_cleaner_windows": "build_cleaner_windows"})
+
+
+def restate_facility_emissions(spark: SparkSession, data_dir: str, cutoff: str = FIRST_BUILD_CUTOFF) -> DataFrame:
+    """Daily facility CO2 as published at ``cutoff``, and after late meter
+    readings, late grid corrections and new emission factors."""
+    return restated_emissions(
+        _staged_load(spark, data_dir), facility_regions(T.facilities(spark, data_dir)), _staged_generation(spark, data_dir),
+        T.emission_factors(spark, data_dir), T.factor_versions(spark, data_dir), cutoff)
+
+
 # ---------------------------------------------------------------- stateful refreshes
 
 def _landed_once(spark: SparkSession, data_dir: str) -> DataFrame:
