@@ -45,6 +45,7 @@ from gridcarbon.plans.grid import (
 )
 from gridcarbon.plans.restate import restated_emissions
 from gridcarbon.plans.staging import (
+    GENERATION_TIE_BREAK,
     facility_regions,
     land_generation,
     land_load,
@@ -57,7 +58,8 @@ from gridcarbon.plans.staging import (
 from gridcarbon.sources import tables as T
 from gridcarbon.sources.catalog import publish, read_descriptions
 from gridcarbon.sources.csv import export_csv, read_csv_strict
-from gridcarbon.sources.schemas import EMISSION_FACTORS, FACILITIES
+from gridcarbon.sources.readings import ReadingLog
+from gridcarbon.sources.schemas import EMISSION_FACTORS, FACILITIES, FACILITY_LOAD, GENERATION
 from gridcarbon.sources.store import TableStore, describe, new_run_dir, write_once
 
 # Default parameters of the published reports.
@@ -124,13 +126,13 @@ def _windows(spark: SparkSession, data_dir: str, hours: int = 3) -> DataFrame:
 def ingest_generation_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the generation feed idempotently into a new raw table."""
     store = TableStore.fresh(spark, "raw-generation")
-    return R.ingest_generation(store, T.generation(spark, data_dir))
+    return R.ingest_generation(store, T.generation(spark, data_dir)).select(*GENERATION.names)
 
 
 def ingest_facility_load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the meter feed idempotently into a new raw table."""
     store = TableStore.fresh(spark, "raw-facility-load")
-    return R.ingest_load(store, T.facility_load(spark, data_dir))
+    return R.ingest_load(store, T.facility_load(spark, data_dir)).select(*FACILITY_LOAD.names)
 
 
 def upsert_facility_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,14 +390,17 @@ def restate_facility_emissions(spark: SparkSession, data_dir: str, cutoff: str =
 # ---------------------------------------------------------------- stateful refreshes
 
 def _landed_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed generation feed, written once so several runs can read it.
+    """The landed generation feed, written once and by date, so that several
+    runs can read it, each only the dates it needs.
 
     Landing commutes with an arrival cutoff: the earliest copy of an id
     that arrived by a cutoff is its earliest copy overall whenever that one
     arrived by the cutoff too. So a job that needs the feed as known at
     several cutoffs lands it once and filters the landed rows.
     """
-    return write_once(spark, _landed_generation(spark, data_dir), "landed-generation")
+    log = ReadingLog(spark, new_run_dir(spark, "landed-generation"), GENERATION, GENERATION_TIE_BREAK)
+    log.append(_landed_generation(spark, data_dir), "0")
+    return log.rows().drop("batch")
 
 
 def refresh_grid_hourly_incremental(spark: SparkSession, data_dir: str,

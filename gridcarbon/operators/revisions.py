@@ -81,6 +81,11 @@ def reject_stale_batch(target: DataFrame | None, batch: DataFrame,
         )
 
 
+def reject_missing_ids(batch: DataFrame, key: str = "reading_id") -> None:
+    if not batch.where(F.col(key).isNull()).isEmpty():
+        raise ValueError(f"batch holds rows with NULL {key}")
+
+
 def append_new(target: DataFrame | None, batch: DataFrame, key: str = "reading_id",
                ingested: str = "ingested_at", tie_break: Sequence[str] = ()) -> DataFrame:
     """Idempotent append: ids already stored are ignored even if values differ.
@@ -88,8 +93,7 @@ def append_new(target: DataFrame | None, batch: DataFrame, key: str = "reading_i
     The batch is first reduced to one row per id (first arrival wins), then
     anti-joined against the stored ids. Returns the next state of the table.
     """
-    if batch.where(F.col(key).isNull()).limit(1).count() > 0:
-        raise ValueError(f"batch holds rows with NULL {key}")
+    reject_missing_ids(batch, key)
     fresh = first_arrival(batch, key, ingested, tie_break)
     if target is None:
         return fresh

@@ -10,8 +10,7 @@ it recorded before writing, so every step can be restarted.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
-
+import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +20,8 @@ from gridcarbon.operators.revisions import (
     EMPTY_TARGET_MARK,
     keys_touched_since,
     restrict_to_keys,
-    append_new,
     high_water_mark,
+    reject_missing_ids,
     reject_stale_batch,
     replace_keys,
     require_same_schema,
@@ -42,27 +41,30 @@ from gridcarbon.plans.staging import (
     stage_facilities,
     stage_generation,
 )
+from gridcarbon.sources.readings import ReadingLog, dates_of, on_dates
+from gridcarbon.sources.schemas import FACILITY_LOAD, GENERATION
 from gridcarbon.sources.store import TableStore, describe
 
 
-def ingest_batch(store: TableStore, table: str, batch: DataFrame,
-                 tie_break: Sequence[str]) -> DataFrame:
-    """Land one batch of a revision feed idempotently and commit the table.
+def ingest_batch(log: ReadingLog, batch: DataFrame) -> DataFrame:
+    """Land one batch of a revision feed idempotently.
 
-    A batch older than what is stored is refused; ids already stored are
-    ignored; replaying a batch leaves the table as it was.
+    A batch older than what is stored is refused; readings whose id is stored
+    already are ignored, and only the others are written. Replaying a batch
+    therefore adds nothing.
     """
-    target = store.read(table, batch.schema)
-    reject_stale_batch(target, batch)
-    return store.commit(table, append_new(target, batch, "reading_id", "ingested_at", tie_break))
+    reject_missing_ids(batch)
+    reject_stale_batch(log.rows(), batch)
+    log.append_new(batch)
+    return log.rows().drop("batch")
 
 
 def ingest_generation(store: TableStore, batch: DataFrame) -> DataFrame:
-    return ingest_batch(store, "raw_generation", batch, GENERATION_TIE_BREAK)
+    return ingest_batch(ReadingLog(store.spark, os.path.join(store.root, "raw_generation"), GENERATION, GENERATION_TIE_BREAK), batch)
 
 
 def ingest_load(store: TableStore, batch: DataFrame) -> DataFrame:
-    return ingest_batch(store, "raw_facility_load", batch, LOAD_TIE_BREAK)
+    return ingest_batch(ReadingLog(store.spark, os.path.join(store.root, "raw_facility_load"), FACILITY_LOAD, LOAD_TIE_BREAK), batch)
 
 
 def apply_upsert_batches(store: TableStore, initial: DataFrame, feed: DataFrame,
@@ -155,7 +157,8 @@ def refresh_grid_incremental(store: TableStore, landed: DataFrame, factors: Data
     fixed before this run writes anything and a restarted run reuses it.
     Every region-hour with an arrival at or after the mark is recomputed
     from all of its readings and replaces its stored row. Only the dates of
-    those hours are read and written again; other dates keep their files.
+    those hours are read and written again, in the readings (if stored by
+    date) and in the fact; other dates keep their files.
     """
     if store.committed_version(table) is None:
         first = describe(grid_hourly_from_landed(landed, factors), GRID_DESCRIPTIONS)
@@ -168,12 +171,12 @@ def refresh_grid_incremental(store: TableStore, landed: DataFrame, factors: Data
     touched = keys_touched_since(staged, list(GRID_KEY), mark)
     # The dates of the touched hours: one small distinct over the arrivals
     # since the mark, bounded by the number of days in the table.
-    dates = [None if r["d"] is None else r["d"].isoformat()
-             for r in touched.select(utc_date("hour_utc").alias("d")).distinct().collect()]
+    dates = dates_of(touched)
     if not dates:
         store.record_unchanged(table, note=note or f"no arrivals since {mark}")
         return store.read_dated(table)
-    latest = latest_generation(restrict_to_keys(staged, touched, list(GRID_KEY)))
+    on_touched_dates = stage_generation(on_dates(landed, dates))
+    latest = latest_generation(restrict_to_keys(on_touched_dates, touched, list(GRID_KEY)))
     candidates = grid_intensity(grid_totals(attach_factors(latest, factors)))
     require_same_schema(store.spark.createDataFrame([], schema), candidates)
     merged = replace_keys(store.read_dated(table, schema, dates=dates), candidates, list(GRID_KEY))

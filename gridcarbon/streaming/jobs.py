@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcarbon.functions.columns import utc_date
-from gridcarbon.operators.revisions import drop_keys, first_arrival, restrict_to_keys
+from gridcarbon.operators.revisions import drop_keys, restrict_to_keys
 from gridcarbon.plans.cleaner import cleaner_windows
 from gridcarbon.plans.facility import facility_daily, facility_hourly
-from gridcarbon.plans.grid import attach_factors, grid_intensity, grid_totals
+from gridcarbon.plans.grid import attach_factors, grid_intensity, grid_totals, region_daily_fuels
 from gridcarbon.plans.staging import (
     GENERATION_TIE_BREAK,
     LOAD_TIE_BREAK,
@@ -42,7 +42,8 @@ from gridcarbon.plans.staging import (
 )
 from gridcarbon.sources import tables as T
 from gridcarbon.sources.schemas import FACILITY_LOAD, GENERATION
-from gridcarbon.sources.store import TableStore
+from gridcarbon.sources.readings import ReadingLog, dates_of
+from gridcarbon.sources.store import TableStore, write_once
 
 GRID_KEY = ["region", "hour_utc"]
 LOAD_KEY = ["facility_id", "hour_utc"]
@@ -80,78 +81,60 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str)
     query.awaitTermination()
 
 
-def land_batch(store: TableStore, table: str, batch: DataFrame, tie_break, tag: str) -> DataFrame:
-    """Append the batch's copies of reading ids that win over what is stored;
-    return every stored copy of those ids.
+def _log(store: TableStore, table: str) -> ReadingLog:
+    schema, tie_break = {"raw_generation": (GENERATION, GENERATION_TIE_BREAK), "raw_facility_load": (FACILITY_LOAD, LOAD_TIE_BREAK)}[table]
+    return ReadingLog(store.spark, os.path.join(store.root, table), schema, tie_break)
 
-    Files may come in any order, so an id's earliest copy can arrive after a
-    later one. The table keeps both, and ``landed`` picks the winner. The
-    returned copies hold the old and the new keys of each changed id.
-    Idempotent per ``tag``: a replayed batch returns what it returned before.
-    """
-    if not store.has_note(table, tag):
-        fresh = first_arrival(batch, "reading_id", "ingested_at", tie_break)
-        stored = store.read_parts(table, batch.schema).join(fresh.select("reading_id"), on="reading_id", how="left_semi")
-        both = stored.withColumn("is_new", F.lit(1)).unionByName(fresh.withColumn("is_new", F.lit(2)))
-        winners = first_arrival(both, "reading_id", "ingested_at", [*tie_break, "is_new"])
-        store.commit_part(table, winners.where("is_new = 2").drop("is_new"), note=tag)
-    ids = store.read_parts(table, batch.schema, note=tag).select("reading_id")
-    return store.read_parts(table, batch.schema).join(ids, on="reading_id", how="left_semi")
-
-
-def landed(store: TableStore, table: str, schema, tie_break) -> DataFrame:
-    """One row per reading id over all parts: the earliest arrival."""
-    return first_arrival(store.read_parts(table, schema), "reading_id", "ingested_at", tie_break)
 
-
-def landed_for(store: TableStore, table: str, schema, tie_break, stage, touched: DataFrame, key) -> DataFrame:
-    """The landed and staged readings of the ``touched`` keys. Only ids with a
-    copy in these keys are shuffled."""
-    parts = store.read_parts(table, schema)
-    ids = restrict_to_keys(stage(parts), touched, key).select("reading_id").distinct()
-    winners = first_arrival(parts.join(ids, on="reading_id", how="left_semi"), "reading_id", "ingested_at", tie_break)
-    return restrict_to_keys(stage(winners), touched, key)
+def touched_keys(copies: DataFrame, key) -> DataFrame:
+    """The keys of staged ``copies``, written once: every later step uses them."""
+    return write_once(copies.sparkSession, copies.select(*key).distinct(), "touched-keys")
 
 
 def replace_touched(store: TableStore, table: str, rows: DataFrame, touched: DataFrame, key, date_of: str, tag: str) -> None:
     """Put ``rows`` in the place of the ``touched`` keys. The table is stored
     by date; only the dates of these keys are read and written."""
-    dates = [None if r["d"] is None else r["d"].isoformat()
-             for r in touched.select(F.to_date(date_of).alias("d")).distinct().collect()]
+    dates = dates_of(touched, date_of)
     stored = store.read_dated(table, rows.schema, dates=dates)
     merged = rows if stored is None else drop_keys(stored, touched, key).unionByName(rows)
     store.commit_dated(table, merged, date_of, note=tag, drop_dates=dates)
 
 
+def _latest_generation_for(store: TableStore, touched: DataFrame, key) -> DataFrame:
+    """Latest readings of the ``touched`` keys, from the readings of their dates."""
+    dates = dates_of(touched, key[-1])
+    staged = stage_generation(_log(store, "raw_generation").landed(dates)).withColumn("date_utc", utc_date("hour_utc"))
+    return latest_generation(restrict_to_keys(staged, touched, key).drop("date_utc"))
+
+
 def _update_grid(store: TableStore, factors: DataFrame, copies: DataFrame, tag: str) -> DataFrame:
     """Recompute the grid hours touched by ``copies`` and replace them."""
-    touched = stage_generation(copies).select(*GRID_KEY).distinct()
+    touched = touched_keys(stage_generation(copies), GRID_KEY)
     if not store.has_note("grid_hourly", tag):
-        readings = landed_for(store, "raw_generation", GENERATION, GENERATION_TIE_BREAK, stage_generation, touched, GRID_KEY)
-        rows = grid_intensity(grid_totals(attach_factors(latest_generation(readings), factors)))
+        rows = grid_intensity(grid_totals(attach_factors(_latest_generation_for(store, touched, GRID_KEY), factors)))
         replace_touched(store, "grid_hourly", rows, touched, GRID_KEY, "hour_utc", tag)
     return touched
 
 
 def _update_latest_load(store: TableStore, copies: DataFrame, tag: str) -> DataFrame:
-    touched = stage_load(copies).select(*LOAD_KEY).distinct()
+    touched = touched_keys(stage_load(copies), LOAD_KEY)
     if not store.has_note("latest_load", tag):
-        readings = landed_for(store, "raw_facility_load", FACILITY_LOAD, LOAD_TIE_BREAK, stage_load, touched, LOAD_KEY)
+        readings = restrict_to_keys(stage_load(_log(store, "raw_facility_load").landed(dates_of(touched))), touched, LOAD_KEY)
         replace_touched(store, "latest_load", latest_load(readings), touched, LOAD_KEY, "hour_utc", tag)
     return touched
 
 
 def _grid_of(store: TableStore, factors: DataFrame, dates=None) -> DataFrame:
-    """The stored grid fact; empty before the first batch."""
+    """The stored grid fact, of some dates or all; empty before the first batch."""
     nothing = stage_generation(store.spark.createDataFrame([], GENERATION))
     empty = grid_intensity(grid_totals(attach_factors(latest_generation(nothing), factors)))
     stored = store.read_dated("grid_hourly", empty.schema, dates=dates)
     return empty if stored is None else stored
 
 
-def _latest_load_of(store: TableStore) -> DataFrame:
+def _latest_load_of(store: TableStore, dates=None) -> DataFrame:
     empty = latest_load(stage_load(store.spark.createDataFrame([], FACILITY_LOAD)))
-    stored = store.read_dated("latest_load", empty.schema)
+    stored = store.read_dated("latest_load", empty.schema, dates=dates)
     return empty if stored is None else stored
 
 
@@ -167,11 +150,11 @@ def stream_ingest_generation(spark: SparkSession, data_dir: str, state_dir: str
     store = _new_store(spark, "stream-ingest", state_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        land_batch(store, "raw_generation", batch, GENERATION_TIE_BREAK, f"batch {batch_id}")
+        _log(store, "raw_generation").land(batch, str(batch_id))
 
     run_until_caught_up(read_feed(spark, data_dir, GENERATION_FILES, GENERATION, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"ingest_{os.path.basename(store.root)}")
-    return landed(store, "raw_generation", GENERATION, GENERATION_TIE_BREAK)
+    return _log(store, "raw_generation").landed()
 
 
 def stream_grid_hourly(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -182,7 +165,7 @@ def stream_grid_hourly(spark: SparkSession, data_dir: str, state_dir: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch {batch_id}"
-        copies = land_batch(store, "raw_generation", batch, GENERATION_TIE_BREAK, tag)
+        copies = _log(store, "raw_generation").land(batch, str(batch_id))
         _update_grid(store, factors, copies, tag)
 
     run_until_caught_up(read_feed(spark, data_dir, GENERATION_FILES, GENERATION, max_files_per_trigger), handle,
@@ -197,7 +180,7 @@ def stream_latest_load(spark: SparkSession, data_dir: str, state_dir: str | None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch {batch_id}"
-        copies = land_batch(store, "raw_facility_load", batch, LOAD_TIE_BREAK, tag)
+        copies = _log(store, "raw_facility_load").land(batch, str(batch_id))
         _update_latest_load(store, copies, tag)
 
     run_until_caught_up(read_feed(spark, data_dir, LOAD_FILES, FACILITY_LOAD, max_files_per_trigger), handle,
@@ -237,13 +220,14 @@ def stream_facility_daily(spark: SparkSession, data_dir: str, state_dir: str | N
         load = batch.where(F.col("kind") == "load").select(
             "reading_id", F.col("entity").alias("facility_id"), "hour_utc",
             F.col("value").alias("load_kwh"), "ingested_at")
-        new_gen = land_batch(store, "raw_generation", gen, GENERATION_TIE_BREAK, tag)
-        new_load = land_batch(store, "raw_facility_load", load, LOAD_TIE_BREAK, tag)
+        new_gen = _log(store, "raw_generation").land(gen, str(batch_id))
+        new_load = _log(store, "raw_facility_load").land(load, str(batch_id))
         touched_hours = _update_grid(store, factors, new_gen, tag)
         touched_load = _update_latest_load(store, new_load, tag)
         if store.has_note("facility_daily", tag):
             return
-        latest, grid = _latest_load_of(store), _grid_of(store, factors)
+        dates = list({*dates_of(touched_load), *dates_of(touched_hours)})
+        latest, grid = _latest_load_of(store, dates), _grid_of(store, factors, dates)
         by_load = touched_load.select("facility_id", utc_date("hour_utc").alias("date_utc"))
         by_grid = (
             latest.join(dim, on="facility_id", how="inner")
@@ -308,12 +292,12 @@ def stream_cleaner_windows(spark: SparkSession, data_dir: str, state_dir: str |
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch {batch_id}"
-        copies = land_batch(store, "raw_generation", batch, GENERATION_TIE_BREAK, tag)
+        copies = _log(store, "raw_generation").land(batch, str(batch_id))
         touched = _update_grid(store, factors, copies, tag)
         if store.has_note("cleaner_windows", tag):
             return
         days = touched.select("region", utc_date("hour_utc").alias("date_utc")).distinct()
-        dated = _grid_of(store, factors).withColumn("date_utc", utc_date("hour_utc"))
+        dated = _grid_of(store, factors, dates_of(touched)).withColumn("date_utc", utc_date("hour_utc"))
         affected = restrict_to_keys(dated, days, ["region", "date_utc"]).drop("date_utc")
         replace_touched(store, "cleaner_windows", cleaner_windows(affected, hours=hours), days,
                         ["region", "date_utc"], "date_utc", tag)
@@ -323,3 +307,31 @@ def stream_cleaner_windows(spark: SparkSession, data_dir: str, state_dir: str |
     empty = cleaner_windows(_grid_of(store, factors), hours=hours).limit(0)
     stored = store.read_dated("cleaner_windows", empty.schema)
     return empty if stored is None else stored
+
+
+def stream_region_daily_fuel_mix(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep each region's daily fuel mix current from the generation stream.
+
+    One changed reading changes every fuel's share of its region's day, so a
+    micro-batch recomputes the region-days that it touches as a whole; a fuel
+    that no reading supports any more loses its row.
+    """
+    store = _new_store(spark, "stream-fuel-mix", state_dir)
+    factors = T.emission_factors(spark, data_dir)
+    key = ["region", "date_utc"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        tag = f"batch {batch_id}"
+        copies = _log(store, "raw_generation").land(batch, str(batch_id))
+        if store.has_note("region_daily_fuels", tag):
+            return
+        days = touched_keys(stage_generation(copies).withColumn("date_utc", utc_date("hour_utc")), key)
+        rows = region_daily_fuels(_latest_generation_for(store, days, key), factors)
+        replace_touched(store, "region_daily_fuels", rows, days, key, "date_utc", tag)
+
+    run_until_caught_up(read_feed(spark, data_dir, GENERATION_FILES, GENERATION, max_files_per_trigger), handle,
+                        os.path.join(store.root, "_checkpoint"), f"fuels_{os.path.basename(store.root)}")
+    empty = region_daily_fuels(latest_generation(stage_generation(spark.createDataFrame([], GENERATION))), factors)
+    stored = store.read_dated("region_daily_fuels", empty.schema)
+    return empty if stored is None else stored

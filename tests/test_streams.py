@@ -19,6 +19,7 @@ TWINS = {
     "stream_latest_load": jobs.latest_load_revisions,
     "stream_facility_daily": jobs.build_facility_daily,
     "stream_cleaner_windows": jobs.build_cleaner_windows,
+    "stream_region_daily_fuel_mix": jobs.region_daily_fuel_mix,
 }
 
 
