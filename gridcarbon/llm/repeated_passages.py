@@ -44,6 +44,7 @@ RUN = 5
 MARK_BITS = 28  # 2**28 bits are 32 MB
 BITS_PER_ROW = 1 << 15  # as Spark's bitmap functions have them
 STRETCH_WINDOWS = 4000  # longer stretches are cut, each window staying whole
+NAMES = "array<struct<place: int, length: int, name: bigint>>"
 SHARD_WORDS = 200_000  # of references in one automaton
 VISITING_WORDS = 4_000_000  # that one task lets follow an automaton
 FACTORS = np.random.default_rng(13).integers(1, 2**63, WINDOW, np.uint64) | np.uint64(1)
@@ -74,15 +75,19 @@ def window_names(words: list[bytes]) -> np.ndarray:
     return least
 
 
-def window_hashes(words: list[bytes]) -> np.ndarray:
-    return hashes_of(words, WINDOW)
-
-
 def spans_of(hit: np.ndarray) -> np.ndarray:
     """(start, end) of each unbroken row of set entries."""
     return np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
 
 
+def rows_of_names(named: np.ndarray) -> list[dict[str, int]]:
+    """Neighbouring windows with one name: their place, number and name."""
+    place = np.flatnonzero(np.diff(named, prepend=~named[:1]))
+    length = np.diff(place, append=len(named))
+    return [{"place": p, "length": n, "name": h}
+            for p, n, h in zip(place.tolist(), length.tolist(), named[place].view(np.int64).tolist())]
+
+
 def marks_of(hashes: DataFrame) -> np.ndarray:
     """Bits that are set for the values of the column ``hash``."""
     bit = F.shiftrightunsigned("hash", 64 - MARK_BITS)
@@ -109,8 +114,8 @@ def shared_names(docs: DataFrame) -> DataFrame:
 
 
 def marked_stretches(docs: DataFrame, marks: np.ndarray) -> DataFrame:
-    """(doc_id, text_hash, start, stretch, stretch_id): the words under marked
-    names. Cut stretches overlap, so that each of their windows is in one."""
+    """(doc_id, text_hash, start, stretch, names, stretch_id): the words under
+    marked names. Cut stretches overlap, so that each of their windows is in one."""
     sent = docs.sparkSession.sparkContext.broadcast(marks)
 
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -118,38 +123,37 @@ def marked_stretches(docs: DataFrame, marks: np.ndarray) -> DataFrame:
             found = []
             for text in batch:
                 words = text.split()
-                found.append([{"start": at, "stretch": b" ".join(words[at:min(at + STRETCH_WINDOWS, end) + WINDOW - 1])}
-                              for start, end in spans_of(is_marked(sent.value, window_names(words))).tolist()
-                              for at in range(start, end, STRETCH_WINDOWS)])
+                named = window_names(words)
+                parts = [(at, min(at + STRETCH_WINDOWS, end)) for start, end in spans_of(is_marked(sent.value, named)).tolist()
+                         for at in range(start, end, STRETCH_WINDOWS)]
+                found.append([{"start": a, "stretch": b" ".join(words[a:b + WINDOW - 1]), "names": rows_of_names(named[a:b])}
+                              for a, b in parts])
             yield pd.Series(found)
 
-    stretches = batch_udf(cut, "array<struct<start: int, stretch: binary>>")(as_bytes("text"))
+    stretches = batch_udf(cut, f"array<struct<start: int, stretch: binary, names: {NAMES}>>")(as_bytes("text"))
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.inline(stretches))
             .withColumn("stretch_id", F.monotonically_increasing_id()))
 
 
-def first_documents(stretches: DataFrame, names_of) -> DataFrame:
-    """(stretch_id, owners): for each row of windows with one name that occurs
-    elsewhere too, its place and length and the smallest id that has the name."""
+def with_window_hashes(stretches: DataFrame) -> DataFrame:
+    """``stretches`` in which every window is named by the hash of its words."""
     def names(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            found = []
-            for stretch in batch:
-                named = names_of(stretch.split())
-                place = np.flatnonzero(np.diff(named, prepend=~named[:1]))
-                length = np.diff(place, append=len(named))
-                found.append([{"place": p, "length": n, "name": h}
-                              for p, n, h in zip(place.tolist(), length.tolist(), named[place].view(np.int64).tolist())])
-            yield pd.Series(found)
+            yield pd.Series([rows_of_names(hashes_of(stretch.split(), WINDOW)) for stretch in batch])
+
+    return stretches.withColumn("names", batch_udf(names, NAMES)("stretch"))
 
-    each = F.inline(batch_udf(names, "array<struct<place: int, length: int, name: bigint>>")("stretch"))
-    owners = (stretches.select("doc_id", each).groupBy("name").agg(F.min("doc_id").alias("owner"), F.count("*").alias("times"))
+
+def first_documents(stretches: DataFrame) -> DataFrame:
+    """(stretch_id, owners): for each row of windows with one name that occurs
+    elsewhere too, its place and length and the smallest id that has the name."""
+    owners = (stretches.select("doc_id", F.inline("names")).groupBy("name").agg(F.min("doc_id").alias("owner"), F.count("*").alias("times"))
               .where("times > 1").select("name", "owner"))
-    return (stretches.select("stretch_id", each).join(owners, "name")
+    return (stretches.select("stretch_id", F.inline("names")).join(owners, "name")
             .groupBy("stretch_id").agg(F.collect_list(F.struct("place", "length", "owner")).alias("owners")))
 
 
-def pieces_by_owner(stretches: DataFrame, names_of) -> DataFrame:
+def pieces_by_owner(stretches: DataFrame) -> DataFrame:
     """(doc_id, text_hash, owner, start, piece, n_words): neighbouring windows
     whose names have the same first document, as text."""
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -167,7 +171,7 @@ def pieces_by_owner(stretches: DataFrame, names_of) -> DataFrame:
 
     cut.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.Series]}
     pieces = batch_udf(cut, "array<struct<owner: bigint, `from`: int, piece: binary, n_words: int>>")("stretch", "owners")
-    return (stretches.join(first_documents(stretches, names_of), "stretch_id").select("doc_id", "text_hash", "start", F.inline(pieces))
+    return (stretches.join(first_documents(stretches), "stretch_id").select("doc_id", "text_hash", "start", F.inline(pieces))
             .select("doc_id", "text_hash", "owner", (F.col("start") + F.col("from")).alias("start"), "piece", "n_words"))
 
 
@@ -216,12 +220,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     stretches = write_once(spark, marked_stretches(docs, marks_of(shared_names(docs))), "marked-stretches")
     found = []
-    for names_of in (window_names, window_hashes):
-        pieces = write_once(spark, pieces_by_owner(stretches, names_of), "repeated-pieces")
+    for left_over in (False, True):
+        if left_over:
+            left = matched.where("stretch IS NOT NULL").withColumn("stretch_id", F.monotonically_increasing_id())
+            stretches = write_once(spark, with_window_hashes(left), "unmatched-stretches")
+        pieces = write_once(spark, pieces_by_owner(stretches), "repeated-pieces")
         matched = write_once(spark, matched_pieces(pieces), "matched-pieces")
         found.append(matched.where("stretch IS NULL"))
-        left = matched.where("stretch IS NOT NULL").withColumn("stretch_id", F.monotonically_increasing_id())
-        stretches = write_once(spark, left, "unmatched-stretches")
     both = found[0].union(found[1]).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "end")).alias("removed_spans"))
     return write_once(spark, both, "repeated-spans")
 
