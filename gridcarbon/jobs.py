@@ -17,10 +17,11 @@ from gridcarbon.operators import quality as Q
 from gridcarbon.operators.history import history_from_snapshots, upsert_newer, versions_in_force
 from gridcarbon.operators.lookup import as_of_join
 from gridcarbon.plans import checks as C
+from gridcarbon.plans import maintain as M
 from gridcarbon.plans import published as D
 from gridcarbon.plans import refresh as R
 from gridcarbon.plans import reports as P
-from gridcarbon.plans.cleaner import cleaner_windows
+from gridcarbon.plans.cleaner import avoided_emissions, cleaner_windows
 from gridcarbon.plans.facility import (
     FACILITY_HOURLY_DESCRIPTIONS,
     facility_daily,
@@ -65,6 +66,7 @@ from gridcarbon.sources.store import TableStore, describe, new_run_dir, write_on
 # Default parameters of the published reports.
 FIRST_BUILD_CUTOFF = "2026-02-15 00:00:00"
 AS_KNOWN_AT = "2026-02-01 00:00:00"
+FAULTY_FROM, FAULTY_UNTIL = "2026-02-10 00:00:00", "2026-02-17 00:00:00"
 FRESHNESS_AS_OF = "2026-04-01 00:00:00"
 FRESHNESS_MAX_AGE_HOURS = 48
 STATE_INSTANT = "2026-02-20 00:00:00"
@@ -387,6 +389,24 @@ def restate_facility_emissions(spark: SparkSession, data_dir: str, cutoff: str =
         T.emission_factors(spark, data_dir), T.factor_versions(spark, data_dir), cutoff)
 
 
+def withdraw_faulty_delivery(spark: SparkSession, data_dir: str, first: str = FAULTY_FROM, until: str = FAULTY_UNTIL) -> DataFrame:
+    """Take back what both feeds delivered in [first, until), repair the stored
+    tables, and return the published facility days that change."""
+    store = TableStore.fresh(spark, "facility-tables")
+    feeds = T.generation(spark, data_dir), T.facility_load(spark, data_dir)
+    lookups = facility_regions(T.facilities(spark, data_dir)), T.emission_factors(spark, data_dir)
+    M.build_facility_tables(store, *feeds, *lookups)
+    before = store.read_dated("facility_daily")
+    M.withdraw_deliveries(store, *feeds, *lookups, first, until)
+    return M.changed_facility_days(before, store.read_dated("facility_daily"))
+
+
+def window_avoided_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CO2 avoided by moving a 3 MWh job to the cleanest window, by each
+    region's marginal instead of average emissions."""
+    return avoided_emissions(write_once(spark, _grid(spark, data_dir), "grid"))
+
+
 # ---------------------------------------------------------------- stateful refreshes
 
 def _landed_once(spark: SparkSession, data_dir: str) -> DataFrame:

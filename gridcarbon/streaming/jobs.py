@@ -27,10 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcarbon.functions.columns import utc_date
-from gridcarbon.operators.revisions import drop_keys, restrict_to_keys
+from gridcarbon.operators.revisions import restrict_to_keys
 from gridcarbon.plans.cleaner import cleaner_windows
 from gridcarbon.plans.facility import facility_daily, facility_hourly
 from gridcarbon.plans.grid import attach_factors, grid_intensity, grid_totals, region_daily_fuels
+from gridcarbon.plans.maintain import grid_of, latest_load_of, replace_touched, touched_keys, update_facility_days
 from gridcarbon.plans.staging import (
     GENERATION_TIE_BREAK,
     LOAD_TIE_BREAK,
@@ -43,7 +44,7 @@ from gridcarbon.plans.staging import (
 from gridcarbon.sources import tables as T
 from gridcarbon.sources.schemas import FACILITY_LOAD, GENERATION
 from gridcarbon.sources.readings import ReadingLog, dates_of
-from gridcarbon.sources.store import TableStore, write_once
+from gridcarbon.sources.store import TableStore
 
 GRID_KEY = ["region", "hour_utc"]
 LOAD_KEY = ["facility_id", "hour_utc"]
@@ -86,20 +87,6 @@ def _log(store: TableStore, table: str) -> ReadingLog:
     return ReadingLog(store.spark, os.path.join(store.root, table), schema, tie_break)
 
 
-def touched_keys(copies: DataFrame, key) -> DataFrame:
-    """The keys of staged ``copies``, written once: every later step uses them."""
-    return write_once(copies.sparkSession, copies.select(*key).distinct(), "touched-keys")
-
-
-def replace_touched(store: TableStore, table: str, rows: DataFrame, touched: DataFrame, key, date_of: str, tag: str) -> None:
-    """Put ``rows`` in the place of the ``touched`` keys. The table is stored
-    by date; only the dates of these keys are read and written."""
-    dates = dates_of(touched, date_of)
-    stored = store.read_dated(table, rows.schema, dates=dates)
-    merged = rows if stored is None else drop_keys(stored, touched, key).unionByName(rows)
-    store.commit_dated(table, merged, date_of, note=tag, drop_dates=dates)
-
-
 def _latest_generation_for(store: TableStore, touched: DataFrame, key) -> DataFrame:
     """Latest readings of the ``touched`` keys, from the readings of their dates."""
     dates = dates_of(touched, key[-1])
@@ -124,20 +111,6 @@ def _update_latest_load(store: TableStore, copies: DataFrame, tag: str) -> DataF
     return touched
 
 
-def _grid_of(store: TableStore, factors: DataFrame, dates=None) -> DataFrame:
-    """The stored grid fact, of some dates or all; empty before the first batch."""
-    nothing = stage_generation(store.spark.createDataFrame([], GENERATION))
-    empty = grid_intensity(grid_totals(attach_factors(latest_generation(nothing), factors)))
-    stored = store.read_dated("grid_hourly", empty.schema, dates=dates)
-    return empty if stored is None else stored
-
-
-def _latest_load_of(store: TableStore, dates=None) -> DataFrame:
-    empty = latest_load(stage_load(store.spark.createDataFrame([], FACILITY_LOAD)))
-    stored = store.read_dated("latest_load", empty.schema, dates=dates)
-    return empty if stored is None else stored
-
-
 def _new_store(spark: SparkSession, label: str, state_dir: str | None) -> TableStore:
     return TableStore(spark, state_dir) if state_dir else TableStore.fresh(spark, label)
 
@@ -170,7 +143,7 @@ def stream_grid_hourly(spark: SparkSession, data_dir: str, state_dir: str | None
 
     run_until_caught_up(read_feed(spark, data_dir, GENERATION_FILES, GENERATION, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"grid_{os.path.basename(store.root)}")
-    return _grid_of(store, factors).drop("grid_hour_id")
+    return grid_of(store, factors).drop("grid_hour_id")
 
 
 def stream_latest_load(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -185,7 +158,7 @@ def stream_latest_load(spark: SparkSession, data_dir: str, state_dir: str | None
 
     run_until_caught_up(read_feed(spark, data_dir, LOAD_FILES, FACILITY_LOAD, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"load_{os.path.basename(store.root)}")
-    return _latest_load_of(store)
+    return latest_load_of(store)
 
 
 def _unified_feeds(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -224,25 +197,12 @@ def stream_facility_daily(spark: SparkSession, data_dir: str, state_dir: str | N
         new_load = _log(store, "raw_facility_load").land(load, str(batch_id))
         touched_hours = _update_grid(store, factors, new_gen, tag)
         touched_load = _update_latest_load(store, new_load, tag)
-        if store.has_note("facility_daily", tag):
-            return
-        dates = list({*dates_of(touched_load), *dates_of(touched_hours)})
-        latest, grid = _latest_load_of(store, dates), _grid_of(store, factors, dates)
-        by_load = touched_load.select("facility_id", utc_date("hour_utc").alias("date_utc"))
-        by_grid = (
-            latest.join(dim, on="facility_id", how="inner")
-            .join(touched_hours, on=GRID_KEY, how="left_semi")
-            .select("facility_id", utc_date("hour_utc").alias("date_utc"))
-        )
-        days = by_load.unionByName(by_grid).distinct()
-        rows = latest.withColumn("date_utc", utc_date("hour_utc"))
-        affected = restrict_to_keys(rows, days, ["facility_id", "date_utc"]).drop("date_utc")
-        daily = facility_daily(facility_hourly(affected, dim, grid))
-        replace_touched(store, "facility_daily", daily, days, ["facility_id", "date_utc"], "date_utc", tag)
+        if not store.has_note("facility_daily", tag):
+            update_facility_days(store, dim, factors, touched_load, touched_hours, tag)
 
     run_until_caught_up(_unified_feeds(spark, data_dir, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"daily_{os.path.basename(store.root)}")
-    empty = facility_daily(facility_hourly(_latest_load_of(store), dim, _grid_of(store, factors))).limit(0)
+    empty = facility_daily(facility_hourly(latest_load_of(store), dim, grid_of(store, factors))).limit(0)
     stored = store.read_dated("facility_daily", empty.schema)
     return empty if stored is None else stored
 
@@ -297,14 +257,14 @@ def stream_cleaner_windows(spark: SparkSession, data_dir: str, state_dir: str |
         if store.has_note("cleaner_windows", tag):
             return
         days = touched.select("region", utc_date("hour_utc").alias("date_utc")).distinct()
-        dated = _grid_of(store, factors, dates_of(touched)).withColumn("date_utc", utc_date("hour_utc"))
+        dated = grid_of(store, factors, dates_of(touched)).withColumn("date_utc", utc_date("hour_utc"))
         affected = restrict_to_keys(dated, days, ["region", "date_utc"]).drop("date_utc")
         replace_touched(store, "cleaner_windows", cleaner_windows(affected, hours=hours), days,
                         ["region", "date_utc"], "date_utc", tag)
 
     run_until_caught_up(read_feed(spark, data_dir, GENERATION_FILES, GENERATION, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"windows_{os.path.basename(store.root)}")
-    empty = cleaner_windows(_grid_of(store, factors), hours=hours).limit(0)
+    empty = cleaner_windows(grid_of(store, factors), hours=hours).limit(0)
     stored = store.read_dated("cleaner_windows", empty.schema)
     return empty if stored is None else stored
 
