@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from gridcarbon.llm.corpus import batch_udf, fold, read_text_table, send_package
 
 MAX_PER_LANGUAGE = 1000
+CHARACTERS_AT_ONCE = 1 << 20  # of texts that are labelled together
 BUCKETS = 1 << 16  # of hashed n-grams
 SWITCH_PENALTY = 8.0
 IMPOSSIBLE = -50.0  # score of a language that does not use the word's script
@@ -151,11 +152,12 @@ def learn(docs: DataFrame) -> LanguageModel:
     """A model of the non-NULL values of ``lang`` in ``docs`` (doc_id, text, lang)."""
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    languages, steps = sorted(sizes), 1_000_000
-    share = F.lit(0)
+    languages = sorted(sizes)
+    share = F.lit(0.0)
     for name in languages:
-        share = F.when(F.col("lang") == name, F.lit(int(steps * min(1.0, MAX_PER_LANGUAGE / sizes[name])))).otherwise(share)
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) < share).select("text", "lang")
+        share = F.when(F.col("lang") == name, F.lit(min(1.0, MAX_PER_LANGUAGE / sizes[name]))).otherwise(share)
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53  # from 0 to just under 1
+    drawn = known.where(place < share).select("text", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         grams, scripts = np.zeros((len(languages), BUCKETS), np.int64), np.zeros((len(languages), len(NAMES)), np.int64)
@@ -186,8 +188,9 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", int
 
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            for part in range(0, len(texts), 2000):
-                yield pd.DataFrame(shared.value.describe(texts[part:part + 2000]), columns=["lang_pred", "score", "spans", "known"])
+            length = texts.str.len().fillna(0).cumsum()
+            parts = [shared.value.describe(part) for _, part in texts.groupby(length // CHARACTERS_AT_ONCE)]
+            yield pd.DataFrame([row for rows in parts for row in rows], columns=["lang_pred", "score", "spans", "known"])
 
     schema = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>, known double"
     return docs.withColumn(into, batch_udf(identify, schema)(F.col(text)))

@@ -96,3 +96,13 @@ def test_one_known_word_does_not_make_a_text_known(spark, sf001):
     assert languages.in_known_language(docs.union(odd)).where("doc_id = 900").isEmpty()
     (_, share, _), = languages.learn(docs).identify([foreign])
     assert 0 < share < 0.1
+
+
+def test_a_language_with_very_many_texts_is_still_learned(spark, sf001, monkeypatch):
+    """As if each language had far more labelled texts than are drawn."""
+    docs = read_text_table(spark, sf001, "documents").select("doc_id", "text", "lang")
+    monkeypatch.setattr(languages, "MAX_PER_LANGUAGE", 12)
+    model = languages.learn(docs)
+    monkeypatch.setattr(languages, "CHARACTERS_AT_ONCE", 500)
+    found = languages.with_language(docs.where("lang IS NOT NULL AND length(text) > 300"), model)
+    assert found.agg(F.avg((F.col("lang") == F.col("language.lang_pred")).cast("double"))).first()[0] > 0.9
