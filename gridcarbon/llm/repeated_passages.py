@@ -44,7 +44,7 @@ RUN = 5
 MARK_BITS = 28  # 2**28 bits are 32 MB
 BITS_PER_ROW = 1 << 15  # as Spark's bitmap functions have them
 STRETCH_WINDOWS = 4000  # longer stretches are cut, each window staying whole
-NAMES = "array<struct<place: int, length: int, name: bigint>>"
+NAMES = "struct<place: array<int>, length: array<int>, name: array<bigint>>"
 SHARD_WORDS = 200_000  # of references in one automaton
 VISITING_WORDS = 4_000_000  # that one task lets follow an automaton
 FACTORS = np.random.default_rng(13).integers(1, 2**63, WINDOW, np.uint64) | np.uint64(1)
@@ -80,12 +80,10 @@ def spans_of(hit: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
 
 
-def rows_of_names(named: np.ndarray) -> list[dict[str, int]]:
-    """Neighbouring windows with one name: their place, number and name."""
-    place = np.flatnonzero(np.diff(named, prepend=~named[:1]))
-    length = np.diff(place, append=len(named))
-    return [{"place": p, "length": n, "name": h}
-            for p, n, h in zip(place.tolist(), length.tolist(), named[place].view(np.int64).tolist())]
+def rows_of_names(named: np.ndarray) -> dict[str, np.ndarray]:
+    """Neighbouring windows with one name: their places, numbers and names."""
+    place = np.flatnonzero(np.diff(named, prepend=~named[:1])).astype(np.int32)
+    return {"place": place, "length": np.diff(place, append=np.int32(len(named))), "name": named[place].view(np.int64)}
 
 
 def marks_of(hashes: DataFrame) -> np.ndarray:
@@ -137,9 +135,9 @@ def marked_stretches(docs: DataFrame, marks: np.ndarray) -> DataFrame:
 
 def with_window_hashes(stretches: DataFrame) -> DataFrame:
     """``stretches`` in which every window is named by the hash of its words."""
-    def names(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def names(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.Series([rows_of_names(hashes_of(stretch.split(), WINDOW)) for stretch in batch])
+            yield pd.DataFrame([rows_of_names(hashes_of(stretch.split(), WINDOW)) for stretch in batch], columns=["place", "length", "name"])
 
     return stretches.withColumn("names", batch_udf(names, NAMES)("stretch"))
 
@@ -147,9 +145,11 @@ def with_window_hashes(stretches: DataFrame) -> DataFrame:
 def first_documents(stretches: DataFrame) -> DataFrame:
     """(stretch_id, owners): for each row of windows with one name that occurs
     elsewhere too, its place and length and the smallest id that has the name."""
-    owners = (stretches.select("doc_id", F.inline("names")).groupBy("name").agg(F.min("doc_id").alias("owner"), F.count("*").alias("times"))
+    each = F.inline(F.arrays_zip("place", "length", "name"))
+    named = stretches.select("doc_id", "stretch_id", "names.*")
+    owners = (named.select("doc_id", each).groupBy("name").agg(F.min("doc_id").alias("owner"), F.count("*").alias("times"))
               .where("times > 1").select("name", "owner"))
-    return (stretches.select("stretch_id", F.inline("names")).join(owners, "name")
+    return (named.select("stretch_id", each).join(owners, "name")
             .groupBy("stretch_id").agg(F.collect_list(F.struct("place", "length", "owner")).alias("owners")))
 
 
