@@ -88,11 +88,3 @@ def latest_generation(staged: DataFrame) -> DataFrame:
 def latest_load(staged: DataFrame) -> DataFrame:
     """Latest revision per facility and hour."""
     return latest_revision(staged, list(LOAD_KEY))
-
-
-def latest_generation_from_feed(raw: DataFrame) -> DataFrame:
-    return latest_generation(stage_generation(land_generation(raw)))
-
-
-def latest_load_from_feed(raw: DataFrame) -> DataFrame:
-    return latest_load(stage_load(land_load(raw)))
