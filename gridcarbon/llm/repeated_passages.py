@@ -45,7 +45,7 @@ MARK_BITS = 28  # 2**28 bits are 32 MB
 BITS_PER_ROW = 1 << 15  # as Spark's bitmap functions have them
 STRETCH_WINDOWS = 4000  # longer stretches are cut, each window staying whole
 NAMES = "struct<place: array<int>, length: array<int>, name: array<bigint>>"
-SHARD_WORDS = 200_000  # of references in one automaton
+SHARD_WORDS = 100_000  # of references in one automaton
 VISITING_WORDS = 4_000_000  # that one task lets follow an automaton
 FACTORS = np.random.default_rng(13).integers(1, 2**63, WINDOW, np.uint64) | np.uint64(1)
 
