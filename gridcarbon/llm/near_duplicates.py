@@ -6,17 +6,16 @@ borrows from the first filled bin in an order of its own (optimal
 densification), so short texts have full signatures too. Documents that
 agree in a whole band share a bucket.
 
-Documents with equal sets are one class and take part once. Within a bucket,
-members are first paired with three centres only, so pairs grow with the
-members. One centre is the member that shares most buckets with others: in a
-family of copies that is the text they stem from. The others are the member
-with the smallest id and one that differs from bucket to bucket. Pairs become
-links only if their full sets are similar enough, and links are joined to
-components by passing on smallest ids.
-
-Most buckets then lie within one component and are done. In the others, more
-and more members become centres and meet the members of other components,
-until every two members of a bucket have been compared or are in one component.
+Documents with equal sets are one class and take part once. Every bucket has
+a centre: the member that shares most buckets with others, which in a family
+of copies is the text they stem from. Each document joins the star of one
+centre only, so candidates grow with the documents and not with the pairs of a
+bucket. All members of a star are compared on their full sets. Buckets that
+still hold members of several components and stars are compared after that, so
+every two documents that share a bucket are compared or are in one component.
+
+Large stars and buckets are dealt into blocks, and each task compares two
+blocks. It returns only links that join two components, fewer than its members.
 
 Defined results: words are cut at white space, A-Z in lower case; a text of
 fewer than ``RUN`` words is one run; NULL and empty texts have an empty set
@@ -27,23 +26,22 @@ doc_id belong to one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from gridcarbon.llm.corpus import as_bytes, batch_udf, checkpointed, read_text_table
+from gridcarbon.llm.corpus import as_bytes, batch_udf, checkpointed, read_text_table, send_package
 from gridcarbon.sources.store import write_once
 
 RUN = 5
 SIMILARITY_PERCENT = 85  # of the members of two sets, unless a caller asks for another
 BANDS, ROWS = 32, 8
-PLACES = 1 << 40
 BINS = BANDS * ROWS
-FIRST_CENTRES, MORE_CENTRES = 16, 8  # of the largest open bucket, and their growth by round
+BLOCK_RUNS = 1 << 20  # of the members of one block, 8 MB of hashes
 MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, max(RUN, ROWS), np.uint64) | np.uint64(1)
 BORROW_ORDER = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
 
@@ -82,11 +80,6 @@ def buckets_of(runs: np.ndarray) -> np.ndarray:
     return mixed(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def place(doc_id: str) -> Column:
-    """A document's place, below ``PLACES``, in an order that mixes all ids."""
-    return F.pmod(F.xxhash64(doc_id), F.lit(PLACES))
-
-
 def signatures(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_hash, buckets) of every document."""
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -101,63 +94,70 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", signed(as_bytes("text")).alias("s")).select("doc_id", "s.*")
 
 
-def star_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of each bucket's members with its centres.
-    ``members``: (bucket, doc_id, n_shingles)."""
+def shared_buckets(classes: DataFrame) -> DataFrame:
+    """(bucket, doc_id, n_shingles, star) of all members of buckets that hold
+    several. ``star`` is the centre that a document joins."""
+    members = classes.select(F.explode("buckets").alias("bucket"), F.col("class_id").alias("doc_id"), "n_shingles")
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    seated = members.join(sizes, "bucket")
-    degree = seated.groupBy("doc_id").agg(F.sum("size").alias("degree"))
-    seated = checkpointed(seated.join(degree, "doc_id"))
-    most_shared = F.struct("degree", (-F.col("doc_id")).alias("order"), "doc_id", "n_shingles")
-    smallest = F.struct((-F.col("doc_id")).alias("order"), "doc_id", "n_shingles")
-    changing = F.struct(F.xxhash64("doc_id", "bucket").alias("order"), "doc_id", "n_shingles")
-    centres = seated.groupBy("bucket").agg(*[F.max(c).alias(n) for n, c in (("m", most_shared), ("s", smallest), ("c", changing))])
-    each = F.explode(F.array_distinct(F.array(*[F.struct(F.col(n)["doc_id"].alias("id"), F.col(n)["n_shingles"].alias("size")) for n in "msc"])))
-    pairs = seated.select("bucket", "doc_id", "n_shingles").join(centres.select("bucket", each.alias("centre")), "bucket")
-    smaller, larger = F.least("n_shingles", "centre.size"), F.greatest("n_shingles", "centre.size")
-    return (pairs.where((F.col("doc_id") != F.col("centre.id")) & (100 * smaller >= percent * larger))
-            .select(F.least("doc_id", "centre.id").alias("a"), F.greatest("doc_id", "centre.id").alias("b")).distinct())
-
-
-def open_members(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """``members`` with their component, in buckets that hold more than one."""
-    labelled = (members.join(labels, "doc_id", "left")
-                .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
-    several = (labelled.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size"))
-               .where("least != most").select("bucket", "size"))
-    return checkpointed(labelled.join(several, "bucket"))
-
-
-def pairs_between(members: DataFrame, low: int, high: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of a bucket's members in different components. One of them
-    has its place in [``low``, ``high``), the other has a later place."""
-    placed = members.select("bucket", F.struct(place("doc_id").alias("place"), "doc_id").alias("at"), "n_shingles", "component")
-    centres = placed.where((F.col("at.place") >= low) & (F.col("at.place") < high)).select(
-        "bucket", F.col("at").alias("centre"), F.col("n_shingles").alias("size"), F.col("component").alias("of"))
-    smaller, larger = F.least("n_shingles", "size"), F.greatest("n_shingles", "size")
-    return (placed.join(centres, "bucket")
-            .where((F.col("at") > F.col("centre")) & (F.col("component") != F.col("of")) & (100 * smaller >= percent * larger))
-            .select(F.least("at.doc_id", "centre.doc_id").alias("a"), F.greatest("at.doc_id", "centre.doc_id").alias("b")).distinct())
-
-
-def links(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    def similar(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known = lru_cache(64)(runs_of)
-        for left, right in batches:
-            out = []
-            for a, b in zip(left, right):
-                runs, other = known(a), known(b)
-                common = len(np.intersect1d(runs, other, assume_unique=True))
-                out.append(100 * common >= percent * (len(runs) + len(other) - common))
-            yield pd.Series(out, dtype=bool)
-
-    similar.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series]], "return": Iterator[pd.Series]}
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", as_bytes("text").alias("text")).join(wanted, "doc_id")
-    both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return both.withColumn("linked", batch_udf(similar, "boolean")("text_a", "text_b")).where("linked").select("a", "b")
+    shared = checkpointed(members.join(sizes, "bucket"))
+    degrees = shared.groupBy("doc_id").agg(F.sum("size").alias("degree"))
+    rank = F.struct("degree", (-F.col("doc_id")).alias("order"))
+    centres = shared.join(degrees, "doc_id").groupBy("bucket").agg(F.max(rank).alias("centre"))
+    stars = shared.join(centres, "bucket").groupBy("doc_id").agg((-F.max("centre")["order"]).alias("star"))
+    return checkpointed(shared.select("bucket", "doc_id", "n_shingles").join(stars, "doc_id"))
+
+
+def joining_links(texts: list[bytes], labels: list[int], apart: list[tuple], percent: int) -> Iterator[tuple[int, int]]:
+    """Positions of similar texts that join different labels, each join once.
+    Texts are compared only if both entries of ``apart`` differ."""
+    sets = [runs_of(t) for t in texts]
+    sizes = np.array([len(s) for s in sets])
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    label, apart = np.unique(labels, return_inverse=True)[1], np.array(apart)
+    held = np.zeros(len(numbers), bool)
+    for a in range(len(texts) - 1):
+        later = slice(a + 1, None)
+        open_to = (label[later] != label[a]) & (apart[later] != apart[a]).all(axis=1)
+        if not open_to.any():
+            continue
+        own = numbers[starts[a]:starts[a + 1]]
+        held[own] = True
+        common = np.diff(np.concatenate([[0], np.cumsum(held[numbers])])[starts[a + 1:]])
+        held[own] = False
+        similar = open_to & (common > 0) & (100 * common >= percent * (sizes[a] + sizes[later] - common))
+        for b in np.flatnonzero(similar) + a + 1:
+            if label[a] != label[b]:
+                label[label == label[b]] = label[a]
+                yield a, b
+
+
+def links_within(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the components of each group's members.
+    ``groups``: (group, doc_id, n_shingles, component, seen); members that have
+    the same ``seen`` have been compared before."""
+    blocks = F.ceil(F.sum("n_shingles") / BLOCK_RUNS).cast("int")
+    dealt = groups.join(groups.groupBy("group").agg(blocks.alias("blocks")), "group")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                         "doc_id", "component", "seen", "block")
+    task = ["group", "low", "high"]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False))
+        for (_, low, high), members in groupby(rows, key=lambda r: (r.group, r.low, r.high)):
+            members = list(members)
+            ids = [m.doc_id for m in members]
+            # Two members of one block meet in the task of that block alone.
+            apart = [(m.seen, m.block if low < high else i) for i, m in enumerate(members)]
+            found = list(joining_links([m.text for m in members], [m.component for m in members], apart, percent))
+            if found:
+                yield pd.DataFrame({"a": [ids[i] for i, _ in found], "b": [ids[i] for _, i in found]})
+
+    send_package()
+    return (dealt.join(texts, "doc_id").repartition(*task).sortWithinPartitions(*task, "doc_id")
+            .mapInPandas(compare, "a bigint, b bigint"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -183,38 +183,28 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def linked_components(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, component) of the documents that are linked with another,
-    after all members of each bucket have been compared."""
-    tried = checkpointed(star_pairs(members, percent))
-    found = checkpointed(links(tried, docs, percent))
-    labels = components(found)
-    left, low = open_members(members, labels), 0
-    while low < PLACES:
-        largest = left.agg(F.max("size")).first()[0]
-        if largest is None:
-            break
-        high = min(PLACES, max(low * MORE_CENTRES, PLACES * FIRST_CENTRES // largest))
-        if largest <= FIRST_CENTRES * MORE_CENTRES:
-            high = PLACES
-        more = checkpointed(links(pairs_between(left, low, high, percent).join(tried, ["a", "b"], "left_anti"), docs, percent))
-        low = high
-        if not more.isEmpty():
-            found = found.union(more)
-            labels = components(found)
-            if low < PLACES:
-                left = open_members(members, labels)
-    return labels
+def linked_components(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, component) of the documents that are linked with another."""
+    shared = shared_buckets(classes)
+    texts = checkpointed(docs.select("doc_id", as_bytes("text").alias("text"))
+                         .join(shared.select("doc_id").distinct(), "doc_id").distinct())
+    stars = shared.select(F.col("star").alias("group"), "doc_id", "n_shingles", F.col("doc_id").alias("component"),
+                          F.col("doc_id").alias("seen")).distinct()
+    found = checkpointed(links_within(stars, texts, percent))
+    labelled = shared.join(components(found), "doc_id", "left").select(
+        F.col("bucket").alias("group"), "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"), F.col("star").alias("seen"))
+    several = labelled.groupBy("group").agg(
+        F.min("component").alias("c"), F.max("component").alias("d"), F.min("seen").alias("s"), F.max("seen").alias("t")).where("c < d AND s < t")
+    return components(found.union(links_within(checkpointed(labelled.join(several.select("group"), "group")), texts, percent)))
 
 
 def group_near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document. Two are linked
     if they share at least ``percent`` of the members of both sets."""
     signed = checkpointed(signatures(docs.where("doc_id IS NOT NULL")))
-    classes = signed.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(
-        F.min("doc_id").alias("class_id"), F.min_by("buckets", "doc_id").alias("buckets"))
-    members = checkpointed(classes.select(F.explode("buckets").alias("bucket"), F.col("class_id").alias("doc_id"), "n_shingles"))
-    labels = linked_components(members, docs, percent)
+    classes = checkpointed(signed.where("n_shingles > 0").groupBy("set_hash", "n_shingles").agg(
+        F.min("doc_id").alias("class_id"), F.min_by("buckets", "doc_id").alias("buckets")))
+    labels = linked_components(classes, docs, percent)
     grouped = signed.join(classes.select("set_hash", "n_shingles", "class_id"), ["set_hash", "n_shingles"], "left")
     return (grouped.join(labels.withColumnRenamed("doc_id", "class_id"), "class_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id")))
