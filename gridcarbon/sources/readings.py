@@ -73,6 +73,10 @@ class ReadingLog:
         stored = self._stored("ids", self._ids)
         return set() if stored is None else {r["batch"] for r in stored.select("batch").distinct().collect()}
 
+    def holds_one_batch(self) -> bool:
+        """True as long as each id is stored once, since a first batch has one copy of each."""
+        return len(self.batches()) == 1
+
     def dates_by_id(self, ids: DataFrame) -> DataFrame | None:
         """(key, date, batch) of stored ids among ``ids``; None before the first batch."""
         stored = self._stored("ids", self._ids)
@@ -122,4 +126,6 @@ class ReadingLog:
     def landed(self, dates: Iterable[str | None] | None = None) -> DataFrame:
         """The copy that counts of every id stored on ``dates`` (default: all).
         Its own hour may lie on another date."""
+        if self.holds_one_batch():
+            return self.rows(dates).select(*self.schema.names)
         return first_arrival(self.rows(dates).select(*self.schema.names), self.key, "ingested_at", self.tie_break)

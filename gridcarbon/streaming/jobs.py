@@ -89,8 +89,10 @@ def _log(store: TableStore, table: str) -> ReadingLog:
 
 def _latest_generation_for(store: TableStore, touched: DataFrame, key) -> DataFrame:
     """Latest readings of the ``touched`` keys, from the readings of their dates."""
-    dates = dates_of(touched, key[-1])
-    staged = stage_generation(_log(store, "raw_generation").landed(dates)).withColumn("date_utc", utc_date("hour_utc"))
+    log = _log(store, "raw_generation")
+    if log.holds_one_batch():  # a first batch touches whatever is stored
+        return latest_generation(stage_generation(log.landed()))
+    staged = stage_generation(log.landed(dates_of(touched, key[-1]))).withColumn("date_utc", utc_date("hour_utc"))
     return latest_generation(restrict_to_keys(staged, touched, key).drop("date_utc"))
 
 
@@ -106,7 +108,11 @@ def _update_grid(store: TableStore, factors: DataFrame, copies: DataFrame, tag:
 def _update_latest_load(store: TableStore, copies: DataFrame, tag: str) -> DataFrame:
     touched = touched_keys(stage_load(copies), LOAD_KEY)
     if not store.has_note("latest_load", tag):
-        readings = restrict_to_keys(stage_load(_log(store, "raw_facility_load").landed(dates_of(touched))), touched, LOAD_KEY)
+        log = _log(store, "raw_facility_load")
+        if log.holds_one_batch():
+            readings = stage_load(log.landed())
+        else:
+            readings = restrict_to_keys(stage_load(log.landed(dates_of(touched))), touched, LOAD_KEY)
         replace_touched(store, "latest_load", latest_load(readings), touched, LOAD_KEY, "hour_utc", tag)
     return touched
 

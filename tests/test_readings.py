@@ -81,3 +81,23 @@ def test_an_incremental_run_reads_only_touched_dates(spark, scratch):
     assert "part_date" in partition_filters(on_dates(landed, ["2026-01-03"]))
     got = R.refresh_grid_incremental(store, landed, factors)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, grid_hourly_from_landed(landed, factors).collect()))
+
+
+def test_a_first_batch_is_not_searched_for_copies(spark, scratch):
+    log = ReadingLog(spark, scratch, GENERATION, GENERATION_TIE_BREAK)
+    log.land(spark.createDataFrame([reading("a", day(2), 1.0, day(3))] * 2, GENERATION), "0")
+    assert log.landed().count() == 1 and "Exchange" not in log.landed()._jdf.queryExecution().executedPlan().toString()
+    log.land(spark.createDataFrame([reading("a", day(2), 2.0, day(2))], GENERATION), "1")
+    assert [r.generation_mwh for r in log.landed().collect()] == [2.0]
+
+
+def test_stored_steps_hold_only_what_later_steps_read(spark, sf0001, monkeypatch):
+    from gridcarbon import jobs
+
+    written, write_once = {}, jobs.write_once
+    monkeypatch.setattr(jobs, "write_once", lambda s, df, label: written.update({label: df.columns}) or write_once(s, df, label))
+    jobs.row_count_summary(spark, sf0001)
+    assert "facility_hour_id" not in written["facility-hourly"] and "grid_hour_id" not in written["grid"]
+    written.clear()
+    jobs.refresh_grid_hourly_incremental(spark, sf0001)
+    assert list(written) == ["landed-generation"]
