@@ -46,7 +46,6 @@ from gridcarbon.plans.grid import (
 )
 from gridcarbon.plans.restate import restated_emissions
 from gridcarbon.plans.staging import (
-    GENERATION_TIE_BREAK,
     facility_regions,
     land_generation,
     land_load,
@@ -59,7 +58,6 @@ from gridcarbon.plans.staging import (
 from gridcarbon.sources import tables as T
 from gridcarbon.sources.catalog import publish, read_descriptions
 from gridcarbon.sources.csv import export_csv, read_csv_strict
-from gridcarbon.sources.readings import ReadingLog
 from gridcarbon.sources.schemas import EMISSION_FACTORS, FACILITIES, FACILITY_LOAD, GENERATION
 from gridcarbon.sources.store import TableStore, describe, new_run_dir, write_once
 
@@ -410,25 +408,24 @@ def window_avoided_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stateful refreshes
 
 def _landed_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed generation feed, written once and by date, so that several
-    runs can read it, each only the dates it needs.
+    """The landed generation feed, written once, so that several runs can read it.
 
     Landing commutes with an arrival cutoff: the earliest copy of an id
     that arrived by a cutoff is its earliest copy overall whenever that one
     arrived by the cutoff too. So a job that needs the feed as known at
     several cutoffs lands it once and filters the landed rows.
     """
-    log = ReadingLog(spark, new_run_dir(spark, "landed-generation"), GENERATION, GENERATION_TIE_BREAK)
-    log.append(_landed_generation(spark, data_dir), "0")
-    return log.rows().drop("batch")
+    return write_once(spark, _landed_generation(spark, data_dir), "landed-generation")
 
 
 def refresh_grid_hourly_incremental(spark: SparkSession, data_dir: str,
                                     cutoff: str = FIRST_BUILD_CUTOFF) -> DataFrame:
     """First build from arrivals up to ``cutoff``, then one incremental run."""
+    return _refreshed_grid(spark, _landed_once(spark, data_dir), T.emission_factors(spark, data_dir), cutoff)
+
+
+def _refreshed_grid(spark: SparkSession, landed: DataFrame, factors: DataFrame, cutoff: str) -> DataFrame:
     store = TableStore.fresh(spark, "grid-hourly")
-    landed = _landed_once(spark, data_dir)
-    factors = T.emission_factors(spark, data_dir)
     R.refresh_grid_incremental(store, arrived_by(landed, cutoff), factors)
     return R.refresh_grid_incremental(store, landed, factors)
 

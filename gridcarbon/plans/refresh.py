@@ -18,13 +18,13 @@ from gridcarbon.functions.columns import ntz, utc_date
 from gridcarbon.operators.history import current_versions, scd2_step, upsert_newer
 from gridcarbon.operators.revisions import (
     EMPTY_TARGET_MARK,
-    keys_touched_since,
-    restrict_to_keys,
+    drop_keys,
     high_water_mark,
     reject_missing_ids,
     reject_stale_batch,
-    replace_keys,
     require_same_schema,
+    restrict_to_keys,
+    since_high_water,
 )
 from gridcarbon.plans.grid import (
     GRID_DESCRIPTIONS,
@@ -34,6 +34,7 @@ from gridcarbon.plans.grid import (
     grid_intensity,
     grid_totals,
 )
+from gridcarbon.plans.maintain import touched_keys
 from gridcarbon.plans.staging import (
     GENERATION_TIE_BREAK,
     LOAD_TIE_BREAK,
@@ -167,10 +168,8 @@ def refresh_grid_incremental(store: TableStore, landed: DataFrame, factors: Data
         return store.read_dated(table)
     schema = store.schema_of(table)
     mark = stored_mark(store, table)
-    staged = stage_generation(landed)
-    touched = keys_touched_since(staged, list(GRID_KEY), mark)
-    # The dates of the touched hours: one small distinct over the arrivals
-    # since the mark, bounded by the number of days in the table.
+    touched = touched_keys(since_high_water(stage_generation(landed), mark), GRID_KEY)
+    # As many values as there are days in the table.
     dates = dates_of(touched)
     if not dates:
         store.record_unchanged(table, note=note or f"no arrivals since {mark}")
@@ -179,7 +178,10 @@ def refresh_grid_incremental(store: TableStore, landed: DataFrame, factors: Data
     latest = latest_generation(restrict_to_keys(on_touched_dates, touched, list(GRID_KEY)))
     candidates = grid_intensity(grid_totals(attach_factors(latest, factors)))
     require_same_schema(store.spark.createDataFrame([], schema), candidates)
-    merged = replace_keys(store.read_dated(table, schema, dates=dates), candidates, list(GRID_KEY))
+    # Each touched hour has a reading and so a candidate: dropping the touched
+    # keys replaces them without computing the candidates a second time.
+    kept = drop_keys(store.read_dated(table, schema, dates=dates), touched, list(GRID_KEY))
+    merged = kept.unionByName(candidates)
     store.commit_dated(table, merged, "hour_utc", note=note, mark=mark, high_water_of="ingested_at",
                        drop_dates=dates)
     return store.read_dated(table)
