@@ -694,13 +694,16 @@ def facility_hour_lookup(spark: SparkSession, data_dir: str, facility_id: str =
 
 def row_count_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the raw tables and the main outputs."""
-    grid = write_once(spark, _grid(spark, data_dir), "grid")
+    raw_gen = _landed_once(spark, data_dir)
+    raw_load = write_once(spark, land_load(T.facility_load(spark, data_dir)), "landed-load")
+    # Surrogate keys take most of the space of both facts, and no count needs them.
+    grid = write_once(spark, grid_hourly_from_landed(raw_gen, T.emission_factors(spark, data_dir), with_key=False), "grid")
     hourly = write_once(spark, facility_hourly(
-        latest_load(_staged_load(spark, data_dir)), facility_regions(T.facilities(spark, data_dir)), grid),
+        latest_load(stage_load(raw_load)), facility_regions(T.facilities(spark, data_dir)), grid).drop("facility_hour_id"),
         "facility-hourly")
     return P.row_counts([
-        ("raw_generation", _landed_generation(spark, data_dir)),
-        ("raw_facility_load", land_load(T.facility_load(spark, data_dir))),
+        ("raw_generation", raw_gen),
+        ("raw_facility_load", raw_load),
         ("facilities", T.facilities(spark, data_dir)),
         ("grid_hourly", grid),
         ("facility_hourly", hourly),
