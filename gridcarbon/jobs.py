@@ -451,8 +451,9 @@ def replay_incremental_by_arrival_day(spark: SparkSession, data_dir: str, first_
 
 def compare_incremental_to_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys where the incremental grid fact and a full rebuild differ."""
-    actual = refresh_grid_hourly_incremental(spark, data_dir)
-    expected = _grid(spark, data_dir)
+    landed, factors = _landed_once(spark, data_dir), T.emission_factors(spark, data_dir)
+    actual = _refreshed_grid(spark, landed, factors, FIRST_BUILD_CUTOFF)
+    expected = grid_hourly_from_landed(landed, factors, with_key=False)
     floats = ["generation_mwh", "estimated_co2_kg", "carbon_free_generation_mwh",
               "production_co2_kg_per_mwh", "carbon_free_share"]
     return Q.table_diff(actual, expected, ["region", "hour_utc"], floats, ["fuel_count", "ingested_at"])
