@@ -241,9 +241,11 @@ def facility_emissions_by_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily facility emissions traced back to the fuels behind them."""
     factors = T.emission_factors(spark, data_dir)
     latest = write_once(spark, latest_generation(_staged_generation(spark, data_dir)), "latest-generation")
-    grid = write_once(spark, grid_intensity(grid_totals(attach_factors(latest, factors))), "grid")
+    grid = write_once(spark, grid_intensity(grid_totals(attach_factors(latest, factors)), with_key=False), "grid")
+    # Nothing here reads the surrogate keys, which take most of the space.
     hourly = write_once(spark, facility_hourly(
-        latest_load(_staged_load(spark, data_dir)), facility_regions(T.facilities(spark, data_dir)), grid), "facility-hourly")
+        latest_load(_staged_load(spark, data_dir)), facility_regions(T.facilities(spark, data_dir)), grid).drop("facility_hour_id"),
+        "facility-hourly")
     return emissions_by_fuel(hourly, facility_daily(hourly), latest, grid, factors)
 
 
