@@ -16,6 +16,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+ROUNDS = 2000
+PRECISION = 1e-14
+
+
+def mix_of(own: np.ndarray, made: np.ndarray, receiver: np.ndarray, sender: np.ndarray, mwh: np.ndarray) -> np.ndarray:
+    """Each region's mix, from its generation ``own`` at intensity ``made`` and
+    the flows of ``mwh`` from ``sender`` to ``receiver`` (positions).
+
+    Starting from their own plants, all regions pass on their mix again and
+    again. Each round costs as much as there are flows, and what is still to
+    come shrinks by at least the greatest share of imports. Only where that
+    share is so near 1 that it takes too long are the equations solved at once.
+    """
+    total = own + np.bincount(receiver, mwh, len(own))
+    share, base = mwh / total[receiver], own * made / total
+    slowest = np.bincount(receiver, share, len(own)).max(initial=0.0)
+    mix = made.copy()
+    for _ in range(ROUNDS):
+        newer = base + np.bincount(receiver, share * mix[sender], len(own))
+        left = np.abs(newer - mix).max(initial=0.0) * slowest
+        mix = newer
+        if left <= PRECISION * np.abs(mix).max(initial=0.0) * max(1 - slowest, PRECISION):
+            return mix
+    flows = np.zeros((len(own), len(own)))
+    np.add.at(flows, (receiver, sender), share)
+    return np.linalg.solve(np.eye(len(own)) - flows, base)
+
+
 def consumption_intensity(grid: DataFrame, exchanges: DataFrame) -> DataFrame:
     """One row per region and hour of ``grid``: electricity received and sent,
     and the intensity of what the region uses.
@@ -35,17 +63,15 @@ def consumption_intensity(grid: DataFrame, exchanges: DataFrame) -> DataFrame:
              .groupBy("hour_utc", "sender", "receiver").agg(F.sum("mwh").alias("mwh")))
 
     def solve(regions: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
-        place = {region: i for i, region in enumerate(regions["region"])}
-        received = np.zeros((len(place), len(place)))
-        for sender, receiver, mwh in zip(sent["sender"], sent["receiver"], sent["mwh"]):
-            if sender in place and receiver in place:
-                ends = (place[receiver], place[sender]) if mwh > 0 else (place[sender], place[receiver])
-                received[ends] += abs(mwh)
-        generation = regions["generation_mwh"].to_numpy()
-        production = regions["production_co2_kg_per_mwh"].to_numpy()
-        imported = received.sum(axis=1)
-        mix = np.linalg.solve(np.diag(generation + imported) - received, generation * production)
-        return regions.assign(imported_mwh=imported, exported_mwh=received.sum(axis=0), consumption_co2_kg_per_mwh=mix)[columns]
+        place = pd.Index(regions["region"])
+        ends = np.stack([place.get_indexer(sent["receiver"]), place.get_indexer(sent["sender"])])
+        both = (ends >= 0).all(axis=0)
+        mwh = sent["mwh"].to_numpy(dtype=float)[both]
+        receiver, sender = np.where(mwh > 0, ends[:, both], ends[::-1, both])
+        mwh, n = np.abs(mwh), len(place)
+        mix = mix_of(regions["generation_mwh"].to_numpy(), regions["production_co2_kg_per_mwh"].to_numpy(), receiver, sender, mwh)
+        return regions.assign(imported_mwh=np.bincount(receiver, mwh, n), exported_mwh=np.bincount(sender, mwh, n),
+                              consumption_co2_kg_per_mwh=mix)[columns]
 
     columns = ["region", "hour_utc", "generation_mwh", "imported_mwh", "exported_mwh",
                "production_co2_kg_per_mwh", "consumption_co2_kg_per_mwh"]

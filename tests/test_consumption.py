@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
-from gridcarbon.plans.consumption import consumption_intensity
+from gridcarbon.plans.consumption import consumption_intensity, mix_of
 
 HOUR, LATER = dt.datetime(2026, 1, 1, 5), dt.datetime(2026, 1, 1, 6)
 
@@ -35,3 +36,21 @@ def test_unknown_regions_and_empty_hours(spark):
     exchanges = [(HOUR, "B", "A", 5.0), (HOUR, "A", "A", 5.0), (HOUR, "C", "A", None), (LATER, "A", "B", 5.0), (None, "A", "B", 5.0)]
     assert used(spark, grid, exchanges) == {("A", HOUR): (0.0, 0.0, pytest.approx(5.0))}
     assert used(spark, [], exchanges) == {}
+
+
+def test_many_regions_in_one_hour():
+    """Ten thousand regions in a ring: a table of all pairs would take 800 MB."""
+    n = 10_000
+    own, made = np.linspace(1, 500, n), np.arange(n) % 900.0
+    sender = np.arange(n)
+    receiver, mwh = (sender + 1) % n, own * 0.4
+    mix = mix_of(own, made, receiver, sender, mwh)
+    total = own + np.bincount(receiver, mwh, n)
+    assert mix * total == pytest.approx(own * made + np.bincount(receiver, mwh * mix[sender], n), rel=1e-12)
+
+
+def test_regions_that_import_nearly_all():
+    """Two regions that swap a million times what they generate."""
+    ends = np.array([0, 1])
+    mix = mix_of(np.array([1.0, 1.0]), np.array([0.0, 300.0]), ends, ends[::-1], np.array([1e6, 1e6]))
+    assert mix == pytest.approx([150, 150], rel=1e-5)
