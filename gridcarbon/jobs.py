@@ -360,7 +360,7 @@ def publish_facility_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facility dimension, hourly fact and daily mart published from one stored
     history; returns the daily mart with names and owners."""
     history = write_once(spark, _history(spark, data_dir), "facility-history")
-    grid = write_once(spark, _grid(spark, data_dir), "grid-hourly")
+    grid = write_once(spark, _grid(spark, data_dir, with_key=False), "grid-hourly")
     facilities, _, daily = D.publish_facility_tables(
         R.current_dimension(history), latest_load(_staged_load(spark, data_dir)), grid)
     return D.with_facility_names(daily, facilities)
