@@ -766,11 +766,12 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str, state_dir: str | Non
     else:
         grid = R.refresh_grid_incremental(store, raw_gen, factors)
     staged_load = stage_load(raw_load)
-    dimension = R.current_dimension(history)
+    latest = write_once(spark, latest_load(staged_load), "latest-load")
+    dimension = write_once(spark, R.current_dimension(history), "dimension")
     # Written under another name first: checks read it, and it is published
     # only after they have run.
     hourly = store.commit("facility_hourly_candidate", facility_hourly(
-        latest_load(staged_load), dimension.select("facility_id", "region"), grid))
+        latest, dimension.select("facility_id", "region"), grid))
     tables = {
         "raw_generation": raw_gen,
         "raw_load": raw_load,
@@ -779,14 +780,14 @@ def refresh_all_outputs(spark: SparkSession, data_dir: str, state_dir: str | Non
         "staged_generation": stage_generation(raw_gen),
         "staged_load": staged_load,
         "staged_facilities": stage_facilities(T.facilities(spark, data_dir)),
-        "latest_generation": latest_generation(stage_generation(raw_gen)),
-        "latest_load": latest_load(staged_load),
+        "latest_generation": write_once(spark, latest_generation(stage_generation(raw_gen)), "latest-generation"),
+        "latest_load": latest,
         "grid": grid,
         "history": history,
         "dimension": dimension,
         "facility_hourly": hourly,
-        "facility_daily": facility_daily(hourly),
-        "cleaner_windows": cleaner_windows(grid),
+        "facility_daily": store.commit("facility_daily_candidate", facility_daily(hourly)),
+        "cleaner_windows": store.commit("cleaner_windows_candidate", cleaner_windows(grid)),
     }
     results = store.commit("check_results", C.quality_suite(tables))
     blocked = block_on_failure and results.where(F.col("failures") > 0).limit(1).count() > 0
