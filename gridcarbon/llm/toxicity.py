@@ -6,11 +6,12 @@ frequencies for the weights are counted over all documents. Examples with
 equal vectors are one entry of the index with their labels added up, so ties
 never depend on order.
 
-The index keeps, for every word, its examples in blocks with the largest
-weight of each block. A query adds these up to bound every block's best
-cosine and opens blocks from the best bound down, until no bound reaches the
-``NEIGHBOURS``-th best cosine found: the result is exact. Similarities weigh
-the neighbours' labels, and the examples' ids are returned as evidence.
+The index keeps, for every word, its examples and their weights. A query adds
+up the whole list of each of its words at once, which gives the cosine with
+every example. Only examples that reach the ``NEIGHBOURS``-th largest maximum
+of a block of examples can be among the nearest, so few are sorted, and the
+result is exact. Similarities weigh the neighbours' labels, and the examples'
+ids are returned as evidence.
 
 The fit uses at most about ``MAX_PER_CLASS`` examples of each label, drawn by
 id hash and weighted back to their true share.
@@ -108,8 +109,21 @@ def word_vectors(docs: DataFrame, words: list[bytes]) -> DataFrame:
     return docs.select("doc_id", vectors(as_bytes("text")).alias("v")).select("doc_id", "v.terms", "v.counts")
 
 
+def document_frequencies(vectors: DataFrame, words: int) -> list[int]:
+    """In how many texts each telling word occurs, added up within tasks first."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(words, np.int64)
+        for batch in batches:
+            seen += np.bincount(np.concatenate([np.zeros(0, np.int64), *batch["terms"]]).astype(np.int64), minlength=words)
+        yield pd.DataFrame({"term": np.flatnonzero(seen), "texts": seen[seen > 0]})
+
+    counts = vectors.select("terms").mapInPandas(count, "term int, texts bigint").groupBy("term").agg(F.sum("texts"))
+    found = dict(counts.collect())
+    return [found.get(t, 0) for t in range(words)]
+
+
 class BlockMaxIndex:
-    """Labelled vectors by word, in blocks with their largest weights."""
+    """Labelled vectors by word; block maxima of the cosines find the nearest."""
 
     def __init__(self, idf: np.ndarray, examples: list[tuple[tuple, tuple, int, float, int]]):
         """``examples``: (terms, counts, toxic, weight, doc_id)."""
@@ -132,10 +146,11 @@ class BlockMaxIndex:
                 postings[term].append((number, value))
         self.members = [np.array([n for n, _ in p], np.int64) for p in postings]
         self.values = [np.array([v for _, v in p]) for p in postings]
-        self.edges = [np.searchsorted(m, np.arange(self.blocks + 1) * BLOCK) for m in self.members]
-        self.largest = np.zeros((len(idf), self.blocks))
         for term, members in enumerate(self.members):
-            np.maximum.at(self.largest[term], members // BLOCK, self.values[term])
+            if 4 * len(members) > len(groups):  # a frequent word: adding a whole row is faster
+                row = np.zeros(len(groups))
+                row[members] = self.values[term]
+                self.members[term], self.values[term] = slice(len(groups)), row
 
     def vector(self, terms, counts) -> np.ndarray:
         values = (1 + np.log(np.asarray(counts, float))) * self.idf[list(terms)]
@@ -143,21 +158,16 @@ class BlockMaxIndex:
 
     def nearest(self, terms, counts) -> tuple[np.ndarray, np.ndarray]:
         """The nearest entries and their cosines, best first, ties by entry."""
-        query = self.vector(terms, counts)
-        bounds = query @ self.largest[list(terms)]
-        found, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(found) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-12):
-                break
-            sums = np.zeros(BLOCK)
-            for term, value in zip(terms, query):
-                a, b = self.edges[term][block:block + 2]
-                sums[self.members[term][a:b] - block * BLOCK] += value * self.values[term][a:b]
-            hits = np.flatnonzero(sums)
-            found, cosines = np.concatenate([found, hits + block * BLOCK]), np.concatenate([cosines, sums[hits]])
-            best = np.lexsort((found, -np.round(cosines, 12)))[:NEIGHBOURS]
-            found, cosines = found[best], cosines[best]
-        return found, cosines
+        cosines = np.zeros(self.blocks * BLOCK)
+        for term, value in zip(terms, self.vector(terms, counts)):
+            cosines[self.members[term]] += value * self.values[term]
+        least = 0.0
+        if self.blocks > NEIGHBOURS:
+            largest = cosines.reshape(-1, BLOCK).max(axis=1)
+            least = np.partition(largest, -NEIGHBOURS)[-NEIGHBOURS] - 1e-11  # keeps entries that tie after rounding
+        found = np.flatnonzero(cosines >= least if least > 0 else cosines)
+        best = found[np.lexsort((found, -np.round(cosines[found], 12)))[:NEIGHBOURS]]
+        return best, cosines[best]
 
     def score(self, terms, counts) -> tuple[float, list[int]]:
         """Share of toxic labels, weighted by how near they are, and evidence."""
@@ -175,9 +185,9 @@ def score_documents(docs: DataFrame, labels: DataFrame, label: str = "toxic") ->
     examples = checkpointed(draw_examples(labels, label))
     words = telling_words(docs, examples)
     vectors = checkpointed(word_vectors(docs, words))
-    frequency = dict(vectors.select(F.explode("terms").alias("t")).groupBy("t").count().collect())
+    frequency = document_frequencies(vectors, len(words))
     total = vectors.count()
-    idf = np.array([math.log((1 + total) / (1 + frequency.get(t, 0))) + 1 for t in range(len(words))])
+    idf = np.array([math.log((1 + total) / (1 + n)) + 1 for n in frequency])
     known = vectors.join(F.broadcast(examples), "doc_id").collect()
     index = BlockMaxIndex(idf, [(tuple(r["terms"]), tuple(r["counts"]), r["toxic"], r["weight"], r["doc_id"]) for r in known])
     shared = docs.sparkSession.sparkContext.broadcast(index)

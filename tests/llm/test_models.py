@@ -4,6 +4,7 @@ from __future__ import annotations
 
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from gridcarbon.llm import languages, quality, toxicity
@@ -66,6 +67,18 @@ def test_block_max_search_equals_brute_force():
         np.testing.assert_allclose(cosines, np.sort(dense @ query)[::-1][:len(cosines)], atol=1e-9)
 
 
+def test_search_among_many_alike_examples_takes_a_few_array_steps(monkeypatch):
+    """Where every example shares words with the query, no block can be left
+    out, so the work of a search must not consist of steps per block."""
+    examples = [((0, 1 + i % 39), (1, 1 + i // 39), int(i % 2), 1.0, i) for i in range(20_000)]
+    index = toxicity.BlockMaxIndex(np.ones(40), examples)
+    sorts, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: sorts.append(len(keys[0])) or lexsort(keys))
+    found, cosines = index.nearest((0, 5), (1, 40))
+    assert len(found) == toxicity.NEIGHBOURS and cosines[0] == pytest.approx(1)
+    assert len(sorts) == 1
+
+
 def test_mixed_text_is_split_into_spans(spark, sf001):
     docs = read_text_table(spark, sf001, "documents")
     model = languages.learn(docs.select("doc_id", "text", "lang"))
