@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from gridcarbon.functions.columns import utc_date
 from gridcarbon.operators.revisions import first_arrival
+from gridcarbon.sources.store import COMPRESSION
 
 BUCKETS = 64
 DATE = "part_date"
@@ -86,14 +87,19 @@ class ReadingLog:
         return stored.where(F.col("bucket").isin(buckets)).join(ids, self.key, "left_semi").select(self.key, DATE, "batch")
 
     def append(self, readings: DataFrame, batch: str) -> None:
-        """Store ``readings`` on their ``part_date``, or else on their own date."""
+        """Store ``readings`` on their ``part_date``, or else on their own date.
+        Files are sorted by id, since neighbouring ids have much text in common."""
         if DATE not in readings.columns:
             readings = readings.withColumn(DATE, utc_date("hour_utc"))
         rows = os.path.join(self.root, "rows", f"batch={batch}")
-        readings.hint("rebalance", DATE).write.mode("overwrite").partitionBy(DATE).parquet(rows)
+        self._write(readings, DATE, rows)
         written = self.rows().where(F.col("batch") == batch).select(self.key, DATE, self._bucket().alias("bucket"))
         ids = os.path.join(self.root, "ids", f"batch={batch}")
-        written.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(ids)
+        self._write(written, "bucket", ids)
+
+    def _write(self, rows: DataFrame, folder: str, path: str) -> None:
+        placed = rows.hint("rebalance", folder).sortWithinPartitions(folder, self.key)
+        placed.write.mode("overwrite").option("compression", COMPRESSION).partitionBy(folder).parquet(path)
 
     def append_new(self, readings: DataFrame) -> None:
         """Store one copy of each id that isn't stored yet; stored ids stay as they are."""

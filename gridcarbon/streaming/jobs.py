@@ -30,7 +30,7 @@ from gridcarbon.functions.columns import utc_date
 from gridcarbon.operators.revisions import restrict_to_keys
 from gridcarbon.plans.cleaner import cleaner_windows
 from gridcarbon.plans.facility import facility_daily, facility_hourly
-from gridcarbon.plans.grid import attach_factors, grid_intensity, grid_totals, region_daily_fuels
+from gridcarbon.plans.grid import hourly_grid, region_daily_fuels
 from gridcarbon.plans.maintain import grid_of, latest_load_of, replace_touched, touched_keys, update_facility_days
 from gridcarbon.plans.staging import (
     GENERATION_TIE_BREAK,
@@ -100,7 +100,7 @@ def _update_grid(store: TableStore, factors: DataFrame, copies: DataFrame, tag:
     """Recompute the grid hours touched by ``copies`` and replace them."""
     touched = touched_keys(stage_generation(copies), GRID_KEY)
     if not store.has_note("grid_hourly", tag):
-        rows = grid_intensity(grid_totals(attach_factors(_latest_generation_for(store, touched, GRID_KEY), factors)))
+        rows = hourly_grid(_latest_generation_for(store, touched, GRID_KEY), factors, with_key=False)
         replace_touched(store, "grid_hourly", rows, touched, GRID_KEY, "hour_utc", tag)
     return touched
 
@@ -149,7 +149,7 @@ def stream_grid_hourly(spark: SparkSession, data_dir: str, state_dir: str | None
 
     run_until_caught_up(read_feed(spark, data_dir, GENERATION_FILES, GENERATION, max_files_per_trigger), handle,
                         os.path.join(store.root, "_checkpoint"), f"grid_{os.path.basename(store.root)}")
-    return grid_of(store, factors).drop("grid_hour_id")
+    return grid_of(store, factors)
 
 
 def stream_latest_load(spark: SparkSession, data_dir: str, state_dir: str | None = None,

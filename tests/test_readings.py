@@ -101,3 +101,11 @@ def test_stored_steps_hold_only_what_later_steps_read(spark, sf0001, monkeypatch
     written.clear()
     jobs.refresh_grid_hourly_incremental(spark, sf0001)
     assert list(written) == ["landed-generation"]
+
+
+def test_a_stream_stores_its_grid_without_surrogate_keys(spark, sf0001, scratch):
+    from gridcarbon.streaming import jobs
+
+    jobs.stream_cleaner_windows(spark, sf0001, state_dir=scratch)
+    stored = spark.read.parquet(f"{scratch}/grid_hourly/v000001")
+    assert "region" in stored.columns and "grid_hour_id" not in stored.columns
