@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcarbon.functions.columns import floats_close, ntz, utc_date
+from gridcarbon.functions.columns import floats_close, ntz, surrogate_key, utc_date
 from gridcarbon.operators import quality as Q
 from gridcarbon.operators.history import history_from_snapshots, upsert_newer, versions_in_force
 from gridcarbon.operators.lookup import as_of_join
@@ -40,6 +40,7 @@ from gridcarbon.plans.grid import (
     grid_hourly_from_landed,
     grid_intensity,
     grid_totals,
+    hourly_grid,
     region_daily,
     region_daily_fuels,
     region_daily_share,
@@ -613,16 +614,18 @@ def run_quality_suite(spark: SparkSession, data_dir: str, fuels: int = EXPECTED_
     Inputs that many checks share (landed feeds, grid, history, facility
     hours) are written once to the shared folder, so each check is one
     scan and one aggregate of a stored table rather than a recomputation.
+    Surrogate keys take most of the space of both facts, so they are computed
+    when a check reads them; columns that no check reads are not stored.
     """
     raw_gen = write_once(spark, _landed_generation(spark, data_dir), "raw-generation")
     raw_load = write_once(spark, land_load(T.facility_load(spark, data_dir)), "raw-facility-load")
     staged_gen = stage_generation(raw_gen)
     staged_load = stage_load(raw_load)
-    latest_gen = write_once(spark, latest_generation(staged_gen), "latest-generation")
-    latest = write_once(spark, latest_load(staged_load), "latest-load")
-    grid = write_once(spark, grid_intensity(grid_totals(attach_factors(latest_gen, T.emission_factors(spark, data_dir)))), "grid")
+    latest_gen = write_once(spark, latest_generation(staged_gen).drop("reading_id"), "latest-generation")
+    latest = write_once(spark, latest_load(staged_load).drop("reading_id", "ingested_at"), "latest-load")
+    grid = write_once(spark, hourly_grid(latest_gen, T.emission_factors(spark, data_dir), with_key=False), "grid")
     history = write_once(spark, _history(spark, data_dir), "facility-history")
-    hourly = write_once(spark, facility_hourly(latest, facility_regions(T.facilities(spark, data_dir)), grid),
+    hourly = write_once(spark, facility_hourly(latest, facility_regions(T.facilities(spark, data_dir)), grid).drop("facility_hour_id"),
                         "facility-hourly")
     tables = {
         "raw_generation": raw_gen,
@@ -634,10 +637,10 @@ def run_quality_suite(spark: SparkSession, data_dir: str, fuels: int = EXPECTED_
         "staged_facilities": stage_facilities(T.facilities(spark, data_dir)),
         "latest_generation": latest_gen,
         "latest_load": latest,
-        "grid": grid,
+        "grid": grid.withColumn("grid_hour_id", surrogate_key("region", "hour_utc")),
         "history": history,
         "dimension": R.current_dimension(history),
-        "facility_hourly": hourly,
+        "facility_hourly": hourly.withColumn("facility_hour_id", surrogate_key("facility_id", "hour_utc")),
         "facility_daily": write_once(spark, facility_daily(hourly), "facility-daily"),
         "cleaner_windows": write_once(spark, cleaner_windows(grid), "cleaner-windows"),
     }

@@ -109,3 +109,13 @@ def test_a_stream_stores_its_grid_without_surrogate_keys(spark, sf0001, scratch)
     jobs.stream_cleaner_windows(spark, sf0001, state_dir=scratch)
     stored = spark.read.parquet(f"{scratch}/grid_hourly/v000001")
     assert "region" in stored.columns and "grid_hour_id" not in stored.columns
+
+
+def test_the_check_suite_stores_no_surrogate_keys_but_checks_them(spark, sf0001, monkeypatch):
+    from gridcarbon import jobs
+
+    written, write_once = {}, jobs.write_once
+    monkeypatch.setattr(jobs, "write_once", lambda s, df, label: written.update({label: df.columns}) or write_once(s, df, label))
+    found = {(r.table_name, r.check_name): r.failures for r in jobs.run_quality_suite(spark, sf0001).collect()}
+    assert "facility_hour_id" not in written["facility-hourly"] and "grid_hour_id" not in written["grid"]
+    assert found["facility_hourly", "unique:facility_hour_id"] == 0 and found["grid", "unique:grid_hour_id"] == 0
