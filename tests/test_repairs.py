@@ -10,7 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridcarbon import jobs
+from gridcarbon.operators.revisions import counts_without, ranked_copies
+from gridcarbon.plans.maintain import build_facility_tables, latest_by_hour, withdraw_deliveries
+from gridcarbon.plans.staging import facility_regions
 from gridcarbon.sources import tables as T
+from gridcarbon.sources.store import TableStore
 
 FROM, UNTIL = dt.datetime(2026, 2, 10), dt.datetime(2026, 2, 17)
 
@@ -41,6 +45,43 @@ def test_withdrawn_week_equals_a_build_without_it(spark, odd, tmp_path):
         assert r.load_mwh_after == pytest.approx(after.get(key, nothing)[1]) and r.co2_kg_after == pytest.approx(after.get(key, nothing)[2])
 
 
+def test_copy_that_counts_without_a_period(spark):
+    arrivals = [None, dt.datetime(2026, 2, 1), FROM, dt.datetime(2026, 2, 12), UNTIL, dt.datetime(2026, 3, 1)]
+    # Every choice of one to three copies of an id, made up for this test.
+    groups = [[a, *rest] for a in arrivals for rest in ([], *[[b] for b in arrivals], *[[b, c] for b in arrivals for c in arrivals])]
+    rows = [(f"id{i}", n, a) for i, group in enumerate(groups) for n, a in enumerate(group)]
+    copies = ranked_copies(spark.createDataFrame(rows, "reading_id string, n int, ingested_at timestamp_ntz"), tie_break=["n"])
+    got = {(r.reading_id, r.n) for r in copies.where(counts_without(str(FROM), str(UNTIL))).collect()}
+    expected = set()
+    for i, group in enumerate(groups):
+        kept = [(a is None, a or FROM, n) for n, a in enumerate(group) if a is None or not FROM <= a < UNTIL]
+        if kept:
+            expected.add((f"id{i}", min(kept)[2]))
+    assert got == expected
+
+
+def test_withdrawing_again(spark, sf0001):
+    store = TableStore.fresh(spark, "withdrawn-twice")
+    lookups = facility_regions(T.facilities(spark, sf0001)), T.emission_factors(spark, sf0001)
+    build_facility_tables(store, T.generation(spark, sf0001), T.facility_load(spark, sf0001), *lookups)
+    stored = []
+    for _ in range(2):
+        withdraw_deliveries(store, *lookups, str(FROM), str(UNTIL))
+        stored.append([sorted(map(str, store.read_dated(t).select(*columns).collect())) for t, columns in (
+            ("latest_load", ["*"]), ("grid_hourly", ["region", "hour_utc", "fuel_count", "ingested_at"]),
+            ("facility_daily", ["facility_id", "region", "date_utc", "observed_hours", "matched_grid_hours"]))])
+    assert stored[0] == stored[1] and all(stored[0])
+    with pytest.raises(ValueError, match="another period"):
+        withdraw_deliveries(store, *lookups, str(UNTIL), "2026-02-20 00:00:00")
+
+
+def test_each_feed_is_shuffled_once_after_landing(spark, sf0001):
+    tables = latest_by_hour(T.generation(spark, sf0001), T.facility_load(spark, sf0001), T.emission_factors(spark, sf0001))
+    for table in tables:
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
 def test_avoided_emissions_follow_marginal_rates(spark, sf0001):
     grid = {(r.region, r.hour_utc): (r.generation_mwh, r.estimated_co2_kg) for r in jobs.build_grid_hourly(spark, sf0001).collect()
             if r.region and r.hour_utc and r.generation_mwh is not None and r.estimated_co2_kg is not None}
